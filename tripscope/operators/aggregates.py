@@ -77,10 +77,11 @@ def quantile_profile(df: DataFrame, col: str | Column, probs: Sequence[float],
                 for i, p in enumerate(probs)]
         return df.groupBy(*keys).agg(sketch.alias("q")).select(*keys, *cols)
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
+    pairs = F.transform(
+        probs_col,
+        lambda p, i: F.struct(p.alias("probability"), F.element_at(F.col("q"), i + 1).alias("value")))
     return (df.groupBy(*keys).agg(sketch.alias("q"))
-            .select(*keys, F.arrays_zip(probs_col.alias("probability"), F.col("q").alias("value"))
-                    .alias("pairs"))
-            .select(*keys, F.inline("pairs")))
+            .select(*keys, F.inline(pairs)))
 
 
 def pivot_counts(df: DataFrame, row: str | Column, col: str, values: Sequence,

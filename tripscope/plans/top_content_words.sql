@@ -1,0 +1,12 @@
+-- requires: word_counts
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM word_counts
+WHERE word NOT IN ('the', 'and', 'of', 'to', 'a', 'i', 'my', 'in', 'you', 'is', 'that',
+    'not', 'with', 'this', 'his', 'for', 'but', 'me', 'be', 'he', 'your',
+    'it', 'as', 'thou', 'so', 'him', 'have', 'her', 'will', 'what', 'all',
+    'thy', 'are', 'by', 'we', 'no', 'do', 'shall', 'if', 'thee', 'on',
+    'from', 'or', 'our', 'they', 'their', 'she', 'would', 'lord',
+    'now', 'more', 'good', 'us', 'come', 'let', 'was', 'an', 'at', 'had',
+    'than', 'may', 'well', 'yet', 'go', 'love', 'did', 'should', 'make',
+    'one', 'know', 'out', 'like', 'up', 'am', 'o', 'hath', 'must', 'doth')
+ORDER BY rank LIMIT 20
