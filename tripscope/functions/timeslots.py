@@ -43,7 +43,7 @@ def date_hour_slot(ts: Column | str, mode: str = "nearest_same_day") -> tuple[Co
     if mode == "nearest_same_day":
         return F.to_date(ts), (F.hour(ts) + (F.minute(ts) >= 30).cast("int")).cast("int")
     if mode == "nearest":
-        rounded = F.timestampadd("MINUTE", F.lit(30), ts)
+        rounded = F.timestamp_add("MINUTE", F.lit(30), ts)
         return F.to_date(rounded), F.hour(rounded).cast("int")
     if mode == "floor":
         return F.to_date(ts), F.hour(ts).cast("int")
@@ -56,3 +56,10 @@ def parse_timestamp_ntz(text: Column | str) -> Column:
     Text that is not a valid timestamp gives null instead of failing.
     """
     return _col(text).try_cast("timestamp_ntz")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour containing ``ts``, as ``timestamp_ntz``."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))

@@ -35,10 +35,13 @@ def reference_sql(name: str) -> str:
                 order.append(dep)
 
     visit(name)
-    body = _read(name)
+    body = "\n".join(line for line in _read(name).splitlines() if not line.startswith("--"))
     if not order:
         return body
     ctes = ",\n".join(f"{dep} AS (\n{_read(dep)}\n)" for dep in order)
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{stripped[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
