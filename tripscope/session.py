@@ -51,22 +51,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
     root = sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
         try:
             root = spark.conf.get(CHECKPOINT_KEY)
         except Exception:
             root = None
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a shared folder; jobs write their "
                 "tables and checkpoints there")
         root = tempfile.mkdtemp(prefix="tripscope-")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
