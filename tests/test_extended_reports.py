@@ -18,6 +18,7 @@ CASES = [
     ("airport_trips_by_property_type", wealth_weather.run_airport_trips_by_property_type),
     ("hourly_demand_by_wealth_weather", wealth_weather.run_hourly_demand_by_wealth_weather),
     ("daily_borough_summary", wealth_weather.run_daily_borough_summary),
+    ("rain_elasticity_by_wealth", wealth_weather.run_rain_elasticity_by_wealth),
 ]
 
 

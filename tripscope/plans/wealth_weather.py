@@ -170,6 +170,48 @@ def hourly_demand_by_wealth_weather(joined: DataFrame, weather: DataFrame,
             .orderBy("pickup_wealth", "weather_severity"))
 
 
+def rain_elasticity_by_wealth(joined: DataFrame, weather: DataFrame) -> DataFrame:
+    """How hourly demand responds to rain, per pick-up wealth tier.
+
+    A slot is a distinct (date, hour, precipitation) of the weather series
+    with known precipitation; every tier has a trip count for every slot,
+    zero when it had no trips.  Per tier: ``trips_per_mm`` is the
+    least-squares slope of slot trip counts on precipitation (mm), and
+    ``rain_to_clear_ratio`` the mean count of rainy slots (precipitation
+    above 0) over that of dry ones.
+
+    Slot statistics are one row of sums; tier statistics are sums over the
+    tier's trips; the zeros are never materialised.
+    """
+    slots = (weather.where(F.col("precipitation").isNotNull() & F.col("date").isNotNull()
+                           & F.col("hour").isNotNull())
+             .select("date", "hour", "precipitation").distinct())
+    x = F.col("precipitation")
+    g = slots.agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
+                  F.count_if(x > 0).alias("n_rain")).first()
+    n, sx, sxx, n_rain = g["n"], g["sx"] or 0.0, g["sxx"] or 0.0, g["n_rain"]
+    n_dry = n - n_rain
+    per_tier = (joined.where(F.col("pickup_wealth").isNotNull() & x.isNotNull())
+                .groupBy("pickup_wealth")
+                .agg(F.count(F.lit(1)).alias("sy"), F.sum(x).alias("sxy"),
+                     F.count_if(x > 0).alias("y_rain")))
+    denom = n * sxx - sx * sx
+    sy = F.col("sy").cast("double")
+    slope = ((F.lit(float(n)) * F.col("sxy") - F.lit(float(sx)) * sy) / F.lit(denom)
+             if n and denom else F.lit(None).cast("double"))
+    ratio = (F.try_divide(F.col("y_rain") / F.lit(float(n_rain)),
+                          (F.col("sy") - F.col("y_rain")) / F.lit(float(n_dry)))
+             if n_rain and n_dry else F.lit(None).cast("double"))
+    return (per_tier.select("pickup_wealth",
+                            F.lit(n).cast("bigint").alias("weather_hours"),
+                            F.col("sy").alias("trip_count"),
+                            (sy / F.lit(float(n)) if n else F.lit(None).cast("double"))
+                            .alias("trips_per_hour"),
+                            slope.alias("trips_per_mm"),
+                            ratio.alias("rain_to_clear_ratio"))
+            .orderBy("pickup_wealth"))
+
+
 def speed_distribution_by_weather(joined: DataFrame) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of speed (mph) and the
     exact trip count per severity."""
@@ -236,6 +278,11 @@ def run_hourly_demand_by_wealth_weather(spark: SparkSession, data_dir: str) -> D
     return hourly_demand_by_wealth_weather(integrated_from_raw(spark, data_dir), weather, profile)
 
 
+def run_rain_elasticity_by_wealth(spark: SparkSession, data_dir: str) -> DataFrame:
+    weather = clean_weather(read_table(spark, data_dir, WEATHER_LINES))
+    return rain_elasticity_by_wealth(integrated_from_raw(spark, data_dir), weather)
+
+
 def run_speed_distribution_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed_distribution_by_weather(integrated_from_raw(spark, data_dir))
 
