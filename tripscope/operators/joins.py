@@ -30,32 +30,48 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_broadcasts(*sides: tuple[DataFrame, int]) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several sides, checked in one job."""
+    if len(sides) == 1:
+        return [bounded_broadcast(*sides[0])]
+    probes = None
+    for i, (df, cap) in enumerate(sides):
+        probe = df.limit(cap + 1).select(F.lit(i).alias("side"))
+        probes = probe if probes is None else probes.unionAll(probe)
+    counts = {r["side"]: r["n"] for r in probes.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= cap else df
+            for i, (df, cap) in enumerate(sides)]
+
+
 def join_time_bucket(fact: DataFrame, series: DataFrame,
                      fact_keys: Sequence[str] = ("pickup_date", "pickup_hour"),
                      series_keys: Sequence[str] = ("date", "hour"),
                      columns: Sequence[str] = (), how: str = "inner",
-                     max_rows: int = SERIES_BROADCAST_ROWS) -> DataFrame:
+                     max_rows: int | None = SERIES_BROADCAST_ROWS) -> DataFrame:
     """Attach an hourly series to facts by equality on a (date, hour) slot.
 
     Facts without a matching slot are dropped by an inner join; a slot
-    present twice in the series yields the fact twice.
+    present twice in the series yields the fact twice.  With ``max_rows``
+    None the series is taken as already size-checked (hinted or not).
     """
     renamed = series.select(
         *[F.col(s).alias(f) for s, f in zip(series_keys, fact_keys)],
         *[F.col(c) for c in columns])
-    return fact.join(bounded_broadcast(renamed, max_rows), list(fact_keys), how)
+    side = renamed if max_rows is None else bounded_broadcast(renamed, max_rows)
+    return fact.join(side, list(fact_keys), how)
 
 
 def join_role_dimension(fact: DataFrame, dim: DataFrame, dim_key: str,
                         roles: dict[str, dict[str, str]], how: str = "inner",
-                        max_rows: int = ZONE_BROADCAST_ROWS) -> DataFrame:
+                        max_rows: int | None = ZONE_BROADCAST_ROWS) -> DataFrame:
     """Join one dimension several times, once per role.
 
     ``roles`` maps a fact key column to {dimension column: output name}; for
     trips, the zone table plays pick-up and drop-off.  The size check runs
-    once for all roles.
+    once for all roles (not at all with ``max_rows`` None, for a side
+    already checked).
     """
-    side = bounded_broadcast(dim, max_rows)
+    side = dim if max_rows is None else bounded_broadcast(dim, max_rows)
     out = fact
     for fact_key, columns in roles.items():
         projected = side.select(F.col(dim_key).alias(fact_key),

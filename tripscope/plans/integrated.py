@@ -17,7 +17,10 @@ from tripscope.operators.aggregates import QUANTILE_ACCURACY
 from tripscope.operators.cleaning import (
     canonical_zone_keys, clean_housing, clean_trips, clean_weather, zone_lookup,
 )
-from tripscope.operators.joins import join_role_dimension, join_time_bucket
+from tripscope.operators.joins import (
+    SERIES_BROADCAST_ROWS, ZONE_BROADCAST_ROWS, bounded_broadcasts, join_role_dimension,
+    join_time_bucket,
+)
 from tripscope.schemas import RAW_TRIP_COLUMNS
 from tripscope.sources.tables import (
     HOUSING_LISTINGS, TAXI_TRIPS, TAXI_ZONES, WEATHER_LINES, read_table,
@@ -58,12 +61,16 @@ def integrate_trips(trips: DataFrame, weather: DataFrame, zones: DataFrame,
     never matches); a weather hour present twice doubles its trips.
     ``pickup_wealth`` is null when the pick-up borough has no profile row.
     """
+    hours = weather.select("date", "hour", "temperature", "precipitation", "weather_severity")
+    keyed = canonical_zone_keys(zones).select("zone_key", "Borough", "Zone")
+    hours, keyed = bounded_broadcasts((hours, SERIES_BROADCAST_ROWS), (keyed, ZONE_BROADCAST_ROWS))
     with_weather = join_time_bucket(
-        trips, weather, columns=["temperature", "precipitation", "weather_severity"])
+        trips, hours, columns=["temperature", "precipitation", "weather_severity"], max_rows=None)
     with_zones = join_role_dimension(
-        with_weather, canonical_zone_keys(zones), "zone_key",
+        with_weather, keyed, "zone_key",
         {"PULocationID": {"Borough": "pickup_borough", "Zone": "pickup_zone"},
-         "DOLocationID": {"Borough": "dropoff_borough", "Zone": "dropoff_zone"}})
+         "DOLocationID": {"Borough": "dropoff_borough", "Zone": "dropoff_zone"}},
+        max_rows=None)
     tiers = F.broadcast(profile.select(F.col("borough").alias("pickup_borough"),
                                        F.col("dominant_wealth").alias("pickup_wealth")))
     return with_zones.join(tiers, "pickup_borough", "left").select(*INTEGRATED_COLUMNS)

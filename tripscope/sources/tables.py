@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.sources.files import scan_parquet
+from tripscope.schemas import (
+    BIKE_RIDE_SCHEMA, HOUSING_SCHEMA, RAW_TRIP_SCHEMA, TEXT_LINE_SCHEMA, WEATHER_LINE_SCHEMA,
+    ZONE_SCHEMA,
+)
 
 TAXI_TRIPS = "taxi_trips"
 TAXI_ZONES = "taxi_zones"
@@ -19,11 +22,26 @@ HOUSING_LISTINGS = "housing_listings"
 BIKE_RIDES = "bike_rides"
 CORPUS_LINES = "corpus_lines"
 
+# Declared schemas of the raw tables: reads skip schema discovery, and a
+# file whose types drifted fails loudly instead of changing the reports.
+DECLARED = {
+    TAXI_TRIPS: RAW_TRIP_SCHEMA,
+    TAXI_ZONES: ZONE_SCHEMA,
+    WEATHER_LINES: WEATHER_LINE_SCHEMA,
+    HOUSING_LISTINGS: HOUSING_SCHEMA,
+    BIKE_RIDES: BIKE_RIDE_SCHEMA,
+    CORPUS_LINES: TEXT_LINE_SCHEMA,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table of a data folder."""
-    return scan_parquet(spark, table_path(data_dir, name))
+    """Read one raw table of a data folder, with its declared schema when
+    the table is one of the known inputs."""
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(table_path(data_dir, name))
