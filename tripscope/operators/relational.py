@@ -1,0 +1,43 @@
+"""Projection and filtering helpers for report code that takes its
+columns, conditions and value lists as parameters."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_derive(df: DataFrame, keep: Sequence[str] = (), rename: dict[str, str] | None = None,
+                   **derived: Column) -> DataFrame:
+    """Select ``keep`` columns, rename some (old -> new), and add derived
+    columns, in one projection."""
+    rename = rename or {}
+    cols = [F.col(c).alias(rename.get(c, c)) for c in keep]
+    cols += [expr.alias(name) for name, expr in derived.items()]
+    return df.select(*cols)
+
+
+def filter_compare(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep rows where ``condition`` is true; a null result drops the row."""
+    return df.where(condition)
+
+
+def filter_membership(df: DataFrame, col: str, values: Iterable, negate: bool = False) -> DataFrame:
+    """Keep rows whose ``col`` is in ``values`` (or not in them with
+    ``negate``).  A null ``col`` is never kept, as in SQL."""
+    test = F.col(col).isin(list(values))
+    return df.where(~test if negate else test)
+
+
+def filter_pattern(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Keep rows whose ``col`` matches a case-sensitive SQL LIKE pattern."""
+    return df.where(F.col(col).like(pattern))
+
+
+def join_cast_key(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                  how: str = "inner") -> DataFrame:
+    """Join a whole-number fact key to a text dimension key by comparing
+    decimal text, so ``"007"`` or ``" 7"`` do not match 7."""
+    return fact.join(dim, fact[fact_key].cast("string") == dim[dim_key], how)
