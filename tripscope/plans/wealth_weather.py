@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.labels import SEVERITY_ORDER, WEALTH_ORDER
 from tripscope.functions.numeric import ratio, round_half_away
-from tripscope.operators.aggregates import quantile_profile
+from tripscope.operators.aggregates import QUANTILE_ACCURACY
 from tripscope.operators.cleaning import clean_housing, clean_weather
 from tripscope.operators.ranking import order_by_position
 from tripscope.plans.integrated import area_profile, integrated_from_raw, with_borough
@@ -162,7 +162,8 @@ def hourly_demand_by_wealth_weather(joined: DataFrame, weather: DataFrame,
     n = F.col("weather_hours").cast("double")
     s = F.coalesce(F.col("s"), F.lit(0)).cast("double")
     q = F.coalesce(F.col("q"), F.lit(0)).cast("double")
-    return (grid.join(slot_counts, ["pickup_wealth", "weather_severity"], "left")
+    # Both sides hold at most one row per (tier, severity) label pair.
+    return (grid.join(F.broadcast(slot_counts), ["pickup_wealth", "weather_severity"], "left")
             .select("pickup_wealth", "weather_severity", "weather_hours",
                     F.coalesce(F.col("s"), F.lit(0)).cast("bigint").alias("trip_count"),
                     (s / n).alias("trips_per_hour"),
@@ -215,12 +216,14 @@ def rain_elasticity_by_wealth(joined: DataFrame, weather: DataFrame) -> DataFram
 def speed_distribution_by_weather(joined: DataFrame) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of speed (mph) and the
     exact trip count per severity."""
-    moving = joined.where(F.col("duration_min") > 0).withColumn("speed", _speed_mph())
-    quantiles = quantile_profile(moving, "speed", [0.1, 0.5, 0.9], keys=["weather_severity"],
-                                 prefix="speed")
-    counts = moving.groupBy("weather_severity").agg(F.count(F.lit(1)).alias("n_trips"))
-    return (counts.join(quantiles, "weather_severity")
-            .select("weather_severity", "n_trips", "speed_p10", "speed_p50", "speed_p90")
+    probs = [0.1, 0.5, 0.9]
+    q = F.percentile_approx(_speed_mph(), probs, QUANTILE_ACCURACY)
+    return (joined.where(F.col("duration_min") > 0)
+            .groupBy("weather_severity")
+            .agg(F.count(F.lit(1)).alias("n_trips"), q.alias("q"))
+            .select("weather_severity", "n_trips",
+                    *[F.element_at("q", i + 1).alias(f"speed_p{int(p * 100):02d}")
+                      for i, p in enumerate(probs)])
             .orderBy("weather_severity"))
 
 
