@@ -16,11 +16,13 @@ from tripscope.functions.parsing import parse_currency
 from tripscope.functions.timeslots import date_hour_slot
 from tripscope.operators import relational
 from tripscope.operators.aggregates import group_mode, pivot_counts
-from tripscope.operators.cleaning import canonical_zone_keys, clean_trips, clean_weather
+from tripscope.operators.cleaning import (
+    canonical_zone_keys, clean_trips, clean_weather, resolve_and_cast,
+)
 from tripscope.plans import data_prep, trip_reports, wealth_weather, words
 from tripscope.schemas import RAW_TRIP_SCHEMA, WEATHER_FIELD_SCHEMA
 from tripscope.session import work_dir
-from tripscope.sources.files import scan_csv_preamble
+from tripscope.sources.files import scan_csv_preamble, scan_lines_with_source
 from tripscope.sources.generate import generate_trips
 
 T0 = dt.datetime(2031, 1, 14, 10, 0, 0)
@@ -107,13 +109,25 @@ def test_preamble_csv_reads_data_lines_of_every_file(spark):
     rows = scan_csv_preamble(spark, local, WEATHER_FIELD_SCHEMA, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T")
     assert sorted(r["time"] for r in rows.collect()) == [
         "2031-01-01T00:00", "2031-01-01T01:00", "2031-02-01T00:00"]
-    lines = spark.read.text(local).withColumns({"source_file": F.lit("f"), "line_no": F.lit(1)})
+    lines = scan_lines_with_source(spark, local)
+    assert {r[0] for r in lines.select("source_file").distinct().collect()} == {
+        "weather_01.csv", "weather_02.csv"}
     parsed = {r["time"]: r for r in clean_weather(lines).collect()}
     assert parsed["2031-01-01T01:00"]["temperature"] is None
     assert parsed["2031-01-01T01:00"]["wind_speed"] is None
     assert parsed["2031-02-01T00:00"]["weather_severity"] == "Heavy Rain/Snow"
 
 
+def test_resolve_and_cast_falls_back_to_positions(spark):
+    named = spark.createDataFrame([("t", " 1.5", "x")], "time string, `temperature_2m (°C)` string, p string")
+    other = spark.createDataFrame([("t", "2.5", "0.4")], "time string, temp string, rain string")
+    spec = {"temperature": ("temperature_2m (°C)", 1), "precipitation": ("precipitation (mm)", 2)}
+    a = resolve_and_cast(named, spec).first()
+    b = resolve_and_cast(other, spec).first()
+    assert (a["temperature"], a["precipitation"]) == (1.5, None)
+    assert (b["temperature"], b["precipitation"]) == (2.5, 0.4)
+
+
 def test_zone_joins_keep_or_drop_unknown_zones(spark):
     zones = spark.createDataFrame([("1", "Queens", "Airport A", "Airports"),
                                    ("007", "Bronx", "Padded", "Boro Zone"),

@@ -94,6 +94,21 @@ def clean_weather(lines: DataFrame, keep_source: bool = False) -> DataFrame:
                     "weather_severity", "parsed_time", "date", "hour"))
 
 
+def resolve_and_cast(df: DataFrame, spec: dict[str, tuple[str, int]],
+                     to: str = "double") -> DataFrame:
+    """Add typed columns found by header name, or by zero-based position
+    when a file's header differs.
+
+    ``spec`` maps an output name to (header name, fallback position).  Text
+    that does not parse gives null.
+    """
+    cols = {}
+    for out, (name, position) in spec.items():
+        source = name if name in df.columns else df.columns[position]
+        cols[out] = F.trim(F.col(f"`{source}`")).try_cast(to)
+    return df.withColumns(cols)
+
+
 def clean_housing(raw: DataFrame) -> DataFrame:
     """Parse listing prices, drop listings without price or area, and add
     ``wealth_bracket``.  Other columns stay raw text."""

@@ -62,3 +62,10 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 def inline_table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
     """A small table from literal rows (tests, lookup rules)."""
     return spark.createDataFrame(list(rows), schema)
+
+
+def scan_lines_with_source(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as (``source_file``, ``value``): the form in which
+    downloaded weather files feed :func:`tripscope.operators.cleaning.clean_weather`."""
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("source_file"),
+                                        F.col("value"))
