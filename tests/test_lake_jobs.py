@@ -15,7 +15,7 @@ from tripscope.session import work_dir
 
 
 def test_prepare_lake_counts_and_overwrites(spark, sf_dir, duck):
-    raw = lake._raw_inputs(spark, sf_dir)
+    raw = lake.read_raw_inputs(spark, sf_dir)
     out = f"{work_dir(spark, 'lake-test')}/lake"
     first = lake.prepare_lake(spark, *raw, out)
     check_against_sql(first, duck, reference_sql("prepare_lake"))
@@ -27,7 +27,7 @@ def test_prepare_lake_counts_and_overwrites(spark, sf_dir, duck):
 
 def test_wealth_weather_reports_files_and_cells(spark, sf_dir, duck):
     base = work_dir(spark, "reports-test")
-    lake.prepare_lake(spark, *lake._raw_inputs(spark, sf_dir), f"{base}/lake")
+    lake.prepare_lake(spark, *lake.read_raw_inputs(spark, sf_dir), f"{base}/lake")
     cells = lake.write_wealth_weather_reports(spark, f"{base}/lake", f"{base}/reports")
     check_against_sql(cells, duck, reference_sql("wealth_weather_reports"), rel=1e-9)
     for name in lake.REPORT_SCHEMAS:

@@ -237,24 +237,26 @@ def fare_by_payment_job(spark: SparkSession, trips_dir: str, out_dir: str) -> Da
                                                 F.col("payment_type").asc_nulls_first())
 
 
-def _raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+def read_raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """Raw trips, weather lines, listings and zones of a data folder, in the
+    argument order of :func:`prepare_lake`."""
     return tuple(read_table(spark, data_dir, n)
                  for n in (TAXI_TRIPS, WEATHER_LINES, HOUSING_LISTINGS, TAXI_ZONES))
 
 
 def run_prepare_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_lake(spark, *_raw_inputs(spark, data_dir), f"{work_dir(spark, 'lake')}/lake")
+    return prepare_lake(spark, *read_raw_inputs(spark, data_dir), f"{work_dir(spark, 'lake')}/lake")
 
 
 def run_wealth_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "wealth-weather-reports")
-    prepare_lake(spark, *_raw_inputs(spark, data_dir), f"{base}/lake")
+    prepare_lake(spark, *read_raw_inputs(spark, data_dir), f"{base}/lake")
     return write_wealth_weather_reports(spark, f"{base}/lake", f"{base}/reports")
 
 
 def run_catalog_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "catalog")
-    prepare_lake(spark, *_raw_inputs(spark, data_dir), f"{base}/lake")
+    prepare_lake(spark, *read_raw_inputs(spark, data_dir), f"{base}/lake")
     database = "tripscope_" + base.rsplit("-", 1)[-1]
     external_lake_catalog(spark, f"{base}/lake", database, f"{base}/warehouse")
     return catalog_demand_report(spark, database)
