@@ -43,3 +43,31 @@ def test_no_python_or_pairwise_operators(spark, sf_dir, fn):
 def test_top_k_avoids_a_full_sort(spark, sf_dir):
     plan = _plan(trip_reports.run_longest_trips(spark, sf_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_oversized_dimensions_fall_back_to_shuffle_joins(spark, sf_dir):
+    from tests.compare import assert_rows_match, spark_rows
+    from tripscope.operators.cleaning import clean_housing, clean_trips, clean_weather
+    from tripscope.sources.tables import read_table
+
+    def report(**caps):
+        trips = clean_trips(read_table(spark, sf_dir, "taxi_trips"))
+        weather = clean_weather(read_table(spark, sf_dir, "weather_lines"))
+        profile = integrated.area_profile(clean_housing(read_table(spark, sf_dir, "housing_listings")))
+        joined = integrated.integrate_trips(trips, weather, read_table(spark, sf_dir, "taxi_zones"),
+                                            profile, **caps)
+        return wealth_weather.operations_by_weather(joined)
+
+    small = report(series_cap=10, zone_cap=10)
+    # Without the hint the planner's own size estimate would still broadcast
+    # these small tables; turn it off to see the shuffle fallback.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(small)
+        rows = spark_rows(small)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 3
+    assert_rows_match(rows, spark_rows(report()), ordered=True)

@@ -53,17 +53,20 @@ def area_profile(housing: DataFrame, rules=BOROUGH_RULES) -> DataFrame:
 
 
 def integrate_trips(trips: DataFrame, weather: DataFrame, zones: DataFrame,
-                    profile: DataFrame) -> DataFrame:
+                    profile: DataFrame, series_cap: int = SERIES_BROADCAST_ROWS,
+                    zone_cap: int = ZONE_BROADCAST_ROWS) -> DataFrame:
     """Join cleaned trips, cleaned weather, the raw zone table and the area
     profile.
 
     Trips without a weather hour or without both zones are dropped (hour 24
     never matches); a weather hour present twice doubles its trips.
     ``pickup_wealth`` is null when the pick-up borough has no profile row.
+    Weather and zones are broadcast when they hold at most ``series_cap`` and
+    ``zone_cap`` rows; a larger side is joined by shuffle instead.
     """
     hours = weather.select("date", "hour", "temperature", "precipitation", "weather_severity")
     keyed = canonical_zone_keys(zones).select("zone_key", "Borough", "Zone")
-    hours, keyed = bounded_broadcasts((hours, SERIES_BROADCAST_ROWS), (keyed, ZONE_BROADCAST_ROWS))
+    hours, keyed = bounded_broadcasts((hours, series_cap), (keyed, zone_cap))
     with_weather = join_time_bucket(
         trips, hours, columns=["temperature", "precipitation", "weather_severity"], max_rows=None)
     with_zones = join_role_dimension(
