@@ -206,3 +206,19 @@ def test_generated_trips_are_partition_independent(spark):
                   F.avg((F.col("payment") == "card").cast("double"))).first()
     assert stats[0] >= 1 and stats[1] <= 4 and stats[2] >= 5 and stats[3] <= 45
     assert abs(stats[4] - 0.7) < 0.03
+
+
+def test_area_profile_join_keeps_unmatched_rows(spark):
+    from tripscope.operators.joins import join_area_profile
+    fact = spark.createDataFrame([("Queens",), ("EWR",), (None,)], "pickup_borough string")
+    profile = spark.createDataFrame([("Queens", "Low")], "borough string, dominant_wealth string")
+    got = sorted(join_area_profile(fact, profile, "pickup_borough", "borough",
+                                   {"dominant_wealth": "pickup_wealth"}).collect(),
+                 key=lambda r: (r[0] is None, r[0] or ""))
+    assert [tuple(r) for r in got] == [("EWR", None), ("Queens", "Low"), (None, None)]
+
+
+def test_assemble_features_keeps_order(spark):
+    from tripscope.operators.ml import assemble_features
+    df = spark.createDataFrame([(1.0, 2.0, 3)], "a double, b double, c int")
+    assert list(assemble_features(df, ["c", "a", "b"]).first()["features"]) == [3.0, 1.0, 2.0]

@@ -85,3 +85,16 @@ def join_lookup_left(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: st
     """Left join to a lookup: every fact row is kept, unmatched rows get nulls."""
     side = bounded_broadcast(dim, max_rows)
     return fact.join(side, fact[fact_key] == side[dim_key], "left")
+
+
+def join_area_profile(fact: DataFrame, profile: DataFrame, fact_key: str, profile_key: str,
+                      columns: dict[str, str]) -> DataFrame:
+    """Left join a per-area profile: every fact row is kept, and rows whose
+    area has no profile get nulls.
+
+    Only for profiles with a bound by construction (one row per area label,
+    such as a borough roll-up), which are broadcast without a check.
+    """
+    side = profile.select(F.col(profile_key).alias(fact_key),
+                          *[F.col(c).alias(a) for c, a in columns.items()])
+    return fact.join(F.broadcast(side), fact_key, "left")

@@ -50,6 +50,11 @@ def hash_split(df: DataFrame, weights: Sequence[float], seed: int,
     return df.withColumn(col, last if expr is None else expr.otherwise(last))
 
 
+def assemble_features(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
+    """Pack unscaled feature columns, in order, into one vector column."""
+    return VectorAssembler(inputCols=list(features), outputCol=out).transform(df)
+
+
 def logistic_pipeline(features: Sequence[str], label: str, max_iter: int = 10,
                       reg_param: float = 0.0) -> Pipeline:
     """Assemble unscaled features in order, then a binary logistic

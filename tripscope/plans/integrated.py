@@ -18,8 +18,8 @@ from tripscope.operators.cleaning import (
     canonical_zone_keys, clean_housing, clean_trips, clean_weather, zone_lookup,
 )
 from tripscope.operators.joins import (
-    SERIES_BROADCAST_ROWS, ZONE_BROADCAST_ROWS, bounded_broadcasts, join_role_dimension,
-    join_time_bucket,
+    SERIES_BROADCAST_ROWS, ZONE_BROADCAST_ROWS, bounded_broadcasts, join_area_profile,
+    join_role_dimension, join_time_bucket,
 )
 from tripscope.schemas import RAW_TRIP_COLUMNS
 from tripscope.sources.tables import (
@@ -74,9 +74,9 @@ def integrate_trips(trips: DataFrame, weather: DataFrame, zones: DataFrame,
         {"PULocationID": {"Borough": "pickup_borough", "Zone": "pickup_zone"},
          "DOLocationID": {"Borough": "dropoff_borough", "Zone": "dropoff_zone"}},
         max_rows=None)
-    tiers = F.broadcast(profile.select(F.col("borough").alias("pickup_borough"),
-                                       F.col("dominant_wealth").alias("pickup_wealth")))
-    return with_zones.join(tiers, "pickup_borough", "left").select(*INTEGRATED_COLUMNS)
+    return (join_area_profile(with_zones, profile, "pickup_borough", "borough",
+                              {"dominant_wealth": "pickup_wealth"})
+            .select(*INTEGRATED_COLUMNS))
 
 
 def integrated_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
