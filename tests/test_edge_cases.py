@@ -5,7 +5,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripscope.functions.labels import (
     BOROUGH_RULES, PAYMENT_LABELS, code_to_label, keyword_classify, weather_severity,

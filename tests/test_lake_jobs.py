@@ -5,7 +5,6 @@ they leave on disk."""
 import glob
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import check_against_sql, spark_rows
@@ -41,10 +40,23 @@ def test_wealth_weather_reports_files_and_cells(spark, sf_dir, duck):
             assert lines[1].startswith(",")  # the null tier sorts first, written empty
 
 
-def test_reports_from_partials_match_the_separate_queries(spark, sf_dir, duck):
-    for name in ["airport_trips_by_wealth_weather", "operations_by_weather"]:
-        cells = lake.run_wealth_weather_reports(spark, sf_dir).where(F.col("report") == name)
-        assert cells.count() > 0
+def test_reports_from_partials_match_the_separate_queries(spark, sf_dir):
+    from tests.compare import assert_rows_match
+    from tripscope.plans import integrated, wealth_weather
+
+    joined = integrated.run_integrated_trips(spark, sf_dir).cache()
+    derived = lake.reports_from_partials(lake.report_partials(joined))
+    for name, direct in [
+        ("demand_by_wealth_weather", wealth_weather.demand_by_wealth_weather),
+        ("tips_by_wealth_weather", wealth_weather.tips_by_wealth_weather),
+        ("airport_trips_by_wealth_weather", wealth_weather.airport_trips_by_wealth_weather),
+        ("fare_rate_by_wealth_weather", wealth_weather.fare_rate_by_wealth_weather),
+        ("operations_by_weather", wealth_weather.operations_by_weather),
+    ]:
+        expected = direct(joined)
+        assert derived[name].columns == expected.columns
+        assert_rows_match(spark_rows(derived[name]), spark_rows(expected), ordered=True)
+    joined.unpersist()
 
 
 def test_catalog_demand_report(spark, sf_dir, duck):
