@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with reference rows."""
+"""Order-insensitive comparison of a Spark result with expected rows."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folder, and a
-DuckDB connection with the raw tables as views for reference SQL.
+DuckDB connection with the raw tables as views for SQL statements.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR
 environment variable.
@@ -49,7 +49,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def sf_dir(data_root) -> str:
-    """The small scale used for checks against reference SQL."""
+    """The small scale used for checks against their SQL statements."""
     return os.path.join(data_root, "sf0.01")
 
 

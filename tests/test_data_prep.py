@@ -1,4 +1,4 @@
-"""Statistical preparation of raw trips: exact steps against reference SQL,
+"""Statistical preparation of raw trips: exact steps against their SQL statements,
 approximate quantiles against their rank bound, and edge cases on small
 tables built here."""
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import check_against_sql
 from tripscope.operators.features import quantile_bin
 from tripscope.plans import data_prep
-from tripscope.plans.reference import reference_sql
+from tripscope.plans.sql import query_sql
 from tripscope.schemas import RAW_TRIP_COLUMNS
 from tripscope.sources.tables import TAXI_TRIPS, read_table
 
@@ -22,8 +22,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, fn):
-    check_against_sql(fn(spark, sf_dir), duck, reference_sql(name))
+def test_matches_query_sql(spark, sf_dir, duck, name, fn):
+    check_against_sql(fn(spark, sf_dir), duck, query_sql(name))
 
 
 def _within_rank_bound(values, v, p):

@@ -1,12 +1,12 @@
 """Audits, the weather series and the extra wealth-and-weather reports,
-checked against reference SQL on the sf0.01 tables, plus approximate
+checked against their SQL statements on the sf0.01 tables, plus approximate
 percentiles against their rank bound."""
 
 import pytest
 
 from tests.compare import check_against_sql
 from tripscope.plans import audits, integrated, wealth_weather, weather_series
-from tripscope.plans.reference import reference_sql
+from tripscope.plans.sql import query_sql
 
 CASES = [
     ("cleaning_audit", audits.run_cleaning_audit),
@@ -23,14 +23,14 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, fn):
-    check_against_sql(fn(spark, sf_dir), duck, reference_sql(name), rel=1e-7)
+def test_matches_query_sql(spark, sf_dir, duck, name, fn):
+    check_against_sql(fn(spark, sf_dir), duck, query_sql(name), rel=1e-7)
 
 
 def test_speed_percentiles_meet_rank_bound(spark, sf_dir, duck):
     rows = wealth_weather.run_speed_distribution_by_weather(spark, sf_dir).collect()
     speeds = duck.sql(
-        f"WITH i AS ({reference_sql('integrated_trips')}) "
+        f"WITH i AS ({query_sql('integrated_trips')}) "
         "SELECT weather_severity, list(trip_distance / (duration_min / 60) ORDER BY "
         "trip_distance / (duration_min / 60)) FROM i WHERE duration_min > 0 GROUP BY 1").fetchall()
     by_severity = dict(speeds)
@@ -47,9 +47,9 @@ def test_speed_percentiles_meet_rank_bound(spark, sf_dir, duck):
 def test_area_profile_median_meets_rank_bound(spark, sf_dir, duck):
     rows = integrated.run_area_profile(spark, sf_dir).collect()
     prices = dict(duck.sql(
-        f"WITH b AS ({reference_sql('listing_boroughs')}) "
+        f"WITH b AS ({query_sql('listing_boroughs')}) "
         "SELECT borough, list(PRICE ORDER BY PRICE) FROM b GROUP BY 1").fetchall())
-    dominant = dict(duck.sql(reference_sql("dominant_wealth_by_borough")).fetchall())
+    dominant = dict(duck.sql(query_sql("dominant_wealth_by_borough")).fetchall())
     assert {r["borough"] for r in rows} == set(prices)
     for r in rows:
         assert r["dominant_wealth"] == dominant[r["borough"]]

@@ -1,5 +1,5 @@
 """Batch jobs that write the lake, report files, catalog objects and
-partitioned tables: their returned rows against reference SQL, and what
+partitioned tables: their returned rows against their SQL statements, and what
 they leave on disk."""
 
 import glob
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import check_against_sql, spark_rows
 from tripscope.plans import lake
-from tripscope.plans.reference import reference_sql
+from tripscope.plans.sql import query_sql
 from tripscope.session import work_dir
 
 
@@ -17,18 +17,18 @@ def test_prepare_lake_counts_and_overwrites(spark, sf_dir, duck):
     raw = lake.read_raw_inputs(spark, sf_dir)
     out = f"{work_dir(spark, 'lake-test')}/lake"
     first = lake.prepare_lake(spark, *raw, out)
-    check_against_sql(first, duck, reference_sql("prepare_lake"))
+    check_against_sql(first, duck, query_sql("prepare_lake"))
     second = lake.prepare_lake(spark, *raw, out)
     assert sorted(spark_rows(second)) == sorted(spark_rows(first))
     cleaned = spark.read.parquet(f"{out}/cleaned_trips")
-    check_against_sql(cleaned, duck, reference_sql("clean_trips"))
+    check_against_sql(cleaned, duck, query_sql("clean_trips"))
 
 
 def test_wealth_weather_reports_files_and_cells(spark, sf_dir, duck):
     base = work_dir(spark, "reports-test")
     lake.prepare_lake(spark, *lake.read_raw_inputs(spark, sf_dir), f"{base}/lake")
     cells = lake.write_wealth_weather_reports(spark, f"{base}/lake", f"{base}/reports")
-    check_against_sql(cells, duck, reference_sql("wealth_weather_reports"), rel=1e-9)
+    check_against_sql(cells, duck, query_sql("wealth_weather_reports"), rel=1e-9)
     for name in lake.REPORT_SCHEMAS:
         files = glob.glob(os.path.join(f"{base}/reports", name, "*.csv"))
         assert len(files) == 1
@@ -61,12 +61,12 @@ def test_reports_from_partials_match_the_separate_queries(spark, sf_dir):
 
 def test_catalog_demand_report(spark, sf_dir, duck):
     check_against_sql(lake.run_catalog_demand_report(spark, sf_dir), duck,
-                      reference_sql("catalog_demand_report"), ordered=True)
+                      query_sql("catalog_demand_report"), ordered=True)
 
 
 def test_partitioned_trip_lake(spark, sf_dir, duck):
     check_against_sql(lake.run_partitioned_trip_lake(spark, sf_dir), duck,
-                      reference_sql("partitioned_trip_lake"), ordered=True)
+                      query_sql("partitioned_trip_lake"), ordered=True)
 
 
 def test_partition_rewrite_replaces_only_its_months(spark, sf_dir):
@@ -82,4 +82,4 @@ def test_partition_rewrite_replaces_only_its_months(spark, sf_dir):
 
 def test_fare_by_payment_job(spark, sf_dir, duck):
     check_against_sql(lake.run_fare_by_payment(spark, sf_dir), duck,
-                      reference_sql("fare_by_payment"), ordered=True)
+                      query_sql("fare_by_payment"), ordered=True)

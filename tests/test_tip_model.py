@@ -1,4 +1,4 @@
-"""The tip classifier: modelling table and class balance against reference
+"""The tip classifier: modelling table and class balance against their
 SQL; the split's determinism and share; the fit against an independent
 NumPy maximum-likelihood fit; scores against the coefficients; and AUC
 against a brute-force rank count."""
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import check_against_sql
 from tripscope.plans import tip_model
-from tripscope.plans.reference import reference_sql
+from tripscope.plans.sql import query_sql
 
 
 @pytest.mark.parametrize("name,fn", [("model_table", tip_model.run_model_table),
                                      ("class_balance", tip_model.run_class_balance)])
-def test_matches_reference_sql(spark, sf_dir, duck, name, fn):
-    check_against_sql(fn(spark, sf_dir), duck, reference_sql(name))
+def test_matches_query_sql(spark, sf_dir, duck, name, fn):
+    check_against_sql(fn(spark, sf_dir), duck, query_sql(name))
 
 
 def test_split_is_complete_and_partition_independent(spark, sf_dir):

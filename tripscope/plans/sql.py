@@ -1,4 +1,4 @@
-"""Reference SQL of the queries, for checking them with another engine.
+"""SQL statements of the queries, for checking them with another engine.
 
 Each ``<name>.sql`` file in this folder states in DuckDB SQL what one query
 or shared step returns, over views named after the raw tables.  A file may
@@ -24,7 +24,7 @@ def _requires(text: str) -> list[str]:
     return []
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """Self-contained SQL for ``name``, with its required steps inlined."""
     order: list[str] = []
 
@@ -46,5 +46,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all reference SQL files."""
+    """Names of all query SQL files."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
