@@ -27,6 +27,9 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Jobs write under the session's spark.checkpoint.dir; when the
+    # environment names none, the library falls back to a temporary folder
+    # for local sessions.
     scratch = tempfile.mkdtemp(prefix="tripscope-tests-")
     session = (SparkSession.builder.master("local[*]")
                .appName("tripscope-tests")
@@ -35,7 +38,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-               .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

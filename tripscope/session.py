@@ -50,22 +50,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster session without one is an error, since executors cannot share a
     machine-local folder.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_KEY, None)
+    root = None
+    try:
+        root = spark.conf.get(CHECKPOINT_KEY, None)
+    except Exception:
+        root = None
+    sc = getattr(spark, "sparkContext", None)
+    if not root and sc is not None:
+        root = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.conf.get(CHECKPOINT_KEY)
-        except Exception:
-            root = None
-    if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a shared folder; jobs write their "
                 "tables and checkpoints there")
         root = tempfile.mkdtemp(prefix="tripscope-")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
