@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tripscope.operators.ranking import top_rows
 from tripscope.plans.trip_reports import trips_by_hour
 from tripscope.schemas import BIKE_RIDE_SCHEMA
-from tripscope.session import work_dir
 from tripscope.sources.files import scan_csv_declared, scan_csv_inferred, scan_parquet
-from tripscope.sources.sinks import file_bytes, sink_csv, sink_parquet
+from tripscope.sources.sinks import file_bytes, sink_parquet
 from tripscope.sources.tables import BIKE_RIDES, read_table
 
 
@@ -69,12 +68,3 @@ def run_rides_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_stations(read_table(spark, data_dir, BIKE_RIDES))
-
-
-def run_bike_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the ride table as CSV (standing in for a downloaded export),
-    then convert that export to Parquet and report the checks."""
-    base = work_dir(spark, "bike-csv-to-parquet")
-    csv_path, parquet_path = f"{base}/rides_csv", f"{base}/rides_parquet"
-    sink_csv(read_table(spark, data_dir, BIKE_RIDES), csv_path)
-    return csv_to_parquet(spark, csv_path, parquet_path)
