@@ -51,8 +51,9 @@ class TipModel:
     terms: list[tuple[str, float]]
 
 
-def train_tip_model(table: DataFrame, max_iter: int = 10) -> TipModel:
-    """Split, fit on the train rows, score the test rows and measure AUC.
+def train_tip_model(table: DataFrame, max_iter: int = 10, evaluate: bool = True) -> TipModel:
+    """Split, fit on the train rows, score the test rows and measure AUC
+    (skipped with ``evaluate`` False, leaving ``auc`` None).
 
     Raises if the train rows lack either label, since a one-class fit is
     meaningless.
@@ -65,7 +66,8 @@ def train_tip_model(table: DataFrame, max_iter: int = 10) -> TipModel:
         raise ValueError(f"training rows need both labels, found {sorted(labels)}")
     model = fit_classifier(train, FEATURES, LABEL, max_iter)
     scored = predict(model, test, FEATURES + [LABEL])
-    return TipModel(model, scored, roc_auc(scored, LABEL), coefficients(model, FEATURES))
+    auc = roc_auc(scored, LABEL) if evaluate else None
+    return TipModel(model, scored, auc, coefficients(model, FEATURES))
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def run_train_tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_predict_tipped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_tip_model(_table(spark, data_dir)).scored
+    return train_tip_model(_table(spark, data_dir), evaluate=False).scored
 
 
 def run_tip_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
