@@ -49,3 +49,9 @@ def test_sorting_and_top_rows(spark):
     assert [r[0] for r in sort_rows(df, [F.desc("n"), "w"]).collect()] == ["c", "a", "b", "d"]
     top = top_rows(df, [F.desc("n"), F.col("w")], 2).collect()
     assert [(r["rank"], r["w"]) for r in top] == [(1, "c"), (2, "a")]
+
+
+def test_cap_to_fences(spark):
+    from tripscope.operators.features import cap_to_fences
+    df = spark.createDataFrame([(-5.0,), (3.0,), (100.0,), (None,)], "d double")
+    assert [r[0] for r in df.select(cap_to_fences("d", -1.0, 7.0)).collect()] == [-1.0, 3.0, 7.0, None]

@@ -83,3 +83,10 @@ def test_partition_rewrite_replaces_only_its_months(spark, sf_dir):
 def test_fare_by_payment_job(spark, sf_dir, duck):
     check_against_sql(lake.run_fare_by_payment(spark, sf_dir), duck,
                       query_sql("fare_by_payment"), ordered=True)
+
+
+def test_fare_by_payment_sql_form_agrees(spark, sf_dir):
+    trips = lake.read_table(spark, sf_dir, "taxi_trips")
+    frame, sql = lake.fare_by_payment(trips), lake.fare_by_payment_sql(spark, trips)
+    assert frame.columns == sql.columns
+    assert spark_rows(frame) == spark_rows(sql)

@@ -63,6 +63,16 @@ def outside_fences(col: str, low: float | None, high: float | None) -> Column:
     return F.coalesce((c < F.lit(low)) | (c > F.lit(high)), F.lit(False))
 
 
+def cap_to_fences(col: str, low: float | None, high: float | None) -> Column:
+    """``col`` limited to [low, high] (winsorised); nulls stay null."""
+    c = F.col(col)
+    if low is not None:
+        c = F.when(c.isNull(), c).otherwise(F.greatest(c, F.lit(low)))
+    if high is not None:
+        c = F.when(c.isNull(), c).otherwise(F.least(c, F.lit(high)))
+    return c
+
+
 def zscore(col: str, mean: float | None, sd: float | None) -> Column:
     """``(col - mean) / sd``; null when sd is 0 or undefined."""
     if mean is None or sd is None or sd == 0:

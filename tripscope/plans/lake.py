@@ -16,7 +16,7 @@ from tripscope.functions.numeric import round_half_away
 from tripscope.operators.cleaning import clean_housing, clean_trips, clean_weather
 from tripscope.plans.integrated import area_profile, integrate_trips
 from tripscope.session import work_dir
-from tripscope.sources.catalog import catalog_view, create_database, external_table
+from tripscope.sources.catalog import catalog_view, create_database, external_table, sql_temp_view
 from tripscope.sources.files import scan_csv_declared, scan_parquet
 from tripscope.sources.sinks import sink_csv, sink_parquet
 from tripscope.sources.tables import (
@@ -229,6 +229,20 @@ def fare_by_payment(trips: DataFrame) -> DataFrame:
             .orderBy(F.col("trips").desc(), F.col("payment_type").asc_nulls_first()))
 
 
+FARE_BY_PAYMENT_SQL = """
+SELECT payment_type, COUNT(*) AS trips,
+       CAST(ROUND(CAST(AVG(fare_amount) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS avg_fare
+FROM trips
+GROUP BY payment_type
+ORDER BY trips DESC, payment_type ASC NULLS FIRST
+"""
+
+
+def fare_by_payment_sql(spark: SparkSession, trips: DataFrame) -> DataFrame:
+    """:func:`fare_by_payment` written in Spark SQL over a session view."""
+    return sql_temp_view(spark, FARE_BY_PAYMENT_SQL, trips=trips)
+
+
 def fare_by_payment_job(spark: SparkSession, trips_dir: str, out_dir: str) -> DataFrame:
     """Cluster job: read a folder of trip Parquet files, write the fare
     report as Parquet to ``out_dir`` (replacing it), return it as read back."""
