@@ -19,6 +19,7 @@ CASES = [
     ("hourly_demand_by_wealth_weather", wealth_weather.run_hourly_demand_by_wealth_weather),
     ("daily_borough_summary", wealth_weather.run_daily_borough_summary),
     ("rain_elasticity_by_wealth", wealth_weather.run_rain_elasticity_by_wealth),
+    ("tip_spread_by_dropoff_wealth", wealth_weather.run_tip_spread_by_dropoff_wealth),
 ]
 
 

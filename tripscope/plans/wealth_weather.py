@@ -114,6 +114,24 @@ def tips_by_dropoff_wealth(joined: DataFrame, profile: DataFrame) -> DataFrame:
             .orderBy("dropoff_wealth", "weather_severity"))
 
 
+def tip_spread_by_dropoff_wealth(joined: DataFrame, profile: DataFrame) -> DataFrame:
+    """How much tips vary by destination wealth and weather: per
+    (dropoff_wealth, weather_severity), the trip count, the mean and the
+    sample standard deviation of per-trip tip percentage (trips with a
+    positive fare, all payment types), both rounded to two places.
+    The deviation is null for a group of one trip."""
+    tiers = profile.select(F.col("borough").alias("dropoff_borough"),
+                           F.col("dominant_wealth").alias("dropoff_wealth"))
+    tip_pct = _tip_ratio() * 100
+    return (joined.where(F.col("fare_amount") > 0)
+            .join(F.broadcast(tiers), "dropoff_borough")
+            .groupBy("dropoff_wealth", "weather_severity")
+            .agg(F.count(F.lit(1)).alias("n_trips"),
+                 round_half_away(F.avg(tip_pct), 2).alias("avg_tip_percentage"),
+                 round_half_away(F.stddev_samp(tip_pct), 2).alias("tip_pct_stddev"))
+            .orderBy("dropoff_wealth", "weather_severity"))
+
+
 def dominant_listing_type(housing: DataFrame) -> DataFrame:
     """Per borough, its most frequent listing TYPE (ties to the lowest text)."""
     return (with_borough(housing).groupBy("borough")
@@ -270,6 +288,11 @@ def run_tips_by_dropoff_wealth(spark: SparkSession, data_dir: str) -> DataFrame:
     return tips_by_dropoff_wealth(integrated_from_raw(spark, data_dir), profile)
 
 
+def run_tip_spread_by_dropoff_wealth(spark: SparkSession, data_dir: str) -> DataFrame:
+    profile = area_profile(clean_housing(read_table(spark, data_dir, HOUSING_LISTINGS)))
+    return tip_spread_by_dropoff_wealth(integrated_from_raw(spark, data_dir), profile)
+
+
 def run_airport_trips_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     housing = clean_housing(read_table(spark, data_dir, HOUSING_LISTINGS))
     return airport_trips_by_property_type(integrated_from_raw(spark, data_dir), housing)
