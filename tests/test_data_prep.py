@@ -80,8 +80,11 @@ def test_trip_data_prep_keeps_every_row(spark, sf_dir, duck):
     assert prep.table.count() == n
     assert prep.table.where(F.col("passenger_count").isNull()).count() == 0
     assert sum(r["count"] for r in prep.bin_counts.collect()) == n
-    assert prep.null_counts.first()["passenger_count"] > 0
-    assert prep.fences.first()["n_outliers"] >= 0
+    reports = prep.reports()
+    assert reports["null_counts"][0]["passenger_count"] > 0
+    assert reports["fences"][0]["n_outliers"] >= 0
+    assert reports["fare_stats"][0]["sd"] > 0
+    assert sum(r["count"] for r in reports["bin_counts"]) == n
 
 
 def test_edge_cases_on_small_tables(spark):

@@ -14,8 +14,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tripscope.plans import lake, weather_series
+from tripscope.plans import data_prep, lake, weather_series
 from tripscope.session import build_session
+from tripscope.sources.sinks import sink_parquet
 from tripscope.sources.tables import TAXI_TRIPS, WEATHER_LINES, read_table
 from tripscope.streaming import ride_dedup, trip_ingest, zone_demand
 
@@ -45,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--trips", required=True)
     s.add_argument("--out", required=True)
 
+    s = sub.add_parser("trip-prep", help="statistically prepared trips, with their reports")
+    s.add_argument("--data", required=True)
+    s.add_argument("--out", required=True)
+
     s = sub.add_parser("weather-hours", help="merge weather downloads into the keyed hour table")
     s.add_argument("--data", required=True)
     s.add_argument("--table", required=True)
@@ -77,6 +82,11 @@ def main(argv: list[str] | None = None) -> int:
         lake.write_partitioned_trips(spark, trips, args.out).show(1000)
     elif args.job == "fare-by-payment":
         lake.fare_by_payment_job(spark, args.trips, args.out).show()
+    elif args.job == "trip-prep":
+        prep = data_prep.trip_data_prep(read_table(spark, args.data, TAXI_TRIPS))
+        for name, rows in prep.reports().items():
+            print(name, rows)
+        sink_parquet(prep.table, args.out)
     elif args.job == "weather-hours":
         lines = read_table(spark, args.data, WEATHER_LINES)
         print(weather_series.upsert_weather_hours(spark, lines, args.table).count(), "hours")

@@ -9,6 +9,7 @@ statistics, bin sizes) come with it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from tripscope.sources.tables import TAXI_TRIPS, read_table
 
 NULL_COUNT_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "RatecodeID"]
 
+log = logging.getLogger("tripscope.data_prep")
+
 
 def _trip_stats(raw: DataFrame) -> dict:
     stats = fit_statistics(raw, {
@@ -94,6 +97,14 @@ class TripPrep:
     fare_stats: DataFrame
     bin_counts: DataFrame
 
+    def reports(self) -> dict[str, list[dict]]:
+        """The four small reports as rows: null counts before imputation,
+        outlier fences with the count and share outside, fare mean and
+        deviation, and rows per distance bin."""
+        return {name: [r.asDict() for r in df.collect()]
+                for name, df in (("null_counts", self.null_counts), ("fences", self.fences),
+                                 ("fare_stats", self.fare_stats), ("bin_counts", self.bin_counts))}
+
 
 def trip_data_prep(raw: DataFrame) -> TripPrep:
     """Impute passengers, flag distance outliers, standardise fares, bin
@@ -149,4 +160,9 @@ def run_payment_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trip_data_prep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_data_prep(_raw(spark, data_dir)).table
+    """The prepared trips; with INFO logging on, the four reports are logged."""
+    prep = trip_data_prep(_raw(spark, data_dir))
+    if log.isEnabledFor(logging.INFO):
+        for name, rows in prep.reports().items():
+            log.info("%s: %s", name, rows)
+    return prep.table
