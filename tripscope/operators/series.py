@@ -30,14 +30,27 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return picked.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
 
 
-def hour_spine(spark: SparkSession, first, last, col: str = "hour") -> DataFrame:
-    """Every whole hour from ``first`` to ``last`` (wall-clock timestamps),
-    generated in parallel."""
-    if first is None or last is None:
+def hour_spine(spark: SparkSession, first: str | None, hours: int | None,
+               col: str = "hour") -> DataFrame:
+    """Every whole hour from ``first`` (wall-clock text such as
+    ``2031-01-01 00:00:00``) through ``hours`` hours later, generated in
+    parallel.  Text, not a Python datetime, keeps the literal free of any
+    session time zone."""
+    if first is None or hours is None:
         return spark.range(0).select(F.lit(None).cast("timestamp_ntz").alias(col))
-    hours = int((last - first).total_seconds() // SECONDS_PER_HOUR)
-    return spark.range(hours + 1).select(
-        F.timestamp_add("HOUR", F.col("id"), F.lit(first).cast("timestamp_ntz")).alias(col))
+    start = F.lit(first).cast("timestamp_ntz")
+    return spark.range(int(hours) + 1).select(
+        F.timestamp_add("HOUR", F.col("id"), start).alias(col))
+
+
+def span_in_hours(df: DataFrame, col: str) -> tuple[str | None, int | None]:
+    """First value of a wall-clock hour column as text, and the whole hours
+    from it to the last value, computed in one aggregate."""
+    row = (df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+           .select(F.date_format("lo", "yyyy-MM-dd HH:mm:ss").alias("first"),
+                   F.timestamp_diff("HOUR", F.col("lo"), F.col("hi")).alias("hours"))
+           .first())
+    return row["first"], row["hours"]
 
 
 def forward_fill_bounded(observed: DataFrame, time_col: str, value_col: str,

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tripscope.functions.labels import weather_severity
 from tripscope.functions.timeslots import hour_start
 from tripscope.operators.cleaning import clean_weather
-from tripscope.operators.series import forward_fill_bounded, hour_spine, latest_per_key
+from tripscope.operators.series import (
+    forward_fill_bounded, hour_spine, latest_per_key, span_in_hours,
+)
 from tripscope.session import work_dir
 from tripscope.sources.files import scan_parquet
 from tripscope.sources.sinks import sink_parquet
@@ -35,8 +37,8 @@ def weather_gap_fill(weather: DataFrame, max_gap: int = 2) -> DataFrame:
         hour_start("parsed_time").alias("parsed_time"), "temperature", "precipitation",
         *SOURCE_ORDER)
     observed = latest_per_key(hourly, ["parsed_time"], SOURCE_ORDER)
-    bounds = observed.agg(F.min("parsed_time").alias("lo"), F.max("parsed_time").alias("hi")).first()
-    spine = hour_spine(spark, bounds["lo"], bounds["hi"], "parsed_time")
+    first, hours = span_in_hours(observed, "parsed_time")
+    spine = hour_spine(spark, first, hours, "parsed_time")
     filled = forward_fill_bounded(observed, "parsed_time", "temperature", max_gap)
     return (spine.join(observed.select("parsed_time", "precipitation",
                                        F.lit(True).alias("observed")), "parsed_time", "left")
