@@ -2,10 +2,11 @@
 session time zone, daylight-saving changes included."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows_match, spark_rows
 from tripscope.operators.cleaning import clean_trips
-from tripscope.plans import integrated, lake, weather_series
+from tripscope.plans import integrated, weather_series
 from tripscope.sources.tables import TAXI_TRIPS, read_table
 from tripscope.streaming.zone_demand import zone_hour_counts
 
@@ -17,7 +18,7 @@ def _runs(spark, sf_dir):
         "clean_weather": spark_rows(integrated.run_clean_weather(spark, sf_dir)),
         "gap_fill": spark_rows(weather_series.run_weather_gap_fill(spark, sf_dir)),
         "zone_hours": spark_rows(zone_hour_counts(trips)),
-        "months": spark_rows(trips.select(lake.F.date_format("tpep_pickup_datetime", "yyyy-MM"))),
+        "months": spark_rows(trips.select(F.date_format("tpep_pickup_datetime", "yyyy-MM"))),
     }
 
 
