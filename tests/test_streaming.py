@@ -91,3 +91,36 @@ def test_ride_dedup_keeps_each_ride_once(spark, sf_dir):
     expected = rides.dropDuplicates(["ride_id"])
     assert got.count() == got.select("ride_id").distinct().count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def _forget_last_commit(checkpoint):
+    """Make the last micro-batch look unfinished, as after a crash between
+    writing its output and recording it in the checkpoint."""
+    commits = sorted(glob.glob(os.path.join(checkpoint, "commits", "[0-9]*")),
+                     key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    os.remove(last)
+    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(os.path.basename(last))
+
+
+def test_replayed_batch_is_not_applied_twice(spark, sf_dir, trip_files):
+    base = _local(work_dir(spark, "replay-test"))
+    landing = f"{base}/landing"
+    _land(trip_files[:2], landing)
+    trips_table, trips_ckpt = f"{base}/trips", f"{base}/trips_ckpt"
+    zones_table, zones_ckpt = f"{base}/zones", f"{base}/zones_ckpt"
+    trip_ingest.start_trip_ingest(spark, landing, trips_table, trips_ckpt).awaitTermination()
+    zone_demand.start_zone_hour_demand(spark, landing, zones_table, zones_ckpt).awaitTermination()
+    _forget_last_commit(trips_ckpt)
+    _forget_last_commit(zones_ckpt)
+    _land(trip_files[2:], landing)
+    trip_ingest.start_trip_ingest(spark, landing, trips_table, trips_ckpt).awaitTermination()
+    zone_demand.start_zone_hour_demand(spark, landing, zones_table, zones_ckpt).awaitTermination()
+    expected = clean_trips(read_table(spark, sf_dir, TAXI_TRIPS))
+    got = trip_ingest.read_ingested_trips(spark, trips_table)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert_rows_match(spark_rows(zone_demand.read_zone_hour_demand(spark, zones_table)),
+                      spark_rows(zone_hour_counts(expected)), rel=1e-9)
