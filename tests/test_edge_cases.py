@@ -221,3 +221,9 @@ def test_assemble_features_keeps_order(spark):
     from tripscope.operators.ml import assemble_features
     df = spark.createDataFrame([(1.0, 2.0, 3)], "a double, b double, c int")
     assert list(assemble_features(df, ["c", "a", "b"]).first()["features"]) == [3.0, 1.0, 2.0]
+
+
+def test_threshold_label_can_keep_null(spark):
+    rain = spark.createDataFrame([(None,), (0.0,), (6.0,)], "mm double")
+    got = [r[0] for r in rain.select(weather_severity("mm", keep_null=True)).collect()]
+    assert got == [None, "Clear/Cloudy", "Heavy Rain/Snow"]

@@ -41,27 +41,29 @@ def _col(c: Column | str) -> Column:
 
 
 def threshold_label(value: Column | str, bounds: Sequence[tuple[float, str]],
-                    default: str, inclusive: bool) -> Column:
+                    default: str, inclusive: bool, keep_null: bool = False) -> Column:
     """Label of the first bound that ``value`` exceeds, tested in order.
 
     ``bounds`` are (threshold, label) pairs, highest first.  With
-    ``inclusive`` a value equal to a threshold takes its label.  Null and any
-    value below every bound take ``default``.
+    ``inclusive`` a value equal to a threshold takes its label.  Any value
+    below every bound takes ``default``, and so does null unless
+    ``keep_null`` is set, which leaves null values unlabelled.
     """
     value = _col(value)
-    expr = None
+    expr = F.when(value.isNull(), F.lit(None).cast("string")) if keep_null else None
     for threshold, label in bounds:
         test = value >= F.lit(threshold) if inclusive else value > F.lit(threshold)
         expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
-def weather_severity(precipitation_mm: Column | str) -> Column:
-    """Above 5 mm is heavy, above 0 light; anything else, null too, is clear."""
+def weather_severity(precipitation_mm: Column | str, keep_null: bool = False) -> Column:
+    """Above 5 mm is heavy, above 0 light; anything else, null too, is clear
+    (null stays null with ``keep_null``)."""
     return threshold_label(
         precipitation_mm,
         [(5.0, "Heavy Rain/Snow"), (0.0, "Light Rain")],
-        default="Clear/Cloudy", inclusive=False)
+        default="Clear/Cloudy", inclusive=False, keep_null=keep_null)
 
 
 def wealth_bracket(price: Column | str) -> Column:

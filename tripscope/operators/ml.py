@@ -86,18 +86,21 @@ def coefficients(model: PipelineModel, features: Sequence[str]) -> list[tuple[st
     return terms + [("intercept", float(lr.intercept))]
 
 
-def roc_auc(scored: DataFrame, label: str, score: str = "probability") -> float | None:
-    """Exact area under the ROC curve: the chance that a random positive row
+def roc_auc(scored: DataFrame, label: str, score: str = "probability",
+            num_bins: int = 0) -> float | None:
+    """Area under the ROC curve: the chance that a random positive row
     scores above a random negative one, ties counting one half.
 
-    Computed by Spark ML over all distinct scores (no binning), with a
-    distributed sort; None if either label is absent.
+    With ``num_bins`` 0 (the default) it is exact, over all distinct scores;
+    a positive ``num_bins`` down-samples the curve to about that many points.
+    Computed by Spark ML with a distributed sort; None if either label is
+    absent.
     """
     counts = {r[0]: r[1] for r in scored.groupBy(label).count().collect()}
     if not counts.get(1) or not counts.get(0):
         return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
-                                              metricName="areaUnderROC", numBins=0)
+                                              metricName="areaUnderROC", numBins=num_bins)
     return float(evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score),
                                                   F.col(label).cast("double").alias(label))))
 
