@@ -215,6 +215,7 @@ def write_partitioned_trips(spark: SparkSession, trips: DataFrame, path: str) ->
     sink_parquet(monthly, path, ["pickup_month"], replace_partitions_only=True)
     schema = T.StructType(monthly.schema.fields)
     back = spark.read.schema(schema).parquet(path)
+    # One row per calendar month present: at most 12 per year of timestamps.
     written = monthly.select("pickup_month").distinct()
     return (back.groupBy("pickup_month").agg(F.count(F.lit(1)).alias("rows"))
             .join(F.broadcast(written), "pickup_month", "left_semi")

@@ -104,6 +104,7 @@ def tips_by_dropoff_wealth(joined: DataFrame, profile: DataFrame) -> DataFrame:
     """Mean tip percentage by the drop-off borough's wealth tier and
     severity, over trips with a positive fare; trips into a borough without
     a tier are excluded."""
+    # The profile has one row per borough rule, so it is broadcast unchecked.
     tiers = F.broadcast(profile.select(F.col("borough").alias("dropoff_borough"),
                                        F.col("dominant_wealth").alias("dropoff_wealth")))
     return (joined.where(F.col("fare_amount") > 0)
@@ -120,6 +121,7 @@ def tip_spread_by_dropoff_wealth(joined: DataFrame, profile: DataFrame) -> DataF
     sample standard deviation of per-trip tip percentage (trips with a
     positive fare, all payment types), both rounded to two places.
     The deviation is null for a group of one trip."""
+    # One row per borough rule, so broadcast unchecked.
     tiers = profile.select(F.col("borough").alias("dropoff_borough"),
                            F.col("dominant_wealth").alias("dropoff_wealth"))
     tip_pct = _tip_ratio() * 100
@@ -141,6 +143,7 @@ def dominant_listing_type(housing: DataFrame) -> DataFrame:
 def airport_trips_by_property_type(joined: DataFrame, housing: DataFrame) -> DataFrame:
     """Airport-bound trips by the pick-up borough's dominant listing type and
     severity; boroughs without listings form the null group."""
+    # One row per borough rule, so broadcast unchecked.
     types = F.broadcast(dominant_listing_type(housing)
                         .select(F.col("borough").alias("pickup_borough"),
                                 F.col("dominant_type").alias("pickup_type")))
@@ -171,7 +174,7 @@ def hourly_demand_by_wealth_weather(joined: DataFrame, weather: DataFrame,
     # slots.
     grid = (tiers.withColumn("weather_severity",
                              F.explode(F.array(*[F.lit(s) for s in SEVERITY_ORDER])))
-            .join(F.broadcast(slots), "weather_severity"))
+            .join(F.broadcast(slots), "weather_severity"))  # one row per severity
     slot_counts = (joined.where(F.col("pickup_wealth").isNotNull())
                    .groupBy("pickup_wealth", "pickup_date", "pickup_hour", "weather_severity")
                    .agg(F.count(F.lit(1)).alias("c"))
