@@ -71,3 +71,17 @@ def test_oversized_dimensions_fall_back_to_shuffle_joins(spark, sf_dir):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 3
     assert_rows_match(rows, spark_rows(report()), ordered=True)
+
+
+def test_byte_cap_withholds_the_hint(spark):
+    from tripscope.operators.joins import bounded_broadcasts
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "k int, note string")
+    narrow = spark.createDataFrame([(i,) for i in range(50)], "k int")
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    wide_side, narrow_side = bounded_broadcasts((wide, 1000), (narrow, 1000), max_bytes=10_000)
+    assert "BroadcastHashJoin" in _plan(fact.join(narrow_side, "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(fact.join(wide_side, "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -13,34 +13,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row caps under which a dimension is broadcast.  Rows are narrow (a few
-# dozen bytes), so these stay well under executor memory.
+# Caps under which a dimension is broadcast: rows, and bytes as measured by
+# the length of each row written as JSON (an over-estimate of the binary
+# size that is sent to every executor).
 ZONE_BROADCAST_ROWS = 1_000_000
 SERIES_BROADCAST_ROWS = 5_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows.
+def _probe(df: DataFrame, cap: int, side: int) -> DataFrame:
+    row_bytes = F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    return df.limit(cap + 1).select(F.lit(side).alias("side"), row_bytes.alias("bytes"))
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large; then the hint is withheld and Spark
-    plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
+def bounded_broadcasts(*sides: tuple[DataFrame, int],
+                       max_bytes: int = BROADCAST_BYTES) -> list[DataFrame]:
+    """Each side with a broadcast hint if it holds at most its row cap and
+    ``max_bytes``; all sides are measured in one job.
 
-def bounded_broadcasts(*sides: tuple[DataFrame, int]) -> list[DataFrame]:
-    """:func:`bounded_broadcast` for several sides, checked in one job."""
-    if len(sides) == 1:
-        return [bounded_broadcast(*sides[0])]
+    The probe reads at most cap + 1 rows of a side, so it stays cheap even
+    when the side turns out to be large; such a side gets no hint and Spark
+    plans a shuffle join for it instead.
+    """
     probes = None
     for i, (df, cap) in enumerate(sides):
-        probe = df.limit(cap + 1).select(F.lit(i).alias("side"))
+        probe = _probe(df, cap, i)
         probes = probe if probes is None else probes.unionAll(probe)
-    counts = {r["side"]: r["n"] for r in probes.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= cap else df
-            for i, (df, cap) in enumerate(sides)]
+    sizes = {r["side"]: (r["n"], r["b"] or 0) for r in
+             probes.groupBy("side").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b"))
+             .collect()}
+    out = []
+    for i, (df, cap) in enumerate(sides):
+        n, b = sizes.get(i, (0, 0))
+        out.append(F.broadcast(df) if n <= cap and b <= max_bytes else df)
+    return out
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows and
+    ``max_bytes`` bytes (see :func:`bounded_broadcasts`)."""
+    return bounded_broadcasts((df, max_rows), max_bytes=max_bytes)[0]
 
 
 def join_time_bucket(fact: DataFrame, series: DataFrame,
