@@ -124,3 +124,21 @@ def test_replayed_batch_is_not_applied_twice(spark, sf_dir, trip_files):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert_rows_match(spark_rows(zone_demand.read_zone_hour_demand(spark, zones_table)),
                       spark_rows(zone_hour_counts(expected)), rel=1e-9)
+
+
+def test_continuous_ingest_picks_up_new_files(spark, sf_dir, trip_files):
+    base = _local(work_dir(spark, "continuous-test"))
+    landing, table, ckpt = f"{base}/landing", f"{base}/table", f"{base}/ckpt"
+    _land(trip_files[:1], landing)
+    query = trip_ingest.start_trip_ingest(spark, landing, table, ckpt, available_now=False)
+    try:
+        query.processAllAvailable()
+        first = trip_ingest.read_ingested_trips(spark, table).count()
+        _land(trip_files[1:], landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = trip_ingest.read_ingested_trips(spark, table)
+    expected = clean_trips(read_table(spark, sf_dir, TAXI_TRIPS))
+    assert 0 < first < got.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
