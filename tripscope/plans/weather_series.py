@@ -77,7 +77,9 @@ def upsert_weather_hours(spark: SparkSession, lines: DataFrame, table_path: str)
     """Merge each monthly download into the keyed table, in file order.
 
     Only the list of file names reaches the driver; each merge is a grouped
-    ``max_by`` over the table and one file's rows.
+    ``max_by`` over the table and one file's rows.  Because merging is
+    idempotent and order-free, re-running the job over all files rebuilds
+    the same table, also after a failure part-way through an overwrite.
     """
     parsed = clean_weather(lines, keep_source=True)
     files = [r[0] for r in parsed.select("source_file").distinct().orderBy("source_file").collect()]
