@@ -44,3 +44,16 @@ def test_weather_merge_is_idempotent_and_order_free(spark, sf_dir):
     assert _same_rows(again, spark.createDataFrame(first, again.schema))
     keys = again.groupBy("date", "hour").count()
     assert keys.where(F.col("count") > 1).count() == 0
+
+
+def test_weather_merge_keeps_hours_of_earlier_runs(spark, sf_dir):
+    lines = read_table(spark, sf_dir, WEATHER_LINES)
+    path = f"{work_dir(spark, 'weather-incremental')}/hours"
+    files = sorted(r[0] for r in lines.select("source_file").distinct().collect())
+    weather_series.upsert_weather_hours(spark, lines.where(F.col("source_file") == files[0]), path)
+    for name in files[1:]:
+        weather_series.upsert_weather_hours(spark, lines.where(F.col("source_file") == name), path)
+    incremental = spark.read.parquet(path).select(*weather_series.HOUR_TABLE_COLUMNS)
+    once = weather_series.upsert_weather_hours(
+        spark, lines, f"{work_dir(spark, 'weather-once')}/hours")
+    assert _same_rows(incremental, once)

@@ -3,6 +3,7 @@ weather table merged from monthly downloads."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +74,15 @@ def upsert_weather_file(spark: SparkSession, table_path: str, incoming: DataFram
     sink_parquet(merged, table_path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet files can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def upsert_weather_hours(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
     """Merge each monthly download into the keyed table, in file order.
 
@@ -83,10 +93,12 @@ def upsert_weather_hours(spark: SparkSession, lines: DataFrame, table_path: str)
     """
     parsed = clean_weather(lines, keep_source=True)
     files = [r[0] for r in parsed.select("source_file").distinct().orderBy("source_file").collect()]
-    if not files:
+    exists = table_exists(spark, table_path)
+    if not files and not exists:
         return parsed.select(*HOUR_TABLE_COLUMNS).limit(0)
-    for i, name in enumerate(files):
-        upsert_weather_file(spark, table_path, parsed.where(F.col("source_file") == name), i > 0)
+    for name in files:
+        upsert_weather_file(spark, table_path, parsed.where(F.col("source_file") == name), exists)
+        exists = True
     return scan_parquet(spark, table_path).select(*HOUR_TABLE_COLUMNS)
 
 
