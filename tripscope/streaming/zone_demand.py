@@ -4,7 +4,9 @@ The aggregation state lives in Spark's state store under the checkpoint.
 Each micro-batch emits the keys it changed (update mode) and writes them to
 its own ``batch_id=N`` folder, replacing that folder if the batch is
 replayed after a failure; a key's current totals are its row in the latest
-batch that changed it.
+batch that changed it.  A long-running job's readers can materialise
+:func:`read_zone_hour_demand` into a snapshot table from time to time, so
+they read one table instead of every batch folder.
 """
 
 from __future__ import annotations
