@@ -142,3 +142,30 @@ def test_continuous_ingest_picks_up_new_files(spark, sf_dir, trip_files):
     expected = clean_trips(read_table(spark, sf_dir, TAXI_TRIPS))
     assert 0 < first < got.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_first_row_per_key_in_each_batch():
+    import pyarrow as pa
+
+    batch = pa.record_batch({"ride_id": ["a", "b", "a", None, "c", "b", None],
+                             "v": [1, 2, 3, 4, 5, 6, 7]})
+    out = list(ride_dedup.first_row_per_key(iter([batch]), "ride_id"))[0]
+    assert out.to_pydict() == {"ride_id": ["a", "b", None, "c"], "v": [1, 2, 4, 5]}
+
+
+def test_dedup_with_a_hot_group_of_copies(spark, sf_dir):
+    base = _local(work_dir(spark, "hot-copies"))
+    rides = read_table(spark, sf_dir, BIKE_RIDES)
+    n = rides.count()
+    hot = rides.limit(1)
+    # One ride copied until its copies are a third of all rows.
+    copies = (hot.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n // 2))))
+              .select(*rides.columns))
+    files = _stage_files(rides.unionByName(copies), f"{base}/staging", 3)
+    landing, table, ckpt = f"{base}/landing", f"{base}/rides", f"{base}/ckpt"
+    _land(files, landing)
+    ride_dedup.start_ride_dedup(spark, landing, table, ckpt).awaitTermination()
+    got = spark.read.parquet(table)
+    expected = rides.dropDuplicates(["ride_id"])
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
