@@ -227,3 +227,16 @@ def test_threshold_label_can_keep_null(spark):
     rain = spark.createDataFrame([(None,), (0.0,), (6.0,)], "mm double")
     got = [r[0] for r in rain.select(weather_severity("mm", keep_null=True)).collect()]
     assert got == [None, "Clear/Cloudy", "Heavy Rain/Snow"]
+
+
+def test_keyword_rules_as_sql_agree(spark):
+    from tripscope.functions.labels import keyword_classify_sql
+    # Made-up texts, including quotes and a backslash.
+    texts = ["Kings County", "Brooklyn, New York", "queens", " Queens", None, "O'Neil's Bronx",
+             "back\\slash"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rules = BOROUGH_RULES + [("Quoted", ["O'Neil"]), ("Slashed", ["k\\s"])]
+    frame = [r[0] for r in df.select(keyword_classify("s", rules, "Unknown")).collect()]
+    sql = [r[0] for r in df.selectExpr(keyword_classify_sql("s", rules, "Unknown")).collect()]
+    assert frame == sql
+    assert frame[5] == "Bronx" and frame[6] == "Slashed"

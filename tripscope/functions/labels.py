@@ -90,6 +90,20 @@ def keyword_classify(text: Column | str, rules: Sequence[tuple[str, Sequence[str
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def keyword_classify_sql(column: str, rules: Sequence[tuple[str, Sequence[str]]],
+                         default: str) -> str:
+    """:func:`keyword_classify` as Spark SQL text, for stored views."""
+    branches = []
+    for label, keywords in rules:
+        test = " OR ".join(f"contains({column}, {_sql_text(k)})" for k in keywords)
+        branches.append(f"WHEN {test} THEN {_sql_text(label)}")
+    return f"CASE {' '.join(branches)} ELSE {_sql_text(default)} END"
+
+
 def code_to_label(code: Column | str, mapping: Mapping[int, str], default: str) -> Column:
     """Label of a code from a literal map; unlisted and null codes get ``default``."""
     pairs = []

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripscope.functions.labels import BOROUGH_RULES, UNKNOWN_BOROUGH, keyword_classify_sql
 from tripscope.functions.numeric import round_half_away
 from tripscope.operators.cleaning import clean_housing, clean_trips, clean_weather
 from tripscope.plans.integrated import area_profile, integrate_trips
@@ -166,18 +167,13 @@ def external_lake_catalog(spark: SparkSession, lake_dir: str, database: str,
     create_database(spark, database, location)
     for name in LAKE_TABLES:
         external_table(spark, f"{database}.{name}", f"{lake_dir}/{name}")
+    borough = keyword_classify_sql("SUBLOCALITY", BOROUGH_RULES, UNKNOWN_BOROUGH)
     catalog_view(spark, f"{database}.housing_by_borough", f"""
         SELECT borough, mode(wealth_bracket, true) AS dominant_wealth,
                percentile_approx(PRICE, 0.5, 10000) AS median_price
-        FROM (SELECT *, CASE
-                WHEN contains(SUBLOCALITY, 'Manhattan') OR contains(SUBLOCALITY, 'New York') THEN 'Manhattan'
-                WHEN contains(SUBLOCALITY, 'Brooklyn') OR contains(SUBLOCALITY, 'Kings') THEN 'Brooklyn'
-                WHEN contains(SUBLOCALITY, 'Queens') THEN 'Queens'
-                WHEN contains(SUBLOCALITY, 'Bronx') THEN 'Bronx'
-                WHEN contains(SUBLOCALITY, 'Staten') OR contains(SUBLOCALITY, 'Richmond') THEN 'Staten Island'
-                ELSE 'Unknown' END AS borough
+        FROM (SELECT *, {borough} AS borough
               FROM {database}.cleaned_housing)
-        WHERE borough <> 'Unknown'
+        WHERE borough <> '{UNKNOWN_BOROUGH}'
         GROUP BY borough""")
     catalog_view(spark, f"{database}.integrated_trips", f"""
         SELECT /*+ BROADCAST(hb) */
