@@ -32,12 +32,38 @@ def zone_hour_counts(cleaned: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_total")))
 
 
+def zone_hour_counts_bounded(cleaned: DataFrame, max_lateness: str) -> DataFrame:
+    """:func:`zone_hour_counts` with state kept only for hours within
+    ``max_lateness`` (such as ``"7 days"``) of the latest pick-up seen.
+
+    Trips arriving later than that are dropped, so use it only where bounded
+    state matters more than very late rows.  The watermark runs on the
+    wall-clock time read as UTC, so it does not depend on the session zone.
+    """
+    event = F.timestamp_seconds(F.unix_timestamp("tpep_pickup_datetime"))
+    return (cleaned.withColumn("event_time", event)
+            .withWatermark("event_time", max_lateness)
+            .groupBy(F.col("PULocationID"),
+                     hour_start("tpep_pickup_datetime").alias("window_start"),
+                     F.window("event_time", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_total"))
+            .drop("window"))
+
+
 def start_zone_hour_demand(spark: SparkSession, source: str, table_dir: str,
                            checkpoint_dir: str, glob: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
-    counts = zone_hour_counts(
-        clean_trips(file_stream(spark, source, RAW_TRIP_SCHEMA, glob, max_files_per_trigger)))
+                           available_now: bool = True,
+                           max_lateness: str | None = None) -> StreamingQuery:
+    """Keep running counts per (zone, hour) and write changed keys per batch.
+
+    By default no row is ever dropped for being late and state grows with
+    the number of (zone, hour) keys; ``max_lateness`` bounds it instead
+    (see :func:`zone_hour_counts_bounded`).
+    """
+    cleaned = clean_trips(file_stream(spark, source, RAW_TRIP_SCHEMA, glob, max_files_per_trigger))
+    counts = (zone_hour_counts(cleaned) if max_lateness is None
+              else zone_hour_counts_bounded(cleaned, max_lateness))
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
