@@ -58,7 +58,11 @@ def train_tip_model(table: DataFrame, max_iter: int = 10, evaluate: bool = True)
     Raises if the train rows lack either label, since a one-class fit is
     meaningless.
     """
-    split = train_test_split(table)
+    # Materialise the modelling rows once in the shared checkpoint folder:
+    # the label check, the optimizer's passes, scoring and the AUC then read
+    # five narrow columns instead of filtering the raw trips again, and a
+    # lost executor recomputes nothing upstream.
+    split = train_test_split(table).checkpoint(eager=True)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     labels = {r[0] for r in class_balance(train, LABEL).select(LABEL).collect()}
