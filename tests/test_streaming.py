@@ -149,7 +149,7 @@ def test_first_row_per_key_in_each_batch():
 
     batch = pa.record_batch({"ride_id": ["a", "b", "a", None, "c", "b", None],
                              "v": [1, 2, 3, 4, 5, 6, 7]})
-    out = list(ride_dedup.first_row_per_key(iter([batch]), "ride_id"))[0]
+    out = list(ride_dedup.first_row_per_key("ride_id")(iter([batch])))[0]
     assert out.to_pydict() == {"ride_id": ["a", "b", None, "c"], "v": [1, 2, 4, 5]}
 
 

@@ -13,7 +13,7 @@ vectorised, stateless step), and only the survivors are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,24 +26,31 @@ from tripscope.sources.tables import BIKE_RIDES, table_path
 from tripscope.streaming.sources import file_stream, table_stream_location
 
 
-def first_row_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Keep the first row of each ``key`` value within every Arrow batch."""
-    for batch in batches:
-        if batch.num_rows < 2:
-            yield batch
-            continue
-        keys = pa.table({"k": batch.column(batch.schema.get_field_index(key)),
-                         "i": pa.array(range(batch.num_rows), pa.int64())})
-        first = (keys.group_by("k", use_threads=False).aggregate([("i", "min")])
-                 .column("i_min").combine_chunks())
-        yield batch.take(pc.take(first, pc.sort_indices(first)))
+def first_row_per_key(key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A ``mapInArrow`` function that keeps the first row of each ``key``
+    value within every Arrow batch.
+
+    It is returned as a closure that refers only to pyarrow, so Spark ships
+    it to executors by value and they need not have this package installed.
+    """
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows < 2:
+                yield batch
+                continue
+            keys = pa.table({"k": batch.column(batch.schema.get_field_index(key)),
+                             "i": pa.array(range(batch.num_rows), pa.int64())})
+            first = (keys.group_by("k", use_threads=False).aggregate([("i", "min")])
+                     .column("i_min").combine_chunks())
+            yield batch.take(pc.take(first, pc.sort_indices(first)))
+    return keep_first
 
 
 def collapse_copies(df: DataFrame, key: str) -> DataFrame:
     """``df`` with repeated ``key`` values collapsed inside each Arrow batch
     of each task, before any shuffle.  Only right when rows sharing a key
     are copies; a later de-duplication on ``key`` finishes the job."""
-    return df.mapInArrow(lambda it: first_row_per_key(it, key), df.schema)
+    return df.mapInArrow(first_row_per_key(key), df.schema)
 
 
 def start_ride_dedup(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
