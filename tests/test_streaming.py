@@ -181,3 +181,30 @@ def test_bounded_zone_demand_matches_when_nothing_is_late(spark, sf_dir, trip_fi
     got = zone_demand.read_zone_hour_demand(spark, table)
     expected = zone_hour_counts(clean_trips(read_table(spark, sf_dir, TAXI_TRIPS)))
     assert_rows_match(spark_rows(got), spark_rows(expected), rel=1e-9)
+
+
+def test_batch_step_runs_where_the_package_is_not_installed(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    payload = tmp_path / "step.pkl"
+    payload.write_bytes(cloudpickle.dumps(ride_dedup.first_row_per_key("ride_id")))
+    script = (
+        "import sys, pyarrow as pa\n"
+        "from pyspark import cloudpickle\n"
+        "try:\n"
+        "    import tripscope\n"
+        "    sys.exit('package importable')\n"
+        "except ImportError:\n"
+        "    pass\n"
+        "step = cloudpickle.loads(open(sys.argv[1], 'rb').read())\n"
+        "batch = pa.record_batch({'ride_id': ['a', 'b', 'a'], 'v': [1, 2, 3]})\n"
+        "print(list(step(iter([batch])))[0].to_pydict())\n")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script, str(payload)], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, timeout=120)
+    assert out.returncode == 0, out.stderr
+    assert out.stdout.strip() == "{'ride_id': ['a', 'b'], 'v': [1, 2]}"
