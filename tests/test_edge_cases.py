@@ -240,3 +240,15 @@ def test_keyword_rules_as_sql_agree(spark):
     sql = [r[0] for r in df.selectExpr(keyword_classify_sql("s", rules, "Unknown")).collect()]
     assert frame == sql
     assert frame[5] == "Bronx" and frame[6] == "Slashed"
+
+
+def test_canonical_zone_keys_equal_the_text_round_trip(spark):
+    texts = ["0", "-0", "+7", "07", "7 ", " 7", "-12", "12", "1e3", "", "7.0",
+             "9223372036854775807", "9223372036854775808", "-9223372036854775808", None]
+    zones = spark.createDataFrame([(t, "B", "Z", "S") for t in texts],
+                                  "LocationID string, Borough string, Zone string, service_zone string")
+    key = F.col("LocationID").try_cast("bigint")
+    round_trip = zones.where(key.cast("string") == F.col("LocationID")).select(key.alias("zone_key"))
+    got = sorted(r["zone_key"] for r in canonical_zone_keys(zones).where(F.col("zone_key").isNotNull())
+                 .select("zone_key").collect())
+    assert got == sorted(r["zone_key"] for r in round_trip.collect())

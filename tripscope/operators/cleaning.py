@@ -117,6 +117,11 @@ def clean_housing(raw: DataFrame) -> DataFrame:
             .withColumn("wealth_bracket", wealth_bracket("PRICE")))
 
 
+# The decimal text of a whole number as Spark writes it: no sign but a
+# leading minus, no leading zeros, no blanks.
+CANONICAL_WHOLE_NUMBER = r"^(0|-?[1-9][0-9]*)$"
+
+
 def zone_lookup(zones: DataFrame) -> DataFrame:
     """The zone lookup with its key read as a whole number once.
 
@@ -136,7 +141,11 @@ def canonical_zone_keys(zones: DataFrame) -> DataFrame:
     Joining trips on ``zone_key`` is the same as comparing the decimal text
     of the trip's zone id with ``LocationID``: ``"007"`` or ``" 7"`` match no
     trip, yet the join runs on a bigint key rather than on text.
+
+    The canonical form is tested with a pattern on the text alone: a test
+    that compares the text with the parsed key would let the optimizer
+    infer a matching text round trip on every trip row of the join.  A
+    number too large for a bigint gets a null key and joins nothing.
     """
-    key = F.col("LocationID").try_cast("bigint")
-    return (zones.where(key.cast("string") == F.col("LocationID"))
-            .withColumn("zone_key", key))
+    return (zones.where(F.col("LocationID").rlike(CANONICAL_WHOLE_NUMBER))
+            .withColumn("zone_key", F.col("LocationID").try_cast("bigint")))
