@@ -10,7 +10,7 @@ from tripscope.functions.timeslots import date_hour_slot, duration_minutes
 from tripscope.operators.cleaning import (
     MAX_TRIP_MINUTES, MIN_TRIP_MINUTES, canonical_zone_keys, clean_weather, trip_validity,
 )
-from tripscope.operators.joins import SERIES_BROADCAST_ROWS, ZONE_BROADCAST_ROWS, bounded_broadcast
+from tripscope.operators.joins import SERIES_BROADCAST_ROWS, ZONE_BROADCAST_ROWS, bounded_broadcasts
 from tripscope.sources.tables import TAXI_TRIPS, TAXI_ZONES, WEATHER_LINES, read_table
 
 AUDIT_RULES = ["null_time", "null_zone", "fare_not_positive", "distance_not_positive",
@@ -23,7 +23,7 @@ def cleaning_audit(raw: DataFrame, weather: DataFrame, zones: DataFrame) -> Data
     hour or no zone.
 
     One pass: raw trips are left-joined to the distinct weather slots and
-    zone keys (both broadcast after a size check, and distinct, so no trip
+    zone keys (both broadcast after one size check, and distinct, so no trip
     is duplicated) and every rule is a ``count_if`` of the same aggregate.
     """
     slots = weather.select(F.col("date").alias("pickup_date"), F.col("hour").alias("pickup_hour"),
@@ -31,11 +31,10 @@ def cleaning_audit(raw: DataFrame, weather: DataFrame, zones: DataFrame) -> Data
     keys = canonical_zone_keys(zones).select("zone_key").distinct()
     date, hour = date_hour_slot("tpep_pickup_datetime")
     minutes = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
-    checked = bounded_broadcast(keys, ZONE_BROADCAST_ROWS)
+    slots, checked = bounded_broadcasts((slots, SERIES_BROADCAST_ROWS), (keys, ZONE_BROADCAST_ROWS))
     rows = (raw.withColumns({"kept": trip_validity(), "pickup_date": date, "pickup_hour": hour,
                              "minutes": minutes})
-            .join(bounded_broadcast(slots, SERIES_BROADCAST_ROWS),
-                  ["pickup_date", "pickup_hour"], "left")
+            .join(slots, ["pickup_date", "pickup_hour"], "left")
             .join(checked.select(F.col("zone_key").alias("PULocationID"), F.lit(True).alias("pu_ok")),
                   "PULocationID", "left")
             .join(checked.select(F.col("zone_key").alias("DOLocationID"), F.lit(True).alias("do_ok")),
