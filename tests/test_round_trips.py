@@ -38,7 +38,7 @@ def test_weather_merge_is_idempotent_and_order_free(spark, sf_dir):
     files = [r[0] for r in parsed.select("source_file").distinct()
              .orderBy(F.desc("source_file")).collect()]
     for name in files:
-        weather_series.upsert_weather_file(spark, path, parsed.where(F.col("source_file") == name),
+        weather_series.upsert_weather_rows(spark, path, parsed.where(F.col("source_file") == name),
                                            exists=True)
     again = spark.read.parquet(path).select(*weather_series.HOUR_TABLE_COLUMNS)
     assert _same_rows(again, spark.createDataFrame(first, again.schema))

@@ -61,9 +61,10 @@ def merge_weather_hours(existing: DataFrame | None, incoming: DataFrame) -> Data
     return latest_per_key(rows, WEATHER_KEYS, SOURCE_ORDER).select(*HOUR_TABLE_COLUMNS, "line_no")
 
 
-def upsert_weather_file(spark: SparkSession, table_path: str, incoming: DataFrame,
+def upsert_weather_rows(spark: SparkSession, table_path: str, incoming: DataFrame,
                         exists: bool) -> None:
-    """Update existing hours and insert new ones in the table at ``table_path``.
+    """Update existing hours and insert new ones in the table at ``table_path``,
+    from the parsed rows of one weather file or of several.
 
     The merged rows are checkpointed (written to the session's shared
     checkpoint folder) before the table is overwritten, so the overwrite
@@ -84,21 +85,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_weather_hours(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
-    """Merge each monthly download into the keyed table, in file order.
-
-    Only the list of file names reaches the driver; each merge is a grouped
-    ``max_by`` over the table and one file's rows.  Because merging is
-    idempotent and order-free, re-running the job over all files rebuilds
-    the same table, also after a failure part-way through an overwrite.
+    """Merge the weather downloads in ``lines`` into the keyed table.
+
+    Because the merge is idempotent and order-free (per hour, the row from
+    the greatest file, then line, wins), merging every file of a run at once
+    gives the same table as merging them one by one in file order, with a
+    single grouped shuffle and one table write instead of one rewrite per
+    file, and no list of files on the driver.  Re-running the job over the
+    same files leaves the table unchanged, also after a failure part-way
+    through an overwrite.
     """
     parsed = clean_weather(lines, keep_source=True)
-    files = [r[0] for r in parsed.select("source_file").distinct().orderBy("source_file").collect()]
-    exists = table_exists(spark, table_path)
-    if not files and not exists:
-        return parsed.select(*HOUR_TABLE_COLUMNS).limit(0)
-    for name in files:
-        upsert_weather_file(spark, table_path, parsed.where(F.col("source_file") == name), exists)
-        exists = True
+    upsert_weather_rows(spark, table_path, parsed, table_exists(spark, table_path))
     return scan_parquet(spark, table_path).select(*HOUR_TABLE_COLUMNS)
 
 
