@@ -3,6 +3,8 @@ SQL; the split's determinism and share; the fit against an independent
 NumPy maximum-likelihood fit; scores against the coefficients; and AUC
 against a brute-force rank count."""
 
+import logging
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +81,12 @@ def test_scores_follow_coefficients_and_auc_is_exact(fitted):
     neg = scored.loc[scored["tipped"] == 0, "probability"].to_numpy()
     greater = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
     assert model.auc == pytest.approx(greater / (len(pos) * len(neg)), abs=1e-9)
+
+
+def test_classifier_job_logs_its_held_out_auc(spark, sf_dir, caplog):
+    with caplog.at_level(logging.INFO, logger="tripscope.tip_model"):
+        terms = tip_model.run_train_tip_classifier(spark, sf_dir)
+    assert [r["term"] for r in terms.collect()] == tip_model.FEATURES + ["intercept"]
+    logged = [r.getMessage() for r in caplog.records if "held-out AUC" in r.getMessage()]
+    assert len(logged) == 1
+    assert 0.0 <= float(logged[0].rsplit(" ", 1)[1]) <= 1.0

@@ -8,6 +8,7 @@ modelled.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -26,6 +27,8 @@ SPLIT_WEIGHTS = (0.8, 0.2)
 SPLIT_SEED = 42
 CARD = 1
 
+log = logging.getLogger("tripscope.tip_model")
+
 
 def model_table(raw: DataFrame) -> DataFrame:
     """Card trips with a positive fare and distance, their features and the
@@ -91,7 +94,9 @@ def run_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_train_tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted coefficients; the held-out AUC is logged at INFO level."""
     fitted = train_tip_model(_table(spark, data_dir))
+    log.info("tip model: held-out AUC %s", fitted.auc)
     return spark.createDataFrame(fitted.terms, "term string, coefficient double")
 
 
