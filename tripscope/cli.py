@@ -14,10 +14,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tripscope.plans import data_prep, lake, weather_series
+from tripscope.operators.cleaning import clean_housing
+from tripscope.plans import data_prep, lake, listing_zones, weather_series
 from tripscope.session import build_session
+from tripscope.sources.files import scan_csv_strings
 from tripscope.sources.sinks import sink_parquet
-from tripscope.sources.tables import TAXI_TRIPS, WEATHER_LINES, read_table
+from tripscope.sources.tables import HOUSING_LISTINGS, TAXI_TRIPS, WEATHER_LINES, read_table
 from tripscope.streaming import ride_dedup, trip_ingest, zone_demand
 
 
@@ -54,6 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--data", required=True)
     s.add_argument("--table", required=True)
 
+    s = sub.add_parser("zone-wealth", help="place listings in zone shapes; wealth per zone")
+    s.add_argument("--data", required=True)
+    s.add_argument("--shapes", required=True,
+                   help="CSV of zone shapes with LocationID and the_geom (WKT) columns")
+    s.add_argument("--out", required=True, help="Parquet folder of placed listings (replaced)")
+
     for name, help_text in (("ingest-trips", "stream trip files into the cleaned trip table"),
                             ("zone-demand", "stream running zone-hour trip counts"),
                             ("dedup-rides", "stream bike-ride exports, each ride once")):
@@ -94,6 +102,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "weather-hours":
         lines = read_table(spark, args.data, WEATHER_LINES)
         print(weather_series.upsert_weather_hours(spark, lines, args.table).count(), "hours")
+    elif args.job == "zone-wealth":
+        placed = listing_zones.listings_to_zones(
+            clean_housing(read_table(spark, args.data, HOUSING_LISTINGS)),
+            scan_csv_strings(spark, args.shapes))
+        sink_parquet(placed, args.out)
+        listing_zones.zone_wealth_profile(spark.read.parquet(args.out)).show(1000)
     else:
         start = {"ingest-trips": trip_ingest.start_trip_ingest,
                  "zone-demand": zone_demand.start_zone_hour_demand,
