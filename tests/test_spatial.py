@@ -6,6 +6,7 @@ import contextlib
 import io
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -124,8 +125,9 @@ def _grid_shapes(lo_x, hi_x, lo_y, hi_y, step):
     return shapes
 
 
-def test_listings_of_the_tables_are_placed_like_brute_force(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_listings_of_the_tables_are_placed_like_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
     housing = read_table(spark, folder, HOUSING_LISTINGS)
     box = housing.select(*[f(F.col(c).try_cast("double")) for c in ("LONGITUDE", "LATITUDE")
                            for f in (F.min, F.max)]).first()
@@ -138,8 +140,8 @@ def test_listings_of_the_tables_are_placed_like_brute_force(spark, data_root):
     rows = placed.select("longitude", "latitude", "zone_id").collect()
     assert len(rows) == housing.count()
     brute = [(int(z), w) for z, w in shapes]
-    expected = sorted((r[0], r[1], _brute(brute, r[0], r[1])) for r in rows)
-    assert sorted((r[0], r[1], r[2]) for r in rows) == expected
+    expected = Counter((r[0], r[1], _brute(brute, r[0], r[1])) for r in rows)
+    assert Counter((r[0], r[1], r[2]) for r in rows) == expected
     assert any(e[2] is None for e in expected) and any(e[2] is not None for e in expected)
 
     profile = zone_wealth_profile(listings_to_zones(clean_housing(housing), shapes_df))
