@@ -80,6 +80,24 @@ def test_partition_rewrite_replaces_only_its_months(spark, sf_dir):
     assert total == sum(full.values())
 
 
+def test_bounded_files_per_month_keep_every_row(spark, sf_dir):
+    import glob
+
+    trips = lake.clean_trips(lake.read_table(spark, sf_dir, "taxi_trips"))
+    plain = f"{work_dir(spark, 'months-plain')}/trips"
+    bucketed = f"{work_dir(spark, 'months-bucketed')}/trips"
+    expected = lake.write_partitioned_trips(spark, trips, plain).collect()
+    got = lake.write_partitioned_trips(spark, trips, bucketed, files_per_month=3).collect()
+    assert got == expected
+    local = bucketed.removeprefix("file:")
+    months = glob.glob(f"{local}/pickup_month=*")
+    assert len(months) == len(expected)
+    for month in months:
+        assert 1 <= len(glob.glob(f"{month}/*.parquet")) <= 3
+    a, b = spark.read.parquet(plain), spark.read.parquet(bucketed).select(*spark.read.parquet(plain).columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_fare_by_payment_job(spark, sf_dir, duck):
     check_against_sql(lake.run_fare_by_payment(spark, sf_dir), duck,
                       query_sql("fare_by_payment"), ordered=True)

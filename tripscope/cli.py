@@ -43,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("partitioned-trips", help="write cleaned trips partitioned by month")
     s.add_argument("--data", required=True)
     s.add_argument("--out", required=True)
+    s.add_argument("--files-per-month", type=int, default=None,
+                   help="shuffle to at most this many files per month (for input in no time order)")
 
     s = sub.add_parser("fare-by-payment", help="fare report of a folder of trip files")
     s.add_argument("--trips", required=True)
@@ -91,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
         lake.catalog_demand_report(spark, args.database).show()
     elif args.job == "partitioned-trips":
         trips = lake.clean_trips(read_table(spark, args.data, TAXI_TRIPS))
-        lake.write_partitioned_trips(spark, trips, args.out).show(1000)
+        lake.write_partitioned_trips(spark, trips, args.out, args.files_per_month).show(1000)
     elif args.job == "fare-by-payment":
         lake.fare_by_payment_job(spark, args.trips, args.out).show()
     elif args.job == "trip-prep":

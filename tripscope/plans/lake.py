@@ -198,16 +198,27 @@ def catalog_demand_report(spark: SparkSession, database: str) -> DataFrame:
         ORDER BY pickup_wealth, weather_severity""")
 
 
-def write_partitioned_trips(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
+def write_partitioned_trips(spark: SparkSession, trips: DataFrame, path: str,
+                            files_per_month: int | None = None) -> DataFrame:
     """Write cleaned trips partitioned by pick-up month (``yyyy-MM``),
     replacing only the months present; return (pickup_month, rows) for those
     months as read back.
 
     Reports that filter on ``pickup_month`` then read only their months.
-    The write does not shuffle: each task writes the months it holds, so a
-    busy month is spread over many tasks instead of landing in one.
+    By default the write does not shuffle: each task writes the months it
+    holds, which suits input stored in time order (about one file per task).
+    For input in no time order, where every task would write a small file
+    for every month, ``files_per_month`` shuffles rows to that many buckets
+    per month by a hash of the whole row, so each month gets at most that
+    many files and a busy month is still spread over that many tasks.  The
+    hash is deterministic, so a task recomputed after an executor loss sends
+    every row to the same bucket again.
     """
     monthly = trips.withColumn("pickup_month", F.date_format("tpep_pickup_datetime", "yyyy-MM"))
+    if files_per_month:
+        bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in trips.columns]),
+                        F.lit(int(files_per_month)))
+        monthly = monthly.repartition("pickup_month", bucket)
     sink_parquet(monthly, path, ["pickup_month"], replace_partitions_only=True)
     schema = T.StructType(monthly.schema.fields)
     back = spark.read.schema(schema).parquet(path)
