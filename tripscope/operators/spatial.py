@@ -126,7 +126,8 @@ def assign_zones(points: DataFrame, shapes: DataFrame, x_col: str, y_col: str,
                  cell_size: float = CELL_SIZE, max_cells: int = ZONE_BROADCAST_ROWS) -> DataFrame:
     """``points`` with ``out_col``: the id of the zone containing (x, y).
 
-    Every point row is kept exactly once.  ``shapes`` holds one row per zone
+    Every point row is kept exactly once (an existing ``out_col`` is
+    replaced).  ``shapes`` holds one row per zone
     with its id and WKT geometry; the cell table is broadcast if it has at
     most ``max_cells`` rows (and the byte cap of the joins module).
     """
@@ -137,4 +138,5 @@ def assign_zones(points: DataFrame, shapes: DataFrame, x_col: str, y_col: str,
                         ["__cell_x", "__cell_y"], "left")
     inside = F.filter("candidates", lambda z: contains(z["edges"], x, y))
     zone = F.array_min(F.transform(inside, lambda z: z["zone_id"]))
-    return joined.select(*[F.col(f"`{c}`") for c in points.columns], zone.alias(out_col))
+    kept = [F.col(f"`{c}`") for c in points.columns if c != out_col]
+    return joined.select(*kept, zone.alias(out_col))
