@@ -127,9 +127,9 @@ def assign_zones(points: DataFrame, shapes: DataFrame, x_col: str, y_col: str,
     """``points`` with ``out_col``: the id of the zone containing (x, y).
 
     Every point row is kept exactly once (an existing ``out_col`` is
-    replaced).  ``shapes`` holds one row per zone
-    with its id and WKT geometry; the cell table is broadcast if it has at
-    most ``max_cells`` rows (and the byte cap of the joins module).
+    replaced).  ``shapes`` holds one row per zone with its id and WKT
+    geometry; the cell table is broadcast if it has at most ``max_cells``
+    rows (and the byte cap of the joins module).
     """
     cells = bounded_broadcast(zone_cells(shapes, id_col, wkt_col, cell_size), max_cells)
     x, y = F.col(x_col).cast("double"), F.col(y_col).cast("double")
