@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 
 from tripscope.functions.labels import BOROUGH_RULES, UNKNOWN_BOROUGH, keyword_classify_sql
 from tripscope.functions.numeric import round_half_away
-from tripscope.operators.cleaning import clean_housing, clean_trips, clean_weather
+from tripscope.operators.cleaning import (
+    CANONICAL_WHOLE_NUMBER, clean_housing, clean_trips, clean_weather,
+)
 from tripscope.plans.integrated import area_profile, integrate_trips
 from tripscope.session import work_dir
 from tripscope.sources.catalog import catalog_view, create_database, external_table, sql_temp_view
@@ -168,6 +170,13 @@ def external_lake_catalog(spark: SparkSession, lake_dir: str, database: str,
     for name in LAKE_TABLES:
         external_table(spark, f"{database}.{name}", f"{lake_dir}/{name}")
     borough = keyword_classify_sql("SUBLOCALITY", BOROUGH_RULES, UNKNOWN_BOROUGH)
+    # Zones whose id text is the canonical decimal form of a whole number,
+    # keyed by that number: joining trips on it equals comparing the trip's
+    # zone id written as text with the zone text, without converting every
+    # trip's ids to text.
+    zone_keys = (f"(SELECT *, TRY_CAST(LocationID AS BIGINT) AS zone_key "
+                 f"FROM {database}.cleaned_zones "
+                 f"WHERE LocationID RLIKE '{CANONICAL_WHOLE_NUMBER}')")
     catalog_view(spark, f"{database}.housing_by_borough", f"""
         SELECT borough, mode(wealth_bracket, true) AS dominant_wealth,
                percentile_approx(PRICE, 0.5, 10000) AS median_price
@@ -183,8 +192,8 @@ def external_lake_catalog(spark: SparkSession, lake_dir: str, database: str,
                hb.dominant_wealth AS pickup_wealth
         FROM {database}.cleaned_trips t
         JOIN {database}.cleaned_weather w ON t.pickup_date = w.date AND t.pickup_hour = w.hour
-        JOIN {database}.cleaned_zones zp ON CAST(t.PULocationID AS STRING) = zp.LocationID
-        JOIN {database}.cleaned_zones zd ON CAST(t.DOLocationID AS STRING) = zd.LocationID
+        JOIN {zone_keys} zp ON t.PULocationID = zp.zone_key
+        JOIN {zone_keys} zd ON t.DOLocationID = zd.zone_key
         LEFT JOIN {database}.housing_by_borough hb ON zp.Borough = hb.borough""")
 
 
