@@ -252,3 +252,17 @@ def test_canonical_zone_keys_equal_the_text_round_trip(spark):
     got = sorted(r["zone_key"] for r in canonical_zone_keys(zones).where(F.col("zone_key").isNotNull())
                  .select("zone_key").collect())
     assert got == sorted(r["zone_key"] for r in round_trip.collect())
+
+
+def test_sql_zone_key_of_the_stored_view_equals_the_text_round_trip(spark):
+    from tripscope.operators.cleaning import CANONICAL_WHOLE_NUMBER
+
+    texts = ["0", "-0", "+7", "07", "7 ", " 7", "-12", "12", "1e3", "", "7.0",
+             "9223372036854775807", "9223372036854775808", None]
+    spark.createDataFrame([(t,) for t in texts], "LocationID string").createOrReplaceTempView("zone_texts")
+    view_keys = spark.sql(f"SELECT TRY_CAST(LocationID AS BIGINT) AS k FROM zone_texts "
+                          f"WHERE LocationID RLIKE '{CANONICAL_WHOLE_NUMBER}'")
+    round_trip = spark.sql("SELECT TRY_CAST(LocationID AS BIGINT) AS k FROM zone_texts "
+                           "WHERE CAST(TRY_CAST(LocationID AS BIGINT) AS STRING) = LocationID")
+    assert (sorted(r["k"] for r in view_keys.collect() if r["k"] is not None)
+            == sorted(r["k"] for r in round_trip.collect()))
