@@ -5,9 +5,10 @@ which open-data exports of zone maps usually carry their geometry).  The
 plan is a grid-cell equi-join followed by an exact even-odd (ray casting)
 test, all in Spark expressions:
 
-* every zone is spread over the grid cells of its bounding box, and per
-  cell only the polygon edges that a ray running east from a point of that
-  cell can cross are kept, so a cell row holds a narrow band of each shape;
+* every zone is spread over the grid cells of its bounding box; a cell that
+  no edge reaches is settled once (wholly inside or dropped), and for the
+  other cells only the polygon edges that a ray running east from a point
+  of that cell can cross are kept, so a cell row holds a narrow band;
 * cell rows are grouped into one row per cell with its candidate zones, so
   each point joins at most one cell row and is never duplicated;
 * the containment test runs per point over its cell's candidates with
@@ -92,9 +93,10 @@ def _cell(value: Column, size: float) -> Column:
 
 def zone_cells(shapes: DataFrame, id_col: str, wkt_col: str,
                cell_size: float = CELL_SIZE) -> DataFrame:
-    """One row per grid cell touched by a zone's bounding box: ``cell_x``,
-    ``cell_y`` and ``candidates``, an array of (zone_id, edges) holding only
-    the edges a point of that cell may need."""
+    """One row per grid cell that may hold points of some zone: ``cell_x``,
+    ``cell_y`` and ``candidates``, an array of (zone_id, whole, edges).
+    ``whole`` marks a cell lying entirely inside the zone; otherwise
+    ``edges`` holds only the edges a point of that cell may need."""
     shaped = shapes.select(F.col(id_col).alias("zone_id"),
                            zone_edges(wkt_rings(F.col(wkt_col))).alias("edges"))
     xs = F.flatten(F.transform("edges", lambda e: F.array(e["x1"], e["x2"])))
@@ -110,15 +112,29 @@ def zone_cells(shapes: DataFrame, id_col: str, wkt_col: str,
                                                         _cell(F.col("max_y"), cell_size)))))
     margin = cell_size * CELL_MARGIN
     west = F.col("cell_x") * F.lit(cell_size) - F.lit(margin)
+    east = (F.col("cell_x") + 1) * F.lit(cell_size) + F.lit(margin)
     south = F.col("cell_y") * F.lit(cell_size) - F.lit(margin)
     north = (F.col("cell_y") + 1) * F.lit(cell_size) + F.lit(margin)
     band = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= south)
                     & (F.least(e["y1"], e["y2"]) <= north)
                     & (F.greatest(e["x1"], e["x2"]) >= west))
-    return (spread.select("cell_x", "cell_y", "zone_id", band.alias("edges"))
-            .where(F.size("edges") > 0)
+    # A cell that no edge's bounding box reaches lies wholly inside or
+    # wholly outside the zone; its centre decides which, once per cell, and
+    # points there need no edge test at all.
+    touched = F.exists("edges", lambda e: (F.greatest(e["x1"], e["x2"]) >= west)
+                       & (F.least(e["x1"], e["x2"]) <= east)
+                       & (F.greatest(e["y1"], e["y2"]) >= south)
+                       & (F.least(e["y1"], e["y2"]) <= north))
+    centre_x = (F.col("cell_x") + 0.5) * F.lit(cell_size)
+    centre_y = (F.col("cell_y") + 0.5) * F.lit(cell_size)
+    judged = spread.select("cell_x", "cell_y", "zone_id", "edges", touched.alias("touched"))
+    judged = judged.withColumn(
+        "whole", ~F.col("touched") & contains(F.col("edges"), centre_x, centre_y))
+    kept = F.when(F.col("whole"), F.array().cast(judged.schema["edges"].dataType)).otherwise(band)
+    return (judged.where(F.col("touched") | F.col("whole"))
+            .select("cell_x", "cell_y", "zone_id", "whole", kept.alias("edges"))
             .groupBy("cell_x", "cell_y")
-            .agg(F.collect_list(F.struct("zone_id", "edges")).alias("candidates")))
+            .agg(F.collect_list(F.struct("zone_id", "whole", "edges")).alias("candidates")))
 
 
 def assign_zones(points: DataFrame, shapes: DataFrame, x_col: str, y_col: str,
@@ -136,7 +152,7 @@ def assign_zones(points: DataFrame, shapes: DataFrame, x_col: str, y_col: str,
     keyed = points.withColumns({"__cell_x": _cell(x, cell_size), "__cell_y": _cell(y, cell_size)})
     joined = keyed.join(cells.withColumnsRenamed({"cell_x": "__cell_x", "cell_y": "__cell_y"}),
                         ["__cell_x", "__cell_y"], "left")
-    inside = F.filter("candidates", lambda z: contains(z["edges"], x, y))
+    inside = F.filter("candidates", lambda z: z["whole"] | contains(z["edges"], x, y))
     zone = F.array_min(F.transform(inside, lambda z: z["zone_id"]))
     kept = [F.col(f"`{c}`") for c in points.columns if c != out_col]
     return joined.select(*kept, zone.alias(out_col))
