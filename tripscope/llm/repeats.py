@@ -4,7 +4,7 @@ Seed and extend. Every window of ``window`` words names one of the short word
 sequences inside it, that with the smallest hash, as its anchor. Two equal
 windows name the same anchor, so only documents that share an anchor can share
 a window, and most anchors occur in one document and are dropped at once.
-Around the shared anchors the match is extended both ways by comparing whole
+Exact copies of whole texts are settled before, by their digest. Around the shared anchors the match is extended both ways by comparing whole
 windows; runs of matching windows make up the maximal repeats.
 """
 
@@ -56,37 +56,20 @@ def _listed(lists: pa.Array, values: np.ndarray, owner: np.ndarray) -> np.ndarra
     return found
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     window: int = WINDOW_WORDS) -> DataFrame:
-    """Per document, the hashes of its windows that also start in a document with a smaller id.
+def _copied(part: pa.RecordBatch, text_col: str, digests: str) -> np.ndarray:
+    """Whether each text is an exact copy of that of a document with a smaller id."""
+    copied = np.zeros(part.num_rows, dtype=bool)
+    for i in np.flatnonzero(part[digests].is_valid()):
+        text = part[text_col][int(i)].as_py()
+        copied[i] = text is not None and hashlib.md5(text.encode()).hexdigest() in part[digests][int(i)].as_py()
+    return copied
 
-    Returns (id long, windows array<long>) for documents that have such windows.
-    """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                _, anchors, owner, _ = _windows(part["text"], window)
-                anchors, owner = _distinct_in_text(anchors, owner)
-                yield pa.RecordBatch.from_arrays([pa.array(anchors), part["id"].take(pa.array(owner))], ["anchor", "id"])
-
-    def windows_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                hashes, anchors, owner, _ = _windows(part["text"], window)
-                near = _listed(part["anchors"], anchors, owner)
-                hashes, owner = _distinct_in_text(hashes[near], owner[near])
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), part["id"].take(pa.array(owner))], ["window", "id"])
-
-    anchors = docs.where("id IS NOT NULL").mapInArrow(anchors_of, "anchor long, id long")
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    seeds = (anchors.join(shared.select("anchor"), "anchor").groupBy("id")
-             .agg(F.collect_list("anchor").alias("anchors")))
-    windows = docs.join(seeds, "id").mapInArrow(windows_at, "window long, id long")
-    first = windows.groupBy("window").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    return (windows.join(first.select("window", "lo"), "window").where("lo < id").groupBy("id")
-            .agg(F.collect_list("window").alias("windows")))
+def _exact_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, digests): the texts of each id that a smaller id also has."""
+    digests = docs.select(F.col(id_col).cast("long").alias("id"), F.md5(text_col).alias("digest")).dropna()
+    first = digests.groupBy("digest").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+    return digests.join(first, "digest").where("lo < id").groupBy("id").agg(F.collect_set("digest").alias("digests"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -106,19 +89,41 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Equality of windows is equality of their 64-bit hashes.
     """
     docs = without(docs, "n_words", "n_removed", "removed_spans", "kept_text", "kept_sha256")
-    key, listed = unused_name(docs, "repeat_id"), unused_name(docs, "repeat_windows")
-    found = repeated_windows(docs, id_col, text_col, window).toDF(key, listed)
+    names = docs.columns
+    key, copies, listed = (unused_name(docs, f"repeat_{x}") for x in ("id", "copies", "hashes"))
     schema = T.StructType([*docs.schema.fields, *T.DataType.fromDDL(
         "n_words long, n_removed long, removed_spans array<struct<start:int,end:int>>,"
         " kept_text string, kept_sha256 string").fields])
-    names = docs.columns
+
+    def with_lists(frame: DataFrame, lists: DataFrame, name: str) -> DataFrame:
+        """All passes join the same rows on the same key, so the texts are shuffled once."""
+        return frame.join(lists.toDF(key, name), F.col(id_col).cast("long") == F.col(key), "left").drop(key)
+
+    def distinct(part: pa.RecordBatch, values: np.ndarray, owner: np.ndarray, name: str) -> pa.RecordBatch:
+        """(value, id) once for each text that is no copy and has an id."""
+        sources = part[id_col].is_valid().to_numpy(zero_copy_only=False) & ~_copied(part, text_col, copies)
+        values, owner = _distinct_in_text(values[sources[owner]], owner[sources[owner]])
+        return pa.RecordBatch.from_arrays([pa.array(values), part[id_col].cast(pa.int64()).take(pa.array(owner))], [name, "id"])
+
+    def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text_col):
+                _, anchors, owner, _ = _windows(part[text_col], window)
+                yield distinct(part, anchors, owner, "anchor")
+
+    def windows_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text_col):
+                hashes, anchors, owner, _ = _windows(part[text_col], window)
+                near = _listed(part[listed], anchors, owner)
+                yield distinct(part, hashes[near], owner[near], "window")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         for batch in batches:
             for part in text_slices(batch, text_col):
                 hashes, _, owner, firsts = _windows(part[text_col], window)
-                gone = _listed(part[listed], hashes, owner)
+                gone = _listed(part[listed], hashes, owner) | _copied(part, text_col, copies)[owner]
                 inner = np.arange(len(hashes)) - np.searchsorted(owner, owner)
                 at = (firsts[owner] + inner)[gone]
                 edge = np.zeros(firsts[-1] + 1, dtype=np.int64)
@@ -145,8 +150,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                      pa.array(spans, pa.list_(span)), pa.array(kept, pa.string()), pa.array(digests, pa.string())],
                     [f.name for f in schema])
 
-    joined = docs.join(found, F.col(id_col).cast("long") == F.col(key), "left").drop(key)
-    return joined.mapInArrow(cut, schema)
+    marked = with_lists(docs, _exact_copies(docs, id_col, text_col), copies)
+    anchors = marked.mapInArrow(anchors_of, "anchor long, id long")
+    shared = anchors.groupBy("anchor").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+    seeds = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor"))
+    windows = with_lists(marked, seeds, listed).mapInArrow(windows_at, "window long, id long")
+    earlier = windows.groupBy("window").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+    found = (windows.join(earlier.select("window", "lo"), "window").where("lo < id")
+             .groupBy("id").agg(F.collect_list("window")))
+    return with_lists(marked, found, listed).mapInArrow(cut, schema)
 
 
 def run_remove_repeats(spark, data_dir: str) -> DataFrame:
