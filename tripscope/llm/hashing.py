@@ -65,6 +65,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each span values[start:end]; equal spans have equal hashes wherever they lie."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers_of(_BASE, len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(values) + 1)[starts])
+
+
 def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and the first word index of each text (one more at the end).
 
@@ -80,10 +87,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     starts[joints] = True
     ends[joints] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-    values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data] * _powers_of(_BASE, len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data) + 1)[starts])
+    hashes = span_hashes((_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data], starts, ends)
     return hashes, np.searchsorted(starts, offsets)
 
 
