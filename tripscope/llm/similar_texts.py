@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripscope.llm.components import connected_components
 from tripscope.llm.frames import whole_groups
@@ -25,8 +25,9 @@ from tripscope.session import work_dir
 
 FREQUENCY_SLOTS = 1 << 20
 SLOTS_PER_ROW = 1 << 12
-LONGEST_EXTENSION = 12
-VERIFY_COST = 8
+EXTENSIONS = tuple(sorted({int(1.5**i) for i in range(32)}))
+LEAST_EXTENSION = 1 / 24  # of the size of a set
+VERIFY_COST = 1 / 64  # of one shingle of a candidate, in postings read
 BLOCK_DOCUMENTS = 512
 
 
@@ -96,13 +97,17 @@ def _signatures(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 digest = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)]) for salt in (1, 2)]
                 digest = [(d[firsts[1:]] - d[firsts[:-1]]).view(np.int64) for d in digest]
                 read = np.concatenate([[0.0], np.cumsum(np.exp2(rank % 256))])
-                need, least = np.minimum(n, 1), np.full(len(n), np.inf)
-                for more in range(1, LONGEST_EXTENSION + 1):
-                    end = np.minimum(firsts[:-1] + n - required + more, firsts[1:])
-                    postings = read[end] - read[firsts[:-1]]
-                    cost = np.where(more <= required, postings * (1 + VERIFY_COST / more), np.inf)
-                    need, least = np.where(cost < least, more, need), np.minimum(cost, least)
-                length = np.where(n > 0, n - required + need, 0)
+                least = np.minimum((n * LEAST_EXTENSION).astype(int) + 1, required)
+                extra, lowest = least, np.full(len(n), np.inf)
+                for more in EXTENSIONS[:np.searchsorted(EXTENSIONS, required.max(initial=1), "right")]:
+                    more = np.clip(more, least, required)
+                    postings = read[firsts[:-1] + n - required + more] - read[firsts[:-1]]
+                    cost = postings * (1 + VERIFY_COST * n / np.maximum(more, 1))
+                    extra, lowest = np.where(cost < lowest, more, extra), np.minimum(cost, lowest)
+                length = n - required + extra
+                # A partner has ``required`` shingles at least, and so a least extension of its own.
+                partner = np.minimum((required * LEAST_EXTENSION).astype(int) + 1, -(-required * percent // 100))
+                need = np.minimum(extra, partner)
                 inside = np.arange(len(hashes)) - np.repeat(firsts[:-1], n) < np.repeat(length, n)
                 prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
                                                   pa.array(hashes[inside].view(np.int64)))
@@ -121,16 +126,14 @@ def _meetings(sets: DataFrame) -> DataFrame:
     the places that hold fewer than half of these, and so can its partners.
     """
     tokens = sets.select("id", "need", F.explode("prefix").alias("token"))
-    shared = (tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min("id").alias("place"), F.min("need").alias("low"))
+    shared = (tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min("id").alias("place"))
               .where("holders > 1").drop("holders"))
     places = (tokens.join(shared, "token").groupBy("id", "place")
-              .agg(F.count("*").alias("tokens"), F.min(F.least("need", "low")).alias("need")))
-    listed = places.groupBy("id").agg(F.min("need").alias("need"), F.array_sort(F.collect_list(F.struct("tokens", "place"))).alias("places"))
-    before = F.aggregate(F.slice("places", 1, F.col("at")), F.lit(0).cast("long"), lambda total, p: total + p["tokens"])
-    return (listed.where(F.aggregate("places", F.lit(0).cast("long"), lambda total, p: total + p["tokens"]) >= F.col("need"))
-            .select("id", "need", "places", F.posexplode("places").alias("at", "place"))
-            .withColumn("at", F.col("at") + 1)
-            .where(before > F.floor((F.col("need") - 1) / 2)).select("place.place", "id"))
+              .agg(F.count("*").alias("tokens"), F.first("need").alias("need")))
+    own = Window.partitionBy("id")
+    return (places.withColumn("all", F.sum("tokens").over(own))
+            .withColumn("fewest", F.sum("tokens").over(own.orderBy("tokens", "place")))
+            .where((F.col("all") >= F.col("need")) & (F.col("fewest") > F.floor((F.col("need") - 1) / 2))).select("place", "id"))
 
 
 def _forest(groups: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
