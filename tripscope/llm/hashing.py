@@ -72,14 +72,14 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(values) + 1)[starts])
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold_case: bool = False, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and the first word index of each text (one more at the end).
 
-    ``fold_case`` makes A-Z equal to a-z.
+    ``fold_case`` makes A-Z equal to a-z; ``separators`` says of each byte value whether it stands between words.
     """
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~SEPARATORS[data]
+    inside[1:-1] = ~separators[data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     joints = offsets[1:-1]  # a word never runs on into the next text

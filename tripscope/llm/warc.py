@@ -150,7 +150,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     system.create_dir(path, recursive=True)
     spark = archives.sparkSession
     names = archives.select("archive").distinct()
-    names.repartition(max(1, min(names.count(), 100_000)), "archive").mapInArrow(rewrite, "archive string, records long").checkpoint()
+    names.repartition(max(1, min(names.count(), 100_000))).mapInArrow(rewrite, "archive string, records long").checkpoint()
     return spark.read.csv(f"{folder}/*.index", sep="\t", schema=INDEX_SCHEMA, quote="")
 
 
