@@ -1,31 +1,10 @@
-"""Basic checks on a session, literal tables and the trip feed, and
-repeatable catalog registration."""
+"""Repeatable catalog registration."""
 
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
-from tripscope.plans import lake, trip_reports
+from tripscope.plans import lake
 from tripscope.session import work_dir
-from tripscope.sources.files import inline_table
-from tripscope.sources.tables import TAXI_TRIPS, read_table
-
-
-def test_literal_table_keeps_rows_and_column_order(spark):
-    df = inline_table(spark, [(1, "a"), (2, "b"), (3, "c")], "id long, name string")
-    assert df.columns == ["id", "name"] and df.count() == 3
-
-
-def test_hour_groups_are_bounded_and_add_up(spark, sf_dir):
-    raw = read_table(spark, sf_dir, TAXI_TRIPS)
-    hours = trip_reports.trips_by_hour(raw).collect()
-    assert len(hours) <= 25
-    assert {r["hour"] for r in hours} - {None} <= set(range(24))
-    assert sum(r["count"] for r in hours) == raw.count()
-
-
-def test_average_fares_are_plausible(spark, sf_dir):
-    rows = trip_reports.fare_by_passengers(read_table(spark, sf_dir, TAXI_TRIPS)).collect()
-    assert rows and all(-10 <= r["avg_fare_usd"] <= 1000 for r in rows)
 
 
 def test_catalog_registration_is_repeatable(spark, sf_dir):

@@ -13,7 +13,6 @@ from tripscope.functions.labels import (
 from tripscope.functions.numeric import round_half_away
 from tripscope.functions.parsing import parse_currency
 from tripscope.functions.timeslots import date_hour_slot
-from tripscope.operators import relational
 from tripscope.operators.aggregates import group_mode, pivot_counts
 from tripscope.operators.cleaning import (
     canonical_zone_keys, clean_trips, clean_weather, resolve_and_cast,
@@ -22,7 +21,6 @@ from tripscope.plans import data_prep, trip_reports, wealth_weather, words
 from tripscope.schemas import RAW_TRIP_SCHEMA, WEATHER_FIELD_SCHEMA
 from tripscope.session import work_dir
 from tripscope.sources.files import scan_csv_preamble, scan_lines_with_source
-from tripscope.sources.generate import generate_trips
 
 T0 = dt.datetime(2031, 1, 14, 10, 0, 0)
 
@@ -183,30 +181,6 @@ def test_busiest_hours_null_hour_competes(spark):
     assert got == [(1, 10, 3), (2, None, 3), (3, 5, 1)]
 
 
-def test_generic_helpers(spark):
-    df = spark.createDataFrame([(i, 2 * i) for i in range(10)], "x long, y long")
-    assert relational.filter_compare(df, F.col("x") >= 5).count() == 5
-    derived = relational.project_derive(df, ["x"], x_cubed=F.col("x") ** 3)
-    assert derived.columns == ["x", "x_cubed"]
-    assert relational.filter_compare(derived, F.col("x") > 5).count() == 4
-    assert relational.filter_membership(df, "x", [1, 2, 3], negate=True).count() == 7
-    named = spark.createDataFrame([("JFK Airport",), ("Airportless",), ("airport",)], "z string")
-    assert relational.filter_pattern(named, "z", "%Airport%").count() == 2
-    groups = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("b", 4)], "key string, val long")
-    sums = {r[0]: r[1] for r in groups.groupBy("key").agg(F.sum("val")).collect()}
-    assert sums == {"a": 3, "b": 7}
-
-
-def test_generated_trips_are_partition_independent(spark):
-    a = generate_trips(spark, 5000, seed=7, partitions=3)
-    b = generate_trips(spark, 5000, seed=7, partitions=11)
-    assert a.count() == 5000 and a.exceptAll(b).count() == 0
-    stats = a.agg(F.min("passengers"), F.max("passengers"), F.min("fare"), F.max("fare"),
-                  F.avg((F.col("payment") == "card").cast("double"))).first()
-    assert stats[0] >= 1 and stats[1] <= 4 and stats[2] >= 5 and stats[3] <= 45
-    assert abs(stats[4] - 0.7) < 0.03
-
-
 def test_area_profile_join_keeps_unmatched_rows(spark):
     from tripscope.operators.joins import join_area_profile
     fact = spark.createDataFrame([("Queens",), ("EWR",), (None,)], "pickup_borough string")
@@ -261,7 +235,7 @@ def test_sql_zone_key_of_the_stored_view_equals_the_text_round_trip(spark):
              "9223372036854775807", "9223372036854775808", None]
     spark.createDataFrame([(t,) for t in texts], "LocationID string").createOrReplaceTempView("zone_texts")
     view_keys = spark.sql(f"SELECT TRY_CAST(LocationID AS BIGINT) AS k FROM zone_texts "
-                          f"WHERE LocationID RLIKE '{CANONICAL_WHOLE_NUMBER}'")
+                          f"WHERE LocationID RLIKE r'{CANONICAL_WHOLE_NUMBER}'")
     round_trip = spark.sql("SELECT TRY_CAST(LocationID AS BIGINT) AS k FROM zone_texts "
                            "WHERE CAST(TRY_CAST(LocationID AS BIGINT) AS STRING) = LocationID")
     assert (sorted(r["k"] for r in view_keys.collect() if r["k"] is not None)

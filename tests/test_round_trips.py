@@ -38,9 +38,8 @@ def test_weather_merge_is_idempotent_and_order_free(spark, sf_dir):
     files = [r[0] for r in parsed.select("source_file").distinct()
              .orderBy(F.desc("source_file")).collect()]
     for name in files:
-        weather_series.upsert_weather_rows(spark, path, parsed.where(F.col("source_file") == name),
-                                           exists=True)
-    again = spark.read.parquet(path).select(*weather_series.HOUR_TABLE_COLUMNS)
+        weather_series.upsert_weather_hours(spark, lines.where(F.col("source_file") == name), path)
+    again = weather_series.read_weather_hours(spark, path)
     assert _same_rows(again, spark.createDataFrame(first, again.schema))
     keys = again.groupBy("date", "hour").count()
     assert keys.where(F.col("count") > 1).count() == 0
@@ -53,7 +52,21 @@ def test_weather_merge_keeps_hours_of_earlier_runs(spark, sf_dir):
     weather_series.upsert_weather_hours(spark, lines.where(F.col("source_file") == files[0]), path)
     for name in files[1:]:
         weather_series.upsert_weather_hours(spark, lines.where(F.col("source_file") == name), path)
-    incremental = spark.read.parquet(path).select(*weather_series.HOUR_TABLE_COLUMNS)
+    incremental = weather_series.read_weather_hours(spark, path)
     once = weather_series.upsert_weather_hours(
         spark, lines, f"{work_dir(spark, 'weather-once')}/hours")
     assert _same_rows(incremental, once)
+
+
+def test_failed_weather_write_loses_no_hour(spark, sf_dir):
+    lines = read_table(spark, sf_dir, WEATHER_LINES)
+    path = f"{work_dir(spark, 'weather-broken')}/hours"
+    before = weather_series.upsert_weather_hours(spark, lines, path).collect()
+    late = lines.limit(1).select("source_file", "line_no", F.raise_error(F.lit("disk full")).cast("string").alias("value"))
+    try:
+        weather_series.upsert_weather_hours(spark, late, path)
+        raise AssertionError("the write should have failed")
+    except Exception as error:
+        assert "disk full" in str(error)
+    after = weather_series.read_weather_hours(spark, path)
+    assert _same_rows(after, spark.createDataFrame(before, after.schema))

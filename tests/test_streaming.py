@@ -171,16 +171,18 @@ def test_dedup_with_a_hot_group_of_copies(spark, sf_dir):
     assert got.exceptAll(expected).count() == 0
 
 
-def test_bounded_zone_demand_matches_when_nothing_is_late(spark, sf_dir, trip_files):
-    base = _local(work_dir(spark, "zone-bounded"))
-    landing, table, ckpt = f"{base}/landing", f"{base}/changes", f"{base}/ckpt"
-    _land(trip_files, landing)
-    # A bound longer than the whole period drops nothing.
-    zone_demand.start_zone_hour_demand(spark, landing, table, ckpt, max_files_per_trigger=2,
-                                       max_lateness="100000 days").awaitTermination()
-    got = zone_demand.read_zone_hour_demand(spark, table)
-    expected = zone_hour_counts(clean_trips(read_table(spark, sf_dir, TAXI_TRIPS)))
-    assert_rows_match(spark_rows(got), spark_rows(expected), rel=1e-9)
+def test_compacted_zone_demand_counts_each_trip_once(spark, sf_dir, trip_files):
+    base = _local(work_dir(spark, "zone-compacted"))
+    landing, table, ckpt = f"{base}/landing", f"{base}/demand", f"{base}/ckpt"
+    _land(trip_files[:1], landing)
+    zone_demand.start_zone_hour_demand(spark, landing, table, ckpt).awaitTermination()
+    zone_demand.compact_zone_hour_demand(spark, table)
+    _land(trip_files[1:], landing)
+    zone_demand.start_zone_hour_demand(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    expected = spark_rows(zone_hour_counts(clean_trips(read_table(spark, sf_dir, TAXI_TRIPS))))
+    assert_rows_match(spark_rows(zone_demand.read_zone_hour_demand(spark, table)), expected, rel=1e-9)
+    zone_demand.compact_zone_hour_demand(spark, table)
+    assert_rows_match(spark_rows(zone_demand.read_zone_hour_demand(spark, table)), expected, rel=1e-9)
 
 
 def test_batch_step_runs_where_the_package_is_not_installed(tmp_path):

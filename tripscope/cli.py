@@ -74,10 +74,6 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--glob", default=None, help="file-name filter, such as '*.parquet'")
         s.add_argument("--continuous", action="store_true",
                        help="keep running instead of processing what has landed and stopping")
-        if name == "zone-demand":
-            s.add_argument("--max-lateness", default=None,
-                           help="bound state to hours this recent, e.g. '7 days' (later trips "
-                                "are dropped); unbounded by default")
     return p
 
 
@@ -100,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
         prep = data_prep.trip_data_prep(read_table(spark, args.data, TAXI_TRIPS))
         for name, rows in prep.reports().items():
             print(name, rows)
-        sink_parquet(prep.table, args.out)
+        data_prep.write_trip_data_prep(prep, args.out)
     elif args.job == "weather-hours":
         lines = read_table(spark, args.data, WEATHER_LINES)
         print(weather_series.upsert_weather_hours(spark, lines, args.table).count(), "hours")
@@ -114,9 +110,8 @@ def main(argv: list[str] | None = None) -> int:
         start = {"ingest-trips": trip_ingest.start_trip_ingest,
                  "zone-demand": zone_demand.start_zone_hour_demand,
                  "dedup-rides": ride_dedup.start_ride_dedup}[args.job]
-        extra = {"max_lateness": args.max_lateness} if args.job == "zone-demand" else {}
         query = start(spark, args.source, args.table, args.checkpoint, glob=args.glob,
-                      available_now=not args.continuous, **extra)
+                      available_now=not args.continuous)
         query.awaitTermination()
     return 0
 

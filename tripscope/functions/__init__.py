@@ -3,22 +3,3 @@
 Everything here returns a ``Column`` built from Spark's own functions, so it
 runs inside whole-stage code generation; nothing calls back into Python.
 """
-
-from tripscope.functions.labels import (
-    BOROUGH_RULES, PAYMENT_LABELS, SEVERITY_ORDER, WEALTH_ORDER, code_to_label,
-    keyword_classify, threshold_label, weather_severity, wealth_bracket,
-)
-from tripscope.functions.numeric import ratio, round_half_away
-from tripscope.functions.parsing import parse_currency, parse_double, parse_whole_number
-from tripscope.functions.text import WORD_SPLIT_PATTERN, word_tokens
-from tripscope.functions.timeslots import (
-    date_hour_slot, duration_minutes, hour_of_day, parse_timestamp_ntz,
-)
-
-__all__ = [
-    "BOROUGH_RULES", "PAYMENT_LABELS", "SEVERITY_ORDER", "WEALTH_ORDER",
-    "WORD_SPLIT_PATTERN", "code_to_label", "date_hour_slot", "duration_minutes",
-    "hour_of_day", "keyword_classify", "parse_currency", "parse_double",
-    "parse_timestamp_ntz", "parse_whole_number", "ratio", "round_half_away",
-    "threshold_label", "weather_severity", "wealth_bracket", "word_tokens",
-]

@@ -105,7 +105,8 @@ def resolve_and_cast(df: DataFrame, spec: dict[str, tuple[str, int]],
     cols = {}
     for out, (name, position) in spec.items():
         source = name if name in df.columns else df.columns[position]
-        cols[out] = F.trim(F.col(f"`{source}`")).try_cast(to)
+        text = F.col(f"`{source}`")
+        cols[out] = parse_double(text) if to == "double" else F.trim(text).try_cast(to)
     return df.withColumns(cols)
 
 
@@ -119,7 +120,7 @@ def clean_housing(raw: DataFrame) -> DataFrame:
 
 # The decimal text of a whole number as Spark writes it: no sign but a
 # leading minus, no leading zeros, no blanks.
-CANONICAL_WHOLE_NUMBER = r"^(0|-?[1-9][0-9]*)$"
+CANONICAL_WHOLE_NUMBER = r"\A(0|-?[1-9][0-9]*)\z"
 
 
 def zone_lookup(zones: DataFrame) -> DataFrame:

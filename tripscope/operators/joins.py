@@ -21,32 +21,26 @@ SERIES_BROADCAST_ROWS = 5_000_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def _probe(df: DataFrame, cap: int, side: int) -> DataFrame:
-    row_bytes = F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
-    return df.limit(cap + 1).select(F.lit(side).alias("side"), row_bytes.alias("bytes"))
+def within_bounds(*sides: tuple[DataFrame, int], max_bytes: int = BROADCAST_BYTES) -> list[bool]:
+    """Whether each side holds at most its row cap and ``max_bytes``; all sides are measured in one job.
+
+    Rows and bytes are added up by the tasks that read a side, and only the sums move.
+    """
+    sums = None
+    for i, (df, _) in enumerate(sides):
+        row_bytes = F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+        total = df.agg(F.lit(i).alias("side"), F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b"))
+        sums = total if sums is None else sums.unionAll(total)
+    sizes = {r["side"]: (r["n"], r["b"] or 0) for r in sums.collect()}
+    return [sizes[i][0] <= cap and sizes[i][1] <= max_bytes for i, (_, cap) in enumerate(sides)]
 
 
 def bounded_broadcasts(*sides: tuple[DataFrame, int],
                        max_bytes: int = BROADCAST_BYTES) -> list[DataFrame]:
-    """Each side with a broadcast hint if it holds at most its row cap and
-    ``max_bytes``; all sides are measured in one job.
-
-    The probe reads at most cap + 1 rows of a side, so it stays cheap even
-    when the side turns out to be large; such a side gets no hint and Spark
-    plans a shuffle join for it instead.
-    """
-    probes = None
-    for i, (df, cap) in enumerate(sides):
-        probe = _probe(df, cap, i)
-        probes = probe if probes is None else probes.unionAll(probe)
-    sizes = {r["side"]: (r["n"], r["b"] or 0) for r in
-             probes.groupBy("side").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b"))
-             .collect()}
-    out = []
-    for i, (df, cap) in enumerate(sides):
-        n, b = sizes.get(i, (0, 0))
-        out.append(F.broadcast(df) if n <= cap and b <= max_bytes else df)
-    return out
+    """Each side with a broadcast hint if it is :func:`within_bounds`; a larger one gets
+    no hint, and Spark plans a shuffle join for it."""
+    return [F.broadcast(df) if small else df
+            for (df, _), small in zip(sides, within_bounds(*sides, max_bytes=max_bytes), strict=True)]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

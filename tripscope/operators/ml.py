@@ -22,6 +22,7 @@ from tripscope.operators.cleaning import drop_null_rows
 
 # Resolution of the hash-based split: shares are exact to one in a million.
 SPLIT_RESOLUTION = 1_000_000
+COPY_RUN = 10_000
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
@@ -32,22 +33,25 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
 def hash_split(df: DataFrame, weights: Sequence[float], seed: int,
                names: Sequence[str] = ("train", "test"), col: str = "split") -> DataFrame:
     """Assign every row to a named part with probability proportional to
-    ``weights``, from a hash of the row's values and ``seed``.
+    ``weights``, from a hash of the row's values, ``seed`` and the number of the copy.
 
-    Identical rows land in the same part; the result is the same however
-    the data is partitioned or ordered.
+    Equal rows are counted and numbered, so they are shared out like any others and the
+    result is the same however the data is partitioned or ordered. Copies are
+    made in runs of ``COPY_RUN``, dealt over all tasks, so a row that fills a third of the table is no hot spot.
     """
-    total = float(sum(weights))
-    u = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)),
+    n = F.col("__copies")
+    runs = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+            .withColumn("__run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / COPY_RUN)))))
+    runs = runs.repartition(F.xxhash64(*df.columns, "__run"))
+    first = F.col("__run") * COPY_RUN
+    rows = runs.withColumn("__copy", F.explode(F.sequence(first, F.least(first + COPY_RUN, n) - 1)))
+    u = F.pmod(F.xxhash64(*df.columns, F.lit(seed), "__copy"),
                F.lit(SPLIT_RESOLUTION)) / F.lit(float(SPLIT_RESOLUTION))
-    expr = None
-    bound = 0.0
-    for name, w in zip(names[:-1], weights[:-1]):
-        bound += w / total
-        test = u < F.lit(bound)
-        expr = F.when(test, F.lit(name)) if expr is None else expr.when(test, F.lit(name))
-    last = F.lit(names[-1])
-    return df.withColumn(col, last if expr is None else expr.otherwise(last))
+    total, bound, part = float(sum(weights)), 1.0, F.lit(names[-1])
+    for name, weight in zip(reversed(names[:-1]), reversed(weights[1:]), strict=True):
+        bound -= weight / total
+        part = F.when(u < F.lit(bound), F.lit(name)).otherwise(part)
+    return rows.withColumn(col, part).select(*df.columns, col)
 
 
 def assemble_features(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
@@ -86,21 +90,18 @@ def coefficients(model: PipelineModel, features: Sequence[str]) -> list[tuple[st
     return terms + [("intercept", float(lr.intercept))]
 
 
-def roc_auc(scored: DataFrame, label: str, score: str = "probability",
-            num_bins: int = 0) -> float | None:
+def roc_auc(scored: DataFrame, label: str, score: str = "probability") -> float | None:
     """Area under the ROC curve: the chance that a random positive row
     scores above a random negative one, ties counting one half.
 
-    With ``num_bins`` 0 (the default) it is exact, over all distinct scores;
-    a positive ``num_bins`` down-samples the curve to about that many points.
-    Computed by Spark ML with a distributed sort; None if either label is
+    It is exact, over all distinct scores. Computed by Spark ML with a distributed sort; None if either label is
     absent.
     """
     counts = {r[0]: r[1] for r in scored.groupBy(label).count().collect()}
     if not counts.get(1) or not counts.get(0):
         return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
-                                              metricName="areaUnderROC", numBins=num_bins)
+                                              metricName="areaUnderROC", numBins=0)
     return float(evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score),
                                                   F.col(label).cast("double").alias(label))))
 

@@ -74,7 +74,8 @@ def dimension_key_check(zones: DataFrame, weather: DataFrame) -> DataFrame:
     weather_cols = weather.columns
     key = F.concat(F.date_format("date", "yyyy-MM-dd"), F.lit("T"),
                    F.lpad(F.col("hour").cast("string"), 2, "0"))
-    weather_dups = (weather.groupBy(key.alias("key_value"))
+    # A row whose time could not be read has no key to repeat.
+    weather_dups = (weather.where(key.isNotNull()).groupBy(key.alias("key_value"))
                     .agg(F.count(F.lit(1)).alias("occurrences"),
                          F.count_distinct(F.struct(*weather_cols)).alias("distinct_rows"))
                     .where(F.col("occurrences") > 1)

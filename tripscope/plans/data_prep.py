@@ -9,7 +9,6 @@ statistics, bin sizes) come with it.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +19,12 @@ from tripscope.operators.features import (
     impute_constant, null_counts, one_hot, outside_fences, quantile_bin, zscore,
 )
 from tripscope.schemas import RAW_TRIP_COLUMNS
+from tripscope.session import work_dir
+from tripscope.sources.sinks import sink_parquet
 from tripscope.sources.tables import TAXI_TRIPS, read_table
 
 NULL_COUNT_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "RatecodeID"]
 
-log = logging.getLogger("tripscope.data_prep")
-
 
 def _trip_stats(raw: DataFrame) -> dict:
     stats = fit_statistics(raw, {
@@ -159,10 +158,14 @@ def run_payment_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_one_hot(_raw(spark, data_dir))
 
 
+def write_trip_data_prep(prep: TripPrep, out_dir: str) -> DataFrame:
+    """Write the prepared trips to ``trips`` and each of the four reports to a table of its own beside it."""
+    for name, report in (("null_counts", prep.null_counts), ("fences", prep.fences),
+                         ("fare_stats", prep.fare_stats), ("bin_counts", prep.bin_counts)):
+        sink_parquet(report.coalesce(1), f"{out_dir}/{name}")
+    sink_parquet(prep.table, f"{out_dir}/trips")
+    return prep.table.sparkSession.read.parquet(f"{out_dir}/trips")
+
+
 def run_trip_data_prep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared trips; with INFO logging on, the four reports are logged."""
-    prep = trip_data_prep(_raw(spark, data_dir))
-    if log.isEnabledFor(logging.INFO):
-        for name, rows in prep.reports().items():
-            log.info("%s: %s", name, rows)
-    return prep.table
+    return write_trip_data_prep(trip_data_prep(_raw(spark, data_dir)), work_dir(spark, "trip-data-prep"))

@@ -6,5 +6,5 @@ SELECT * FROM (
   UNION ALL
   SELECT 'weather', strftime(date, '%Y-%m-%d') || 'T' || lpad(CAST(hour AS VARCHAR), 2, '0'), count(*),
          count(DISTINCT (time, temperature, precipitation, wind_speed, weather_severity, parsed_time, date, hour))
-  FROM clean_weather GROUP BY 2 HAVING count(*) > 1
+  FROM clean_weather WHERE date IS NOT NULL AND hour IS NOT NULL GROUP BY 2 HAVING count(*) > 1
 ) ORDER BY 1, 2

@@ -8,7 +8,7 @@ place them under a fresh folder of the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,8 +17,9 @@ from tripscope.functions.numeric import round_half_away
 from tripscope.operators.cleaning import (
     CANONICAL_WHOLE_NUMBER, clean_housing, clean_trips, clean_weather,
 )
-from tripscope.plans.integrated import area_profile, integrate_trips
-from tripscope.session import work_dir
+from tripscope.operators.joins import SERIES_BROADCAST_ROWS, ZONE_BROADCAST_ROWS, within_bounds
+from tripscope.plans.integrated import CLEAN_TRIP_COLUMNS, area_profile, integrate_trips
+from tripscope.session import checkpoint_root, work_dir
 from tripscope.sources.catalog import catalog_view, create_database, external_table, sql_temp_view
 from tripscope.sources.files import scan_csv_declared, scan_parquet
 from tripscope.sources.sinks import sink_csv, sink_parquet
@@ -152,6 +153,7 @@ def write_wealth_weather_reports(spark: SparkSession, lake_dir: str, report_dir:
     The integrated trips are aggregated once into at most a few dozen
     partial rows, checkpointed, and every report is derived from those.
     """
+    checkpoint_root(spark)
     partials = report_partials(integrated_from_lake(spark, lake_dir)).checkpoint(eager=True)
     out = None
     for name, report in reports_from_partials(partials).items():
@@ -170,13 +172,6 @@ def external_lake_catalog(spark: SparkSession, lake_dir: str, database: str,
     for name in LAKE_TABLES:
         external_table(spark, f"{database}.{name}", f"{lake_dir}/{name}")
     borough = keyword_classify_sql("SUBLOCALITY", BOROUGH_RULES, UNKNOWN_BOROUGH)
-    # Zones whose id text is the canonical decimal form of a whole number,
-    # keyed by that number: joining trips on it equals comparing the trip's
-    # zone id written as text with the zone text, without converting every
-    # trip's ids to text.
-    zone_keys = (f"(SELECT *, TRY_CAST(LocationID AS BIGINT) AS zone_key "
-                 f"FROM {database}.cleaned_zones "
-                 f"WHERE LocationID RLIKE '{CANONICAL_WHOLE_NUMBER}')")
     catalog_view(spark, f"{database}.housing_by_borough", f"""
         SELECT borough, mode(wealth_bracket, true) AS dominant_wealth,
                percentile_approx(PRICE, 0.5, 10000) AS median_price
@@ -184,27 +179,39 @@ def external_lake_catalog(spark: SparkSession, lake_dir: str, database: str,
               FROM {database}.cleaned_housing)
         WHERE borough <> '{UNKNOWN_BOROUGH}'
         GROUP BY borough""")
+    # A view keeps its join hints, so the sizes are checked when it is stored.
+    hourly, places = within_bounds((spark.table(f"{database}.cleaned_weather"), SERIES_BROADCAST_ROWS),
+                                   (spark.table(f"{database}.cleaned_zones"), ZONE_BROADCAST_ROWS))
+    small = ["tiers", *["hourly"] * hourly, *["origin", "target"] * places]
     catalog_view(spark, f"{database}.integrated_trips", f"""
-        SELECT /*+ BROADCAST(hb) */
-               t.*, w.temperature, w.precipitation, w.weather_severity,
-               zp.Borough AS pickup_borough, zp.Zone AS pickup_zone,
-               zd.Borough AS dropoff_borough, zd.Zone AS dropoff_zone,
-               hb.dominant_wealth AS pickup_wealth
-        FROM {database}.cleaned_trips t
-        JOIN {database}.cleaned_weather w ON t.pickup_date = w.date AND t.pickup_hour = w.hour
-        JOIN {zone_keys} zp ON t.PULocationID = zp.zone_key
-        JOIN {zone_keys} zd ON t.DOLocationID = zd.zone_key
-        LEFT JOIN {database}.housing_by_borough hb ON zp.Borough = hb.borough""")
+        WITH places AS (
+          SELECT TRY_CAST(LocationID AS BIGINT) AS place, Borough AS borough_name, Zone AS zone_name
+          FROM {database}.cleaned_zones
+          WHERE LocationID RLIKE r'{CANONICAL_WHOLE_NUMBER}'
+        ), hourly AS (
+          SELECT date AS pickup_date, hour AS pickup_hour, temperature, precipitation, weather_severity
+          FROM {database}.cleaned_weather
+        ), tiers AS (
+          SELECT borough AS borough_name, dominant_wealth AS pickup_wealth FROM {database}.housing_by_borough
+        )
+        SELECT /*+ BROADCAST({', '.join(small)}) */
+               {', '.join(f'trip.{c}' for c in CLEAN_TRIP_COLUMNS)},
+               temperature, precipitation, weather_severity,
+               origin.borough_name AS pickup_borough, origin.zone_name AS pickup_zone,
+               target.borough_name AS dropoff_borough, target.zone_name AS dropoff_zone,
+               pickup_wealth
+        FROM {database}.cleaned_trips AS trip
+        INNER JOIN hourly USING (pickup_date, pickup_hour)
+        INNER JOIN places AS origin ON origin.place = trip.PULocationID
+        INNER JOIN places AS target ON target.place = trip.DOLocationID
+        LEFT JOIN tiers ON tiers.borough_name = origin.borough_name""")
 
 
 def catalog_demand_report(spark: SparkSession, database: str) -> DataFrame:
-    """The demand report as SQL over the stored integrated view."""
-    return spark.sql(f"""
-        SELECT pickup_wealth, weather_severity, COUNT(*) AS trip_count
-        FROM {database}.integrated_trips
-        WHERE pickup_wealth IS NOT NULL
-        GROUP BY pickup_wealth, weather_severity
-        ORDER BY pickup_wealth, weather_severity""")
+    """Trips per wealth tier and severity, from the stored integrated view."""
+    trips = spark.sql(f"FROM {database}.integrated_trips |> WHERE pickup_wealth IS NOT NULL "
+                      "|> AGGREGATE count(*) AS trip_count GROUP BY pickup_wealth, weather_severity")
+    return trips.orderBy("pickup_wealth", "weather_severity")
 
 
 def write_partitioned_trips(spark: SparkSession, trips: DataFrame, path: str,
@@ -228,14 +235,13 @@ def write_partitioned_trips(spark: SparkSession, trips: DataFrame, path: str,
         bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in trips.columns]),
                         F.lit(int(files_per_month)))
         monthly = monthly.repartition("pickup_month", bucket)
-    sink_parquet(monthly, path, ["pickup_month"], replace_partitions_only=True)
-    schema = T.StructType(monthly.schema.fields)
-    back = spark.read.schema(schema).parquet(path)
-    # One row per calendar month present: at most 12 per year of timestamps.
-    written = monthly.select("pickup_month").distinct()
-    return (back.groupBy("pickup_month").agg(F.count(F.lit(1)).alias("rows"))
-            .join(F.broadcast(written), "pickup_month", "left_semi")
-            .orderBy("pickup_month"))
+    written = Observation()
+    sink_parquet(monthly.observe(written, F.collect_set("pickup_month").alias("months")),
+                 path, ["pickup_month"], replace_partitions_only=True)
+    months = written.get["months"]  # noted while writing; at most twelve for each year of trips
+    back = spark.read.schema(T.StructType(monthly.schema.fields)).parquet(path)
+    return (back.where(F.col("pickup_month").isin(months)).groupBy("pickup_month")
+            .agg(F.count(F.lit(1)).alias("rows")).orderBy("pickup_month"))
 
 
 def fare_by_payment(trips: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.functions.parsing import parse_double, parse_whole_number
 from tripscope.operators.aggregates import QUANTILE_ACCURACY
 from tripscope.operators.cleaning import clean_housing
 from tripscope.operators.spatial import CELL_SIZE, assign_zones
-from tripscope.sources.files import scan_csv_strings
-from tripscope.sources.tables import HOUSING_LISTINGS, read_table
+from tripscope.sources.tables import HOUSING_LISTINGS, ZONE_SHAPES, read_table
 
 
 def listings_to_zones(housing: DataFrame, shapes: DataFrame, id_col: str = "LocationID",
@@ -25,10 +25,10 @@ def listings_to_zones(housing: DataFrame, shapes: DataFrame, id_col: str = "Loca
     columns and ``zone_id``, the zone whose shape contains that point (null
     when none does or a coordinate is missing)."""
     points = housing.withColumns({
-        "longitude": F.trim(F.col("LONGITUDE")).try_cast("double"),
-        "latitude": F.trim(F.col("LATITUDE")).try_cast("double"),
+        "longitude": parse_double("LONGITUDE"),
+        "latitude": parse_double("LATITUDE"),
     })
-    zones = shapes.select(F.trim(F.col(id_col)).try_cast("bigint").alias("zone_id"),
+    zones = shapes.select(parse_whole_number(F.col(id_col).cast("string")).alias("zone_id"),
                           F.col(wkt_col).alias("wkt"))
     return assign_zones(points, zones, "longitude", "latitude", cell_size=cell_size)
 
@@ -45,15 +45,12 @@ def zone_wealth_profile(placed: DataFrame) -> DataFrame:
             .orderBy("zone_id"))
 
 
-def run_listings_to_zones_spatial(spark: SparkSession, data_dir: str,
-                                  shapes_path: str) -> DataFrame:
-    """Raw listings of a data folder placed in the zones of a CSV file of
-    zone shapes."""
-    return listings_to_zones(read_table(spark, data_dir, HOUSING_LISTINGS),
-                             scan_csv_strings(spark, shapes_path))
+def run_listings_to_zones_spatial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listings placed in the zones of the table of zone shapes."""
+    return listings_to_zones(read_table(spark, data_dir, HOUSING_LISTINGS), read_table(spark, data_dir, ZONE_SHAPES), wkt_col="geometry")
 
 
-def run_zone_wealth_profile(spark: SparkSession, data_dir: str, shapes_path: str) -> DataFrame:
-    placed = listings_to_zones(clean_housing(read_table(spark, data_dir, HOUSING_LISTINGS)),
-                               scan_csv_strings(spark, shapes_path))
-    return zone_wealth_profile(placed)
+def run_neighbourhood_wealth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of listings, wealth bracket and median price of each zone."""
+    housing = clean_housing(read_table(spark, data_dir, HOUSING_LISTINGS))
+    return zone_wealth_profile(listings_to_zones(housing, read_table(spark, data_dir, ZONE_SHAPES), wkt_col="geometry"))

@@ -3,8 +3,8 @@ WITH slots AS (
   SELECT DISTINCT date, hour, precipitation FROM clean_weather
   WHERE precipitation IS NOT NULL AND date IS NOT NULL AND hour IS NOT NULL
 ), tiers AS (
-  SELECT DISTINCT pickup_wealth FROM integrated_trips
-  WHERE pickup_wealth IS NOT NULL AND precipitation IS NOT NULL
+  SELECT DISTINCT dominant_wealth AS pickup_wealth FROM dominant_wealth_by_borough
+  WHERE dominant_wealth IS NOT NULL
 ), counts AS (
   SELECT pickup_wealth, pickup_date, pickup_hour, precipitation, count(*) AS c
   FROM integrated_trips WHERE pickup_wealth IS NOT NULL AND precipitation IS NOT NULL GROUP BY ALL

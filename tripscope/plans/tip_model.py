@@ -19,6 +19,7 @@ from tripscope.functions.timeslots import hour_of_day
 from tripscope.operators.ml import (
     class_balance, coefficients, drop_incomplete, fit_classifier, hash_split, predict, roc_auc,
 )
+from tripscope.session import checkpoint_root
 from tripscope.sources.tables import TAXI_TRIPS, read_table
 
 FEATURES = ["trip_distance", "fare_amount", "passenger_count", "hour"]
@@ -65,6 +66,7 @@ def train_tip_model(table: DataFrame, max_iter: int = 10, evaluate: bool = True)
     # the label check, the optimizer's passes, scoring and the AUC then read
     # five narrow columns instead of filtering the raw trips again, and a
     # lost executor recomputes nothing upstream.
+    checkpoint_root(table.sparkSession)
     split = train_test_split(table).checkpoint(eager=True)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")

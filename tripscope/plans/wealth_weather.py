@@ -161,9 +161,8 @@ def hourly_demand_by_wealth_weather(joined: DataFrame, weather: DataFrame,
 
     A slot is a distinct (date, hour, severity) of the weather series.
     Every tier has a count for every slot, zero when it had no trips, but
-    the zeros are never materialised: with N slots of a severity and the
-    sum S and sum of squares Q of the non-zero counts, the sample variance
-    with zeros included is (Q - S^2 / N) / (N - 1).
+    the zeros are never materialised: mean and variance of the other counts
+    are combined with those of the zeros.
     """
     slots = (weather.select("date", "hour", "weather_severity").distinct()
              .groupBy("weather_severity").agg(F.count(F.lit(1)).alias("weather_hours")))
@@ -179,58 +178,52 @@ def hourly_demand_by_wealth_weather(joined: DataFrame, weather: DataFrame,
                    .groupBy("pickup_wealth", "pickup_date", "pickup_hour", "weather_severity")
                    .agg(F.count(F.lit(1)).alias("c"))
                    .groupBy("pickup_wealth", "weather_severity")
-                   .agg(F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("q")))
+                   .agg(F.sum("c").alias("s"), F.count("c").alias("k"), F.avg("c").alias("m"), F.var_pop("c").alias("v")))
     n = F.col("weather_hours").cast("double")
     s = F.coalesce(F.col("s"), F.lit(0)).cast("double")
-    q = F.coalesce(F.col("q"), F.lit(0)).cast("double")
+    busy = F.coalesce(F.col("k"), F.lit(0)).cast("double")
+    spread = F.coalesce(busy * (F.col("v") + F.col("m") * F.col("m") * (n - busy) / n), F.lit(0.0))
     # Both sides hold at most one row per (tier, severity) label pair.
     return (grid.join(F.broadcast(slot_counts), ["pickup_wealth", "weather_severity"], "left")
             .select("pickup_wealth", "weather_severity", "weather_hours",
                     F.coalesce(F.col("s"), F.lit(0)).cast("bigint").alias("trip_count"),
                     (s / n).alias("trips_per_hour"),
-                    F.when(n >= 2, (q - s * s / n) / (n - 1)).alias("hourly_variance"))
+                    F.when(n >= 2, spread / (n - 1)).alias("hourly_variance"))
             .orderBy("pickup_wealth", "weather_severity"))
 
 
-def rain_elasticity_by_wealth(joined: DataFrame, weather: DataFrame) -> DataFrame:
-    """How hourly demand responds to rain, per pick-up wealth tier.
+def rain_elasticity_by_wealth(joined: DataFrame, weather: DataFrame, profile: DataFrame) -> DataFrame:
+    """How hourly demand responds to rain, for every wealth tier of ``profile``.
 
     A slot is a distinct (date, hour, precipitation) of the weather series
     with known precipitation; every tier has a trip count for every slot,
     zero when it had no trips.  Per tier: ``trips_per_mm`` is the
-    least-squares slope of slot trip counts on precipitation (mm), and
-    ``rain_to_clear_ratio`` the mean count of rainy slots (precipitation
+    least-squares slope of slot trip counts on precipitation (mm), null if it
+    rained equally in all slots, and ``rain_to_clear_ratio`` the mean count of rainy slots (precipitation
     above 0) over that of dry ones.
 
-    Slot statistics are one row of sums; tier statistics are sums over the
-    tier's trips; the zeros are never materialised.
+    Precipitation is centred on its mean before it is summed over the trips, and the zeros are never materialised.
     """
-    slots = (weather.where(F.col("precipitation").isNotNull() & F.col("date").isNotNull()
-                           & F.col("hour").isNotNull())
-             .select("date", "hour", "precipitation").distinct())
     x = F.col("precipitation")
-    g = slots.agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
-                  F.count_if(x > 0).alias("n_rain")).first()
-    n, sx, sxx, n_rain = g["n"], g["sx"] or 0.0, g["sxx"] or 0.0, g["n_rain"]
-    n_dry = n - n_rain
-    per_tier = (joined.where(F.col("pickup_wealth").isNotNull() & x.isNotNull())
-                .groupBy("pickup_wealth")
-                .agg(F.count(F.lit(1)).alias("sy"), F.sum(x).alias("sxy"),
-                     F.count_if(x > 0).alias("y_rain")))
-    denom = n * sxx - sx * sx
-    sy = F.col("sy").cast("double")
-    slope = ((F.lit(float(n)) * F.col("sxy") - F.lit(float(sx)) * sy) / F.lit(denom)
-             if n and denom else F.lit(None).cast("double"))
-    ratio = (F.try_divide(F.col("y_rain") / F.lit(float(n_rain)),
-                          (F.col("sy") - F.col("y_rain")) / F.lit(float(n_dry)))
-             if n_rain and n_dry else F.lit(None).cast("double"))
-    return (per_tier.select("pickup_wealth",
-                            F.lit(n).cast("bigint").alias("weather_hours"),
-                            F.col("sy").alias("trip_count"),
-                            (sy / F.lit(float(n)) if n else F.lit(None).cast("double"))
-                            .alias("trips_per_hour"),
-                            slope.alias("trips_per_mm"),
-                            ratio.alias("rain_to_clear_ratio"))
+    slots = (weather.where(x.isNotNull() & F.col("date").isNotNull() & F.col("hour").isNotNull())
+             .select("date", "hour", "precipitation").distinct())
+    g = slots.agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("spread"),
+                  F.min(x).alias("low"), F.max(x).alias("high"), F.count_if(x > 0).alias("rainy")).first()
+    n, rainy = float(g["n"]), float(g["rainy"])
+    counted = (joined.where(F.col("pickup_wealth").isNotNull() & x.isNotNull()).groupBy("pickup_wealth")
+               .agg(F.count(F.lit(1)).alias("trips"), F.sum(x - F.lit(g["mean"])).alias("pull"),
+                    F.count_if(x > 0).alias("in_rain")))
+    tiers = (profile.where(F.col("dominant_wealth").isNotNull())
+             .select(F.col("dominant_wealth").alias("pickup_wealth")).distinct())
+    # A row per tier on both sides.
+    rows = tiers.join(F.broadcast(counted), "pickup_wealth", "left").fillna(0, ["trips", "pull", "in_rain"])
+    slope = F.col("pull") / F.lit(n * g["spread"]) if n and g["low"] != g["high"] else F.lit(None).cast("double")
+    dry_mean = F.try_divide(F.col("trips") - F.col("in_rain"), F.lit(n - rainy))
+    return (rows.select("pickup_wealth", F.lit(g["n"]).cast("bigint").alias("weather_hours"),
+                        F.col("trips").alias("trip_count"),
+                        F.try_divide(F.col("trips"), F.lit(n)).alias("trips_per_hour"),
+                        slope.alias("trips_per_mm"),
+                        F.try_divide(F.try_divide(F.col("in_rain"), F.lit(rainy)), dry_mean).alias("rain_to_clear_ratio"))
             .orderBy("pickup_wealth"))
 
 
@@ -251,11 +244,13 @@ def speed_distribution_by_weather(joined: DataFrame) -> DataFrame:
 def daily_borough_summary(joined: DataFrame) -> DataFrame:
     """Trips and mean fare per (date, pick-up borough), with per-date
     subtotals and a grand total, computed in one rollup."""
+    daily = joined.groupBy("pickup_date", "pickup_borough").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("fare_amount").alias("fares"), F.count("fare_amount").alias("n_fares"))
     level = (F.when(F.grouping_id() == 0, "borough")
              .when(F.grouping_id() == 1, "date").otherwise("all"))
-    return (joined.rollup("pickup_date", "pickup_borough")
-            .agg(F.count(F.lit(1)).alias("trip_count"),
-                 round_half_away(F.avg("fare_amount"), 2).alias("avg_fare"),
+    return (daily.rollup("pickup_date", "pickup_borough")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("trip_count"),
+                 round_half_away(F.try_divide(F.sum("fares"), F.sum("n_fares")), 2).alias("avg_fare"),
                  level.alias("level"))
             .select("level", "pickup_date", "pickup_borough", "trip_count", "avg_fare")
             .orderBy(F.col("pickup_date").asc_nulls_last(),
@@ -309,7 +304,8 @@ def run_hourly_demand_by_wealth_weather(spark: SparkSession, data_dir: str) -> D
 
 def run_rain_elasticity_by_wealth(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = clean_weather(read_table(spark, data_dir, WEATHER_LINES))
-    return rain_elasticity_by_wealth(integrated_from_raw(spark, data_dir), weather)
+    profile = area_profile(clean_housing(read_table(spark, data_dir, HOUSING_LISTINGS)))
+    return rain_elasticity_by_wealth(integrated_from_raw(spark, data_dir), weather, profile)
 
 
 def run_speed_distribution_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@ weather table merged from monthly downloads."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +13,8 @@ from tripscope.operators.series import (
     forward_fill_bounded, hour_spine, latest_per_key, span_in_hours,
 )
 from tripscope.session import work_dir
-from tripscope.sources.files import scan_parquet
-from tripscope.sources.sinks import sink_parquet
 from tripscope.sources.tables import WEATHER_LINES, read_table
+from tripscope.sources.versions import read_latest, write_next
 
 WEATHER_KEYS = ["date", "hour"]
 SOURCE_ORDER = ["source_file", "line_no"]
@@ -61,43 +59,22 @@ def merge_weather_hours(existing: DataFrame | None, incoming: DataFrame) -> Data
     return latest_per_key(rows, WEATHER_KEYS, SOURCE_ORDER).select(*HOUR_TABLE_COLUMNS, "line_no")
 
 
-def upsert_weather_rows(spark: SparkSession, table_path: str, incoming: DataFrame,
-                        exists: bool) -> None:
-    """Update existing hours and insert new ones in the table at ``table_path``,
-    from the parsed rows of one weather file or of several.
+def upsert_weather_hours(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
+    """Merge the weather downloads in ``lines`` into the keyed table at ``table_path``.
 
-    The merged rows are checkpointed (written to the session's shared
-    checkpoint folder) before the table is overwritten, so the overwrite
-    never reads the files it replaces.
+    The merge is idempotent and order-free (per hour, the row from the
+    greatest file, then line, wins), so all files of a run are merged at once.
+    The result becomes a new version of the table; the earlier one stays as it is, so a
+    write that fails part-way loses no hour and can simply be repeated.
     """
-    existing = scan_parquet(spark, table_path) if exists else None
-    merged = merge_weather_hours(existing, incoming).checkpoint(eager=True)
-    sink_parquet(merged, table_path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether Parquet files can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    parsed = clean_weather(lines, keep_source=True)
+    write_next(merge_weather_hours(read_latest(spark, table_path), parsed), table_path)
+    return read_weather_hours(spark, table_path)
 
 
-def upsert_weather_hours(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
-    """Merge the weather downloads in ``lines`` into the keyed table.
-
-    Because the merge is idempotent and order-free (per hour, the row from
-    the greatest file, then line, wins), merging every file of a run at once
-    gives the same table as merging them one by one in file order, with a
-    single grouped shuffle and one table write instead of one rewrite per
-    file, and no list of files on the driver.  Re-running the job over the
-    same files leaves the table unchanged, also after a failure part-way
-    through an overwrite.
-    """
-    parsed = clean_weather(lines, keep_source=True)
-    upsert_weather_rows(spark, table_path, parsed, table_exists(spark, table_path))
-    return scan_parquet(spark, table_path).select(*HOUR_TABLE_COLUMNS)
+def read_weather_hours(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest complete version of the keyed table."""
+    return read_latest(spark, table_path).select(*HOUR_TABLE_COLUMNS)
 
 
 def run_weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,9 @@ BIKE_RIDE_SCHEMA = T.StructType([
 
 # A text corpus, one row per line.
 TEXT_LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+
+# Outline of each taxi zone as WKT, longitude before latitude.
+ZONE_SHAPE_SCHEMA = T.StructType([
+    T.StructField("LocationID", T.LongType()),
+    T.StructField("geometry", T.StringType()),
+])

@@ -60,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
         master = spark.conf.get("spark.master", "")
-        if not master.startswith("local"):
+        if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a shared folder; jobs write their "
                 "tables and checkpoints there")

@@ -1,15 +1 @@
 """Readers, writers and catalog registration."""
-
-from tripscope.sources.files import (
-    inline_table, scan_csv_declared, scan_csv_inferred, scan_csv_preamble,
-    scan_csv_strings, scan_lines_with_source, scan_parquet, scan_text,
-)
-from tripscope.sources.generate import generate_trips
-from tripscope.sources.sinks import file_bytes, sink_csv, sink_parquet
-from tripscope.sources.tables import read_table
-
-__all__ = [
-    "file_bytes", "generate_trips", "inline_table", "read_table", "scan_csv_declared",
-    "scan_csv_inferred", "scan_csv_preamble", "scan_csv_strings", "scan_lines_with_source",
-    "scan_parquet", "scan_text", "sink_csv", "sink_parquet",
-]

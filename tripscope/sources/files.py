@@ -3,7 +3,6 @@ plain text, and literal rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +58,6 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def inline_table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
-    """A small table from literal rows (tests, lookup rules)."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def scan_lines_with_source(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as (``source_file``, ``value``): the form in which
     downloaded weather files feed :func:`tripscope.operators.cleaning.clean_weather`."""

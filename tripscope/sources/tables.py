@@ -2,7 +2,7 @@
 
 A data folder holds one Parquet file or folder per table, named
 ``<table>.parquet``: taxi_trips, taxi_zones, weather_lines,
-housing_listings, bike_rides and corpus_lines.  Reads are lazy, so later
+housing_listings, bike_rides, corpus_lines and zone_shapes.  Reads are lazy, so later
 projections and filters reach the Parquet scan.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.schemas import (
     BIKE_RIDE_SCHEMA, HOUSING_SCHEMA, RAW_TRIP_SCHEMA, TEXT_LINE_SCHEMA, WEATHER_LINE_SCHEMA,
-    ZONE_SCHEMA,
+    ZONE_SCHEMA, ZONE_SHAPE_SCHEMA,
 )
 
 TAXI_TRIPS = "taxi_trips"
@@ -21,12 +21,14 @@ WEATHER_LINES = "weather_lines"
 HOUSING_LISTINGS = "housing_listings"
 BIKE_RIDES = "bike_rides"
 CORPUS_LINES = "corpus_lines"
+ZONE_SHAPES = "zone_shapes"
 
 # Declared schemas of the raw tables: reads skip schema discovery, and a
 # file whose types drifted fails loudly instead of changing the reports.
 DECLARED = {
     TAXI_TRIPS: RAW_TRIP_SCHEMA,
     TAXI_ZONES: ZONE_SCHEMA,
+    ZONE_SHAPES: ZONE_SHAPE_SCHEMA,
     WEATHER_LINES: WEATHER_LINE_SCHEMA,
     HOUSING_LISTINGS: HOUSING_SCHEMA,
     BIKE_RIDES: BIKE_RIDE_SCHEMA,

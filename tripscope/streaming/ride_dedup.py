@@ -26,6 +26,8 @@ from tripscope.sources.tables import BIKE_RIDES, table_path
 from tripscope.streaming.sources import file_stream, table_stream_location
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 def first_row_per_key(key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A ``mapInArrow`` function that keeps the first row of each ``key``
     value within every Arrow batch.
@@ -64,6 +66,8 @@ def start_ride_dedup(spark: SparkSession, source: str, table_dir: str, checkpoin
     writer = (rides.dropDuplicates(["ride_id"]).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
+    # Every ride id is remembered: on local disk, not in the executors' heap.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     return writer.start(table_dir)
 
 

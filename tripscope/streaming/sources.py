@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tripscope.sources.versions import is_file
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 glob: str | None = None, max_files_per_trigger: int | None = None,
@@ -23,12 +25,8 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
 def table_stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Where to stream a table from: a table stored as one file is streamed
     from its folder, narrowed to that file name; a folder is streamed as is.
-
-    Tells the two apart from the files a batch read of ``path`` would list.
     """
-    files = spark.read.parquet(path).inputFiles()
-    target = path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1]):
-        folder, _, name = target.rpartition("/")
-        return folder or ".", name
-    return path, None
+    if not is_file(spark, path):
+        return path, None
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder or ".", name

@@ -1,12 +1,10 @@
-"""Running trip counts per pick-up zone and hour, kept as files stream in.
-
-The aggregation state lives in Spark's state store under the checkpoint.
-Each micro-batch emits the keys it changed (update mode) and writes them to
-its own ``batch_id=N`` folder, replacing that folder if the batch is
-replayed after a failure; a key's current totals are its row in the latest
-batch that changed it.  A long-running job's readers can materialise
-:func:`read_zone_hour_demand` into a snapshot table from time to time, so
-they read one table instead of every batch folder.
+"""Trip counts per pick-up zone and hour, kept up as files stream in.
+
+Each micro-batch is counted on its own and written to its own folder, which a
+replay of the batch replaces, so every trip counts once however late it is
+and no state has to be held between batches. Readers add the batches up. A
+compaction sums all batches so far into one table, from which readers then
+start.
 """
 
 from __future__ import annotations
@@ -20,9 +18,11 @@ from tripscope.operators.cleaning import clean_trips
 from tripscope.schemas import RAW_TRIP_SCHEMA
 from tripscope.session import work_dir
 from tripscope.sources.tables import TAXI_TRIPS, table_path
+from tripscope.sources.versions import latest_version
 from tripscope.streaming.sources import file_stream, table_stream_location
 
 KEYS = ["PULocationID", "window_start"]
+PART_SCHEMA = "PULocationID bigint, window_start timestamp_ntz, trips bigint, fare_total double, batch_id bigint"
 
 
 def zone_hour_counts(cleaned: DataFrame) -> DataFrame:
@@ -32,60 +32,47 @@ def zone_hour_counts(cleaned: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_total")))
 
 
-def zone_hour_counts_bounded(cleaned: DataFrame, max_lateness: str) -> DataFrame:
-    """:func:`zone_hour_counts` with state kept only for hours within
-    ``max_lateness`` (such as ``"7 days"``) of the latest pick-up seen.
-
-    Trips arriving later than that are dropped, so use it only where bounded
-    state matters more than very late rows.  The watermark runs on the
-    wall-clock time read as UTC, so it does not depend on the session zone.
-    """
-    event = F.timestamp_seconds(F.unix_timestamp("tpep_pickup_datetime"))
-    return (cleaned.withColumn("event_time", event)
-            .withWatermark("event_time", max_lateness)
-            .groupBy(F.col("PULocationID"),
-                     hour_start("tpep_pickup_datetime").alias("window_start"),
-                     F.window("event_time", "1 hour"))
-            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_total"))
-            .drop("window"))
-
-
 def start_zone_hour_demand(spark: SparkSession, source: str, table_dir: str,
                            checkpoint_dir: str, glob: str | None = None,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True,
-                           max_lateness: str | None = None) -> StreamingQuery:
-    """Keep running counts per (zone, hour) and write changed keys per batch.
-
-    By default no row is ever dropped for being late and state grows with
-    the number of (zone, hour) keys; ``max_lateness`` bounds it instead
-    (see :func:`zone_hour_counts_bounded`).
-    """
+                           available_now: bool = True) -> StreamingQuery:
+    """Count each micro-batch of trip files per (zone, hour) into the table at ``table_dir``."""
     cleaned = clean_trips(file_stream(spark, source, RAW_TRIP_SCHEMA, glob, max_files_per_trigger))
-    counts = (zone_hour_counts(cleaned) if max_lateness is None
-              else zone_hour_counts_bounded(cleaned, max_lateness))
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        zone_hour_counts(batch).write.mode("overwrite").parquet(f"{table_dir}/batches/batch_id={batch_id}")
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_zone_hour_demand(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current totals: per key, its row from the latest batch."""
-    changes = spark.read.parquet(table_dir)
-    latest = changes.groupBy(*KEYS).agg(
-        F.max_by(F.struct("trips", "fare_total"), "batch_id").alias("t"))
-    return latest.select(*KEYS, "t.trips", "t.fare_total")
+    """Current totals per (zone, hour): the latest compaction and the batches after it."""
+    done = latest_version(spark, f"{table_dir}/compacted", "upto")
+    parts = spark.read.schema(PART_SCHEMA).parquet(f"{table_dir}/batches")
+    if done is not None:
+        old = spark.read.parquet(f"{table_dir}/compacted/upto={done}")
+        parts = parts.where(F.col("batch_id") > done).drop("batch_id").unionByName(old)
+    return parts.groupBy(*KEYS).agg(F.sum("trips").alias("trips"), F.sum("fare_total").alias("fare_total"))
+
+
+def compact_zone_hour_demand(spark: SparkSession, table_dir: str) -> None:
+    """Sum all complete batches into one table, so that readers need not open each of them.
+
+    Run it while the stream is stopped or not, but only one at a time. The batches stay where they are.
+    """
+    last = latest_version(spark, f"{table_dir}/batches", "batch_id")
+    if last is None or last == latest_version(spark, f"{table_dir}/compacted", "upto"):
+        return
+    parts = spark.read.schema(PART_SCHEMA).parquet(f"{table_dir}/batches").where(F.col("batch_id") <= last)
+    (parts.groupBy(*KEYS).agg(F.sum("trips").alias("trips"), F.sum("fare_total").alias("fare_total"))
+     .write.mode("overwrite").parquet(f"{table_dir}/compacted/upto={last}"))
 
 
 def run_stream_zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "zone-demand")
     source, glob = table_stream_location(spark, table_path(data_dir, TAXI_TRIPS))
-    query = start_zone_hour_demand(spark, source, f"{base}/changes",
-                                   f"{base}/checkpoint", glob=glob)
+    query = start_zone_hour_demand(spark, source, f"{base}/demand", f"{base}/checkpoint", glob=glob)
     query.awaitTermination()
-    return read_zone_hour_demand(spark, f"{base}/changes")
+    return read_zone_hour_demand(spark, f"{base}/demand")
