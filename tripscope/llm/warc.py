@@ -58,7 +58,7 @@ def _record(record_id: int, url: str | None, payload: bytes, refers_to: int | No
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{RECORD_URN}{record_id}>",
             f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{_digest(payload)}"]
     if url is not None:
-        head.append("WARC-Target-URI: " + "".join(c if c.isprintable() and c != " " else "".join(f"%{b:02X}" for b in c.encode()) for c in url))
+        head.append("WARC-Target-URI: " + "".join(c if "!" <= c <= "~" else "".join(f"%{b:02X}" for b in c.encode()) for c in url))
     if refers_to is not None:
         head += [f"WARC-Refers-To: <{RECORD_URN}{refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
