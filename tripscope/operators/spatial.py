@@ -105,26 +105,27 @@ def zone_cells(shapes: DataFrame, id_col: str, wkt_col: str,
              .select("zone_id", "edges", F.array_min(xs).alias("min_x"),
                      F.array_max(xs).alias("max_x"), F.array_min(ys).alias("min_y"),
                      F.array_max(ys).alias("max_y")))
-    spread = (boxed
-              .withColumn("cell_x", F.explode(F.sequence(_cell(F.col("min_x"), cell_size),
-                                                        _cell(F.col("max_x"), cell_size))))
-              .withColumn("cell_y", F.explode(F.sequence(_cell(F.col("min_y"), cell_size),
-                                                        _cell(F.col("max_y"), cell_size)))))
     margin = cell_size * CELL_MARGIN
     west = F.col("cell_x") * F.lit(cell_size) - F.lit(margin)
     east = (F.col("cell_x") + 1) * F.lit(cell_size) + F.lit(margin)
     south = F.col("cell_y") * F.lit(cell_size) - F.lit(margin)
     north = (F.col("cell_y") + 1) * F.lit(cell_size) + F.lit(margin)
-    band = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= south)
-                    & (F.least(e["y1"], e["y2"]) <= north)
-                    & (F.greatest(e["x1"], e["x2"]) >= west))
+    # A row of cells needs only the edges at its height, so the outline of a
+    # zone is shared out over its rows before these are cut into cells.
+    in_row = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= south)
+                      & (F.least(e["y1"], e["y2"]) <= north))
+    spread = (boxed
+              .withColumn("cell_y", F.explode(F.sequence(_cell(F.col("min_y"), cell_size),
+                                                        _cell(F.col("max_y"), cell_size))))
+              .withColumn("edges", in_row)
+              .withColumn("cell_x", F.explode(F.sequence(_cell(F.col("min_x"), cell_size),
+                                                        _cell(F.col("max_x"), cell_size)))))
+    band = F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= west)
     # A cell that no edge's bounding box reaches lies wholly inside or
     # wholly outside the zone; its centre decides which, once per cell, and
     # points there need no edge test at all.
     touched = F.exists("edges", lambda e: (F.greatest(e["x1"], e["x2"]) >= west)
-                       & (F.least(e["x1"], e["x2"]) <= east)
-                       & (F.greatest(e["y1"], e["y2"]) >= south)
-                       & (F.least(e["y1"], e["y2"]) <= north))
+                       & (F.least(e["x1"], e["x2"]) <= east))
     centre_x = (F.col("cell_x") + 0.5) * F.lit(cell_size)
     centre_y = (F.col("cell_y") + 0.5) * F.lit(cell_size)
     judged = spread.select("cell_x", "cell_y", "zone_id", "edges", touched.alias("touched"))
