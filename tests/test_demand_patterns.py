@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.parsing import parse_double, parse_whole_number
 from tripscope.operators.cleaning import canonical_zone_keys
 from tripscope.operators.ml import hash_split
-from tripscope.plans import data_prep, demand_patterns, wealth_weather, words
+from tripscope.plans import data_prep, demand_patterns, neighbourhoods, wealth_weather, words
 from tripscope.session import work_dir
 
 DAY = date(2031, 1, 1)
@@ -111,3 +111,23 @@ def test_stopwords_are_left_out(spark):
     lines = spark.createDataFrame([("The cat and the hat",), ("a cat",)], "value string")
     got = [tuple(r) for r in words.top_words(words.word_counts(lines), 20, ["the", "and", "a"]).collect()]
     assert got == [(1, "cat", 2), (2, "hat", 1)]
+
+
+def test_neighbourhoods_by_hand(spark):
+    placed = spark.createDataFrame(
+        [(1, "Low", "Condo", 5.0, "1000"), (1, "High", "House", 9.0, "n/a"), (1, "High", "Condo", 7.0, "3000"), (2, "Low", "House", 1.0, "800"),
+         (3, "Low", "House", 1.0, None), (None, "Low", "House", 1.0, "9999")],
+        "zone_id long, wealth_bracket string, TYPE string, PRICE double, PROPERTYSQFT string")
+    profile = neighbourhoods.neighbourhood_profile(placed)
+    assert [tuple(r) for r in profile.collect()] == [
+        (1, 3, "High", "Condo", 7.0, 2000.0, "Large"), (2, 1, "Low", "House", 1.0, 800.0, "Small"), (3, 1, "Low", "House", 1.0, None, None)]
+    trips = spark.createDataFrame([_trip(8), _trip(8), _trip(9), _trip(9, route=(2, 2)), _trip(9, route=(77, 2))], TRIPS)
+    out = work_dir(spark, "resilience")
+    got = {(r["zone_id"], r["weather_severity"]): (r["weather_hours"], r["trip_count"], r["demand_change_pct"])
+           for r in neighbourhoods.write_weather_resilience(trips, _weather(spark), placed, out).collect()}
+    assert got == {(1, CALM): (2, 2, 0.0), (1, WET): (1, 1, 0.0), (2, CALM): (2, 0, None), (2, WET): (1, 1, None),
+                   (3, CALM): (2, 0, None), (3, WET): (1, 0, None)}
+    assert spark.read.csv(f"{out}/report", header=True).count() == 6
+    joined = trips.withColumn("dropoff_zone", F.when(F.col("pickup_hour") == 9, "X Airport").otherwise("Y"))
+    rows = [tuple(r) for r in neighbourhoods.airport_travel_by_neighbourhood(joined, profile).collect()]
+    assert sorted(r[3:] for r in rows) == [(1, 1, 100.0), (1, 1, 100.0), (3, 1, 100 / 3)]

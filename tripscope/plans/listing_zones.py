@@ -48,9 +48,3 @@ def zone_wealth_profile(placed: DataFrame) -> DataFrame:
 def run_listings_to_zones_spatial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listings placed in the zones of the table of zone shapes."""
     return listings_to_zones(read_table(spark, data_dir, HOUSING_LISTINGS), read_table(spark, data_dir, ZONE_SHAPES), wkt_col="geometry")
-
-
-def run_neighbourhood_wealth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of listings, wealth bracket and median price of each zone."""
-    housing = clean_housing(read_table(spark, data_dir, HOUSING_LISTINGS))
-    return zone_wealth_profile(listings_to_zones(housing, read_table(spark, data_dir, ZONE_SHAPES), wkt_col="geometry"))
