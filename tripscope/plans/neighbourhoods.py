@@ -56,7 +56,7 @@ def weather_resilience(trips: DataFrame, weather: DataFrame, profile: DataFrame)
     hours = slots.groupBy("weather_severity").agg(F.count(F.lit(1)).alias("weather_hours"))
     # A handful of severities, listed next to every zone.
     listed = hours.agg(F.collect_list(F.struct("weather_severity", "weather_hours"))).first()[0]
-    kinds = F.array(*(F.struct(F.lit(k["weather_severity"]).alias("weather_severity"), F.lit(k["weather_hours"]).alias("weather_hours")) for k in listed))
+    kinds = F.array(*(F.struct(F.lit(k["weather_severity"]).alias("weather_severity"), F.lit(k["weather_hours"]).cast("bigint").alias("weather_hours")) for k in listed))
     grid = profile.select("zone_id", "dominant_wealth", F.inline(kinds)) if listed else profile.select("zone_id", "dominant_wealth").crossJoin(hours.limit(0))
     counts = (trips.groupBy(F.col("PULocationID").alias("zone_id"), F.col("pickup_date").alias("date"), F.col("pickup_hour").alias("hour"))
               .count().join(slots, ["date", "hour"]).groupBy("zone_id", "weather_severity").agg(F.sum("count").alias("trip_count")))
