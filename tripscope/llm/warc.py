@@ -86,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         row, number = next(rows, None), 0
         while row:
             name, records = f"{folder}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz", 0
-            with _new_file(name) as file, gzip.GzipFile(fileobj=file, mode="wb", compresslevel=1, mtime=0) as stream:
+            with _new_file(name) as file, gzip.GzipFile(fileobj=file, mode="wb", compresslevel=6, mtime=0) as stream:
                 while row and (records == 0 or file.tell() < ARCHIVE_BYTES):
                     stream.write(_record(row[0], row[1], row[2].encode(), row[3], date))
                     row, records = next(rows, None), records + 1
