@@ -152,10 +152,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     marked = with_lists(docs, _exact_copies(docs, id_col, text_col), copies)
     anchors = marked.mapInArrow(anchors_of, "anchor long, id long")
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+    shared = anchors.groupBy("anchor").count().where("count > 1")
     seeds = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor"))
     windows = with_lists(marked, seeds, listed).mapInArrow(windows_at, "window long, id long")
-    earlier = windows.groupBy("window").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+    earlier = windows.groupBy("window").agg(F.min("id").alias("lo"), F.count("*").alias("n")).where("n > 1")
     found = (windows.join(earlier.select("window", "lo"), "window").where("lo < id")
              .groupBy("id").agg(F.collect_list("window")))
     return with_lists(marked, found, listed).mapInArrow(cut, schema)
