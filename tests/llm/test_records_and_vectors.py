@@ -143,3 +143,29 @@ def test_stages_keep_the_columns_of_documents(spark, sf_dir):
         docs = spark.read.parquet(path)
         assert docs.count() > 100 and (docs.columns == columns or name == corpus_pipeline.STAGES[-1][0])
     assert docs.where("n_pieces <> size(piece_ids)").isEmpty()
+
+
+def test_stages_take_empty_and_null_documents(spark, sf_dir):
+    import corpus_pipeline
+
+    schema = spark.read.parquet(f"{sf_dir}/documents.parquet").schema
+    text = "some words that are long enough to look like a text of their own"
+    odd = [(None, text, "en", None, None), (1, None, None, "s", 0), (2, "", "en", "s", 0), (3, text, "en", None, 5), (3, text, "en", None, 5)]
+    for rows in ([], odd):
+        docs = spark.createDataFrame(rows, schema)
+        for _, stage in corpus_pipeline.STAGES:
+            path = work_dir(spark, "stage-odd")
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+        assert docs.count() == (3 if rows else 0)
+
+
+def test_empty_pages_and_labels(spark):
+    from tripscope.llm import toxicity
+
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    folder = work_dir(spark, "archive-empty")
+    assert warc.read_records(warc.normalise_archives(warc.write_archives(pages, f"{folder}/a"), f"{folder}/b")).count() == 0
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"), ["toxic"])
+    assert toxicity.predict_toxicity(docs, model).first()["toxic_probability"] < 0.01

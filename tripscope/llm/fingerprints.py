@@ -44,8 +44,8 @@ def fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text") -> Da
     return votes.select(*(F.col(n).alias(k) for n, k in zip(names, keys, strict=True)), bits.alias("fingerprint"))
 
 
-def differing_bits(a: Column | str, b: Column | str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)) if isinstance(a, str) else a.bitwiseXOR(b))
+def differing_bits(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -43,7 +43,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
         F.col(id_col).alias("mix_id"), (F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1).cast("double").alias("mix_label"))
     share = training_rows / max(labelled.count(), 1)
     picked = labelled.where(F.pmod(F.xxhash64("mix_id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000)).limit(training_rows)
-    sample = hashing.transform(docs.select(F.col(id_col).alias("mix_id"), words.alias("mix_words")).join(F.broadcast(picked), "mix_id")).select("mix_label", "mix_counts").persist()
+    texts = docs.select(F.col(id_col).alias("mix_id"), words.alias("mix_words")).join(F.broadcast(picked), "mix_id")
+    sample = hashing.transform(texts).select("mix_label", "mix_counts").persist()
     counts = {int(r[0]): r[1] for r in sample.groupBy("mix_label").count().collect()}
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("mix_row"), words.alias("mix_words"))
     size = F.size("mix_words").cast("long").alias("n_tokens")
@@ -51,7 +52,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
         even = F.array(*(F.lit(float(i in counts) if counts else 1 / len(domains)) for i in range(len(domains))))
         sample.unpersist()
         return packed.select("mix_row.*", size, even.alias("posteriors"))
-    model = NaiveBayes(featuresCol="mix_counts", labelCol="mix_label", rawPredictionCol="mix_raw", predictionCol="mix_best", probabilityCol="mix_share").fit(sample)
+    model = NaiveBayes(featuresCol="mix_counts", labelCol="mix_label", rawPredictionCol="mix_raw",
+                       predictionCol="mix_best", probabilityCol="mix_share").fit(sample)
     sample.unpersist()
     raw = model.transform(hashing.transform(packed)).select("mix_row", size, vector_to_array("mix_raw").alias("raw"))
     classes, priors = model.numClasses, model.pi.toArray()

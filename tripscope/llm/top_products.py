@@ -93,7 +93,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     spread = -F.col("length") * (1 + share(1) * 1e-12)
     edges = vectors.agg(F.percentile_approx(spread, [i / buckets for i in range(1, buckets)] or [0.5], 100 * buckets)).first()[0] or []
     edges = F.array(*(F.lit(float(e)) for e in edges[:buckets - 1])).cast("array<double>")
-    placed = vectors.select("id", "vector", "length", F.size(F.filter(edges, lambda e: e < spread)).alias("bucket"), F.pmod(share(2), F.lit(parts)).alias("part"))
+    placed = vectors.select("id", "vector", "length", F.size(F.filter(edges, lambda e: e < spread)).alias("bucket"),
+                            F.pmod(share(2), F.lit(parts)).alias("part"))
     reach = {r[0]: r[1] for r in placed.groupBy("bucket").agg(F.max("length")).collect()}  # a row for each bucket
     reach = F.array(*(F.lit(float(reach.get(b, 0.0))) for b in range(buckets)))
     candidates = placed.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))

@@ -150,7 +150,10 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     system.create_dir(path, recursive=True)
     spark = archives.sparkSession
     names = archives.select("archive").distinct()
-    names.repartition(max(1, min(names.count(), 100_000))).mapInArrow(rewrite, "archive string, records long").checkpoint()
+    n = names.count()
+    if not n:
+        return spark.createDataFrame([], INDEX_SCHEMA)
+    names.repartition(min(n, 100_000)).mapInArrow(rewrite, "archive string, records long").checkpoint()
     return spark.read.csv(f"{folder}/*.index", sep="\t", schema=INDEX_SCHEMA, quote="")
 
 
@@ -186,8 +189,9 @@ def read_records(index: DataFrame) -> DataFrame:
                         digest, payload = fields["warc-payload-digest"].removeprefix("sha1:"), None
                     rows.append((number(fields["warc-record-id"]), kind, fields.get("warc-target-uri"), size, digest,
                                  number(fields.get("warc-refers-to")), payload))
+                kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()), strict=True)],
+                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
                     ["record_id", "record_type", "url", "payload_bytes", "payload_digest", "refers_to", "payload"])
 
     return index.mapInArrow(read, "record_id long, record_type string, url string, payload_bytes long, payload_digest string, refers_to long, payload binary")
