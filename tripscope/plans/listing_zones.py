@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.parsing import parse_double, parse_whole_number
 from tripscope.operators.aggregates import QUANTILE_ACCURACY
-from tripscope.operators.cleaning import clean_housing
 from tripscope.operators.spatial import CELL_SIZE, assign_zones
 from tripscope.sources.tables import HOUSING_LISTINGS, ZONE_SHAPES, read_table
 
