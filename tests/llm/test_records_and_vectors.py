@@ -133,6 +133,29 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix_domains(table.limit(0), labelled.limit(0), weights).count() == 0
 
 
+def test_mixing_stays_near_targets_out_of_reach(spark):
+    # Every document has to stay, so the second domain cannot fall to a hundredth of 1.2 times the tokens.
+    docs = spark.createDataFrame([(10, [0.9, 0.1])] * 50 + [(10, [0.2, 0.8])] * 50, "n_tokens long, posteriors array<double>")
+    rates = [r["rate"] for r in docs.withColumn("rate", mixing.fit_rates(docs, [0.99, 0.01], least_rate=1.0, growth=1.2)).collect()]
+    closest = (0.45 * (1.188 - 0.1) + 0.05 * (0.012 - 0.4)) / (0.45**2 + 0.05**2)  # least squares over the rate of the first half
+    assert sorted(rates) == pytest.approx([1.0] * 50 + [closest] * 50, abs=0.001)
+
+
+def test_the_mixing_stage_reaches_its_token_shares(spark, sf_dir):
+    import corpus_pipeline
+
+    labels = mixing.label_domains(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    others = labels.where("domain <> 'good'").select("doc_id", F.lit(True).alias("other"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")  # without a third of the good ones, the shares are off
+    docs = docs.join(others, "doc_id", "left").where("other OR doc_id % 3 > 0").select(*docs.columns)
+    copies = corpus_pipeline.mix_to_target_shares(spark, docs, sf_dir).groupBy("doc_id").count()
+    rows = mixing.domain_posteriors(docs, labels, list(corpus_pipeline.TOKEN_SHARES)).join(copies, "doc_id", "left").collect()
+    tokens = np.array([np.array(r["posteriors"]) * r["n_tokens"] for r in rows])
+    before, after = tokens.sum(axis=0), np.array([r["count"] for r in rows]) @ tokens
+    miss = lambda found: np.abs(found / found.sum() - list(corpus_pipeline.TOKEN_SHARES.values())).sum()
+    assert miss(after) < miss(before) / 2 and all(r["count"] >= 1 for r in rows)
+
+
 def test_stages_keep_the_columns_of_documents(spark, sf_dir):
     import corpus_pipeline
 

@@ -4,9 +4,9 @@ Most documents carry no domain label, and many belong to more than one domain.
 A naive Bayes classifier, trained on the labelled ones, gives each document
 a probability for every domain. Each document then gets a rate, how often it should
 appear, so that the expected number of tokens in every domain meets its target.
-The rates start at one and are fitted by projected gradient steps on the squared
-misses. A step needs only one sum per domain over all documents, so the
-driver sees those sums and never a document.
+Every domain has a price, which lowers the rates of its documents. The prices are
+fitted by Newton steps; a step needs only a few sums per domain over all
+documents, so the driver sees those sums and never a document.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ FEATURES = 1 << 13
 EVIDENCE_TOKENS = 20
 STEPS = 40
 CLOSE_ENOUGH = 1e-4
+PRICE_PENALTY = 1e-6
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text",
@@ -70,25 +71,40 @@ def fit_rates(docs: DataFrame, weights: list[float], least_rate: float = 0.0, gr
     """The rate of each document as an expression over ``posteriors``, for the frame they were fitted on.
 
     ``weights`` are the wanted shares of the domains in a total of ``growth`` times the tokens there are. No
-    rate falls below ``least_rate``. Misses are weighted by how strongly the documents can still move
-    each domain, so a few steps suffice unless many rates are at their bound. Targets out of reach are met as closely as possible.
+    rate falls below ``least_rate``. Of all rates that meet the targets, these are the nearest to ``growth``, by
+    squared distance. Targets out of reach are met as closely as possible; ``PRICE_PENALTY`` keeps the prices finite then.
     """
     n = len(weights)
     parts = [F.col("posteriors")[i] for i in range(n)]
-    tokens, rate, target = F.col("n_tokens").cast("double"), F.lit(1.0), None
+    tokens, target = F.col("n_tokens").cast("double"), np.array(weights) / sum(weights) * growth
+
+    def charge(prices: np.ndarray) -> Column:
+        return sum((p * float(x) for p, x in zip(parts[1:], prices[1:], strict=True)), parts[0] * float(prices[0]))
+
+    def rate(prices: np.ndarray) -> Column:
+        return F.greatest(F.lit(float(least_rate)), growth - charge(prices))
+
+    prices, step, lowest = np.zeros(n), np.zeros(n), np.inf
     for _ in range(STEPS):
-        rated = docs.withColumn("rate", rate)
+        tried = prices + step
+        rated = docs.withColumn("rate", rate(tried))
         free = tokens * (F.col("rate") > least_rate).cast("double")
-        sums = np.array([x or 0.0 for x in rated.agg(
-            *(F.sum(tokens * p * F.col("rate")) for p in parts), *(F.sum(free * a * b) for a in parts for b in parts)).first()])
-        now, pull = sums[:n], np.linalg.pinv(sums[n:].reshape(n, n), rcond=1e-9, hermitian=True)
-        if target is None:
-            target = np.array(weights) / sum(weights) * now.sum() * growth
-        step = pull @ (now - target)
-        if np.abs(now - target).sum() <= CLOSE_ENOUGH * target.sum() or np.abs(step).max() < 1e-6:
+        cost = (F.col("rate") - growth) * (F.col("rate") - growth) / 2 + F.col("rate") * charge(tried)
+        total, spent, *sums = (x or 0.0 for x in rated.agg(
+            F.sum(tokens), F.sum(tokens * cost), *(F.sum(tokens * p * F.col("rate")) for p in parts), *(F.sum(free * a * b) for a in parts for b in parts)).first())
+        if not total:
+            break
+        # The best prices are at the minimum of this convex function; a step that leads uphill was too long.
+        height = target @ tried + PRICE_PENALTY / 2 * tried @ tried - spent / total
+        if height > lowest + 1e-12 * abs(lowest):
+            step = step / 4
+            continue
+        prices, lowest = tried, height
+        miss = np.array(sums[:n]) / total - target - PRICE_PENALTY * prices
+        if np.abs(miss).sum() <= CLOSE_ENOUGH * growth:
             break
-        rate = F.greatest(F.lit(float(least_rate)), rate - sum((p * float(s) for p, s in zip(parts[1:], step[1:], strict=True)), parts[0] * float(step[0])))
-    return rate
+        step = np.linalg.solve(np.array(sums[n:]).reshape(n, n) / total + PRICE_PENALTY * np.eye(n), miss)
+    return rate(prices)
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], id_col: str = "doc_id", text_col: str = "text",
