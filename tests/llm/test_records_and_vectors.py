@@ -75,6 +75,16 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     assert top_products.top_products(few, few).count() == 2 and top_products.top_products(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_top_products_beyond_a_row_repeated_over_several_buckets(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BLOCK_ROWS", 20)
+    # The query's own copies fill the middle buckets; its best matches beside five long rows are the shortest rows.
+    long = [(i, [4.0, 100.0 + i]) for i in range(40)]
+    short = [(1000 + i, [5.0 + i / 64, 0.0]) for i in range(60)]
+    df = spark.createDataFrame(long + [(500, [20.0, 0.0])] * 200 + short, "vec_id long, embedding array<double>")
+    got = [tuple(r)[1:] for r in top_products.top_products(df, df.where("vec_id = 500").limit(1)).orderBy("rank").collect()]
+    assert got == [(k + 1, 1059 - k, 20 * (5 + (59 - k) / 64)) for k in range(5)]
+
+
 def test_fingerprints(spark):
     rng = random.Random(4)
     text = [f"word{rng.randrange(999)}" for _ in range(200)]

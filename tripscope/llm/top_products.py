@@ -96,7 +96,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     placed = vectors.select("id", "vector", "length", F.size(F.filter(edges, lambda e: e < spread)).alias("bucket"),
                             F.pmod(share(2), F.lit(parts)).alias("part"))
     reach = {r[0]: r[1] for r in placed.groupBy("bucket").agg(F.max("length")).collect()}  # a row for each bucket
-    reach = F.array(*(F.lit(float(reach.get(b, 0.0))) for b in range(buckets)))
+    reach = F.array(*(F.struct(F.lit(b).alias("bucket"), F.lit(float(r)).alias("length")) for b, r in sorted(reach.items()))).cast(
+        "array<struct<bucket:int,length:double>>")
     candidates = placed.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     asked = queries.withColumn("queries", F.pmod(share(3), F.lit(query_blocks)).cast("int"))
     keys = ["bucket", "part", "queries"]
@@ -109,8 +110,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
         "id", "vector", F.lit(float("-inf")).alias("floor"), F.lit(0).alias("bucket"), F.lit(0).cast("long").alias("part"), "queries")).checkpoint()
     floors = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
     visits = (asked.join(floors, "id", "left").fillna(float("-inf"), ["floor"])
-              .withColumn("last", F.size(F.filter(reach, lambda r: r * F.col("length") * (1 + 1e-9) >= F.col("floor"))))
-              .where("last > 0").withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("last") - 1)))
+              .withColumn("reached", F.filter(reach, lambda r: r["length"] * F.col("length") * (1 + 1e-9) >= F.col("floor")))
+              .withColumn("bucket", F.explode("reached.bucket"))
               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
               .where("bucket > 0 OR part > 0"))
     found = first.union(search(candidates.where("bucket > 0 OR part > 0"), visits.select("id", "vector", "floor", *keys)))
