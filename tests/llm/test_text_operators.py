@@ -138,6 +138,18 @@ def test_licence_notices_match_a_direct_dice(spark):
     assert got == {1: want, 2: [], 3: []} and len(want) >= 4
 
 
+def test_licences_across_lines_and_within_prose(spark):
+    texts = dict(licences.licence_texts())
+    rows = [("MIT", 3, "Copyright (c) 2031 Some Body\n\n" + texts["MIT"]), ("BSD-2-Clause", 1, texts["BSD-2-Clause"]), ("BSD-3-Clause", 1, " ".join(texts["BSD-3-Clause"].split())),
+            ("GPL-3.0", 1, texts["GPL-3.0"].lstrip()), ("GPL-2.0", 2, "Intro.\n" + texts["GPL-2.0"].lstrip()), ("MIT", 1, "The MIT License (MIT)"),
+            ("GPL-3.0", 2, "Notes.\nThis work is licensed under the GNU General\nPublic License, version 3. More follows here."),
+            ("CC-BY-NC-4.0", 1, "Licensed under CC BY-NC 4.0, see the file LICENSE for details."),
+            ("Apache-2.0", 1, licences.HEADERS[0][1].replace(". ", ".\n")), (None, 0, "A licence to print money, they said, under the general public. " * 9)]
+    df = spark.createDataFrame([(i, r[2]) for i, r in enumerate(rows)], "doc_id int, text string")
+    got = {r["doc_id"]: [(f["licence"], f["line"]) for f in r["licences"]] for r in licences.scan_licences(df).collect()}
+    assert got == {i: [(name, line)] if name else [] for i, (name, line, _) in enumerate(rows)}
+
+
 def test_toxicity_chain_on_held_out_texts(spark):
     # Made-up words stand for abuse; rude texts are usually toxic as well.
     rng = random.Random(1)
