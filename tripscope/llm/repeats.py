@@ -1,11 +1,12 @@
 """Removal of passages that an earlier document already holds.
 
-Seed and extend. Every window of ``window`` words names one of the short word
+Every window of ``window`` words names one of the short word
 sequences inside it, that with the smallest hash, as its anchor. Two equal
 windows name the same anchor, so only documents that share an anchor can share
 a window, and most anchors occur in one document and are dropped at once.
-Exact copies of whole texts are settled before, by their digest. Around the shared anchors the match is extended both ways by comparing whole
-windows; runs of matching windows make up the maximal repeats.
+Exact copies of whole texts are settled before, by their digest. Windows around the shared
+anchors are matched by their hashes, so no pairs of documents are formed, whose number would grow with
+the square of how often a passage occurs; runs of matching windows make up the maximal repeats.
 """
 
 from __future__ import annotations
