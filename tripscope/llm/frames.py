@@ -23,6 +23,12 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*(df[c] for c in df.columns if c.lower() not in written))
 
 
+def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists of a column without nulls, end to end, and where each list starts (one more at the end)."""
+    edges = lists.offsets.to_numpy().astype(np.int64)
+    return lists.values.to_numpy(zero_copy_only=False)[edges[0]:edges[-1]], edges - edges[0]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables that hold complete groups of a stream sorted by ``key``, many small groups at a time."""
     held: list[pa.RecordBatch] = []
