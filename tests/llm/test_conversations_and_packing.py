@@ -1,5 +1,6 @@
 """Conversation repair, centroid clustering and packing against plain Python."""
 
+import json
 import os
 import re
 from hashlib import sha256
@@ -147,3 +148,18 @@ def test_packed_documents_hold_every_token_once(spark):
     whole = packing.full_sequences(pieces).orderBy("sequence_id").collect()
     assert [x for r in whole for x in r["ids"]] == flat and all(len(r["ids"]) == 64 for r in whole[:-1])
     assert packing.pack_documents(docs.limit(0), file).isEmpty()
+
+
+def test_token_ids_equal_those_of_the_library():
+    from tokenizers import Tokenizer
+
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")]
+    texts = [f"a{chr(c)}b {chr(c)}{chr(c)} 1{chr(c)}  x" for c in [*range(0x3100), 0xFEFF, 0x1F642]]
+    texts += ["", "we'll DON'T  \n\n x\t", " " * 60_000 + "x", "x" + " \n" * 30_000, "<|endoftext|>"]
+    for file in files:
+        with open(file, encoding="utf-8") as opened:
+            definition = opened.read()
+        library = Tokenizer.from_str(definition)
+        library.encode_special_tokens = True
+        assert (packing._merge_ranks(json.loads(definition)) is None) == ("word" in file)
+        assert packing.token_encoder(definition)(texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]

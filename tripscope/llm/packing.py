@@ -8,8 +8,10 @@ Nothing is shuffled, and a document of any length is cut like the others.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -26,14 +28,45 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 
 
+# How byte-level BPE splits a text before merging: contractions, then words, numbers and signs with one blank before them, then white space.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_BLANK = re.compile(r"\s{50000}")
+
+
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The tokens of a plain byte-level BPE tokenizer as bytes; None if its ids don't follow the order of its merges, or it does more than merge."""
+    model, before = definition["model"], definition["pre_tokenizer"] or {}
+    plain = (model["type"] == "BPE" and before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"]
+             and not any((definition["normalizer"], model.get("dropout"), model.get("ignore_merges"), model.get("continuing_subword_prefix"), model.get("end_of_word_suffix"))))
+    if not plain:
+        return None
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]  # such files write these bytes as they are, the others from U+0100 on
+    letters = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*shown}))}
+    special = {t["content"] for t in definition["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return ranks if merged == sorted(merged) and len(ranks) == 256 + len(merged) else None
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str):
+def token_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
+    """A function from texts to token ids, as the ``tokenizers`` library gives them without special tokens.
+
+    Plain byte-level BPE runs in ``tiktoken``, which is several times faster and gives equal ids. It can't
+    take very long runs of white space; such texts, and other tokenizers, go to the library itself.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # a text that spells a special token stays text
-    return tokenizer
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True  # a text that spells a special token stays text
+    slow = lambda text: library.encode(text, add_special_tokens=False).ids
+    ranks = _merge_ranks(json.loads(definition))
+    if ranks is None:
+        return lambda texts: [slow(t) for t in texts]
+    fast = Encoding("merges", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda texts: [slow(t) if len(t) >= 50_000 and LONG_BLANK.search(t) else fast(t) for t in texts]
 
 
 def tokenise(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
@@ -46,11 +79,10 @@ def tokenise(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, task, before = _tokenizer(definition.value), TaskContext.get().partitionId(), 0
+        encoder, task, before = token_encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in text_slices(batch, "text"):
-                found = tokenizer.encode_batch_fast(part["text"].fill_null("").to_pylist(), add_special_tokens=False)
-                ids = [np.array([*x.ids, end_id], dtype=np.int32) for x in found]
+                ids = [np.array([*found, end_id], dtype=np.int32) for found in encoder(part["text"].fill_null("").to_pylist())]
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
                 yield pa.RecordBatch.from_arrays(
