@@ -42,8 +42,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     hashing = HashingTF(numFeatures=FEATURES, inputCol="mix_words", outputCol="mix_counts")
     labelled = labelled.where(F.col(domain_col).isin(domains) & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("mix_id"), (F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1).cast("double").alias("mix_label"))
-    share = training_rows / max(labelled.count(), 1)
-    picked = labelled.where(F.pmod(F.xxhash64("mix_id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000)).limit(training_rows)
+    picked = labelled.orderBy(F.xxhash64("mix_id"), "mix_id", "mix_label").limit(training_rows)
     texts = docs.select(F.col(id_col).alias("mix_id"), words.alias("mix_words")).join(F.broadcast(picked), "mix_id")
     sample = hashing.transform(texts).select("mix_label", "mix_counts").persist()
     counts = {int(r[0]): r[1] for r in sample.groupBy("mix_label").count().collect()}
@@ -67,6 +66,19 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return odds.withColumn("total", total).select("mix_row.*", "n_tokens", F.transform("odds", lambda o: o / F.col("total")).alias("posteriors"))
 
 
+def needed_growth(docs: DataFrame, weights: list[float]) -> float:
+    """How many times the present tokens are needed to give every domain its share of them while no document is dropped.
+
+    It is 1 if the shares are right already, and if all documents are alike, since repeating some then changes no share.
+    """
+    parts, tokens = [F.col("posteriors")[i] for i in range(len(weights))], F.col("n_tokens").cast("double")
+    total, varied, *sums = docs.where("n_tokens > 0").agg(
+        F.sum(tokens), F.greatest(F.lit(0.0), *(F.max(p) - F.min(p) for p in parts)), *(F.sum(tokens * p) for p in parts)).first()
+    if not total or varied < CLOSE_ENOUGH:
+        return 1.0
+    return max(1.0, *(s / total / (w / sum(weights)) for s, w in zip(sums, weights, strict=True) if w > 0))
+
+
 def fit_rates(docs: DataFrame, weights: list[float], least_rate: float = 0.0, growth: float = 1.0) -> Column:
     """The rate of each document as an expression over ``posteriors``, for the frame they were fitted on.
 
@@ -108,17 +120,19 @@ def fit_rates(docs: DataFrame, weights: list[float], least_rate: float = 0.0, gr
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], id_col: str = "doc_id", text_col: str = "text",
-                domain_col: str = "domain", least_rate: float = 0.0, growth: float = 1.0) -> DataFrame:
+                domain_col: str = "domain", least_rate: float = 0.0, growth: float | None = 1.0) -> DataFrame:
     """Add ``n_tokens``, ``posteriors``, ``rate`` and ``copies`` to every row; columns of those names are replaced.
 
     ``weights`` maps each domain to its share of all tokens. ``copies`` is the rate rounded up or down by a
-    hash of the id, so that on average it equals the rate. An empty table stays empty. The posteriors are
+    hash of the id, so that on average it equals the rate. Without ``growth`` the total grows as far as needed
+    to keep every document (see ``needed_growth``). An empty table stays empty. The posteriors are
     stored once in the session's shared folder, and every step reads only them.
     """
     docs = without(docs, "rate", "copies")
     path = work_dir(docs.sparkSession, "domain-posteriors")
     domain_posteriors(docs, labelled, list(weights), id_col, text_col, domain_col).write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
+    growth = needed_growth(stored, list(weights.values())) if growth is None else growth
     rate = fit_rates(stored, list(weights.values()), least_rate, growth)
     luck = F.pmod(F.xxhash64(id_col, F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return stored.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
