@@ -284,9 +284,19 @@ def _with_column(docs: DataFrame, model: PieceModel, source: str, name: str, kin
     return docs.mapInArrow(add, T.StructType([*docs.schema.fields, *T.DataType.fromDDL(f"`{name}` {kind}").fields]))
 
 
+def _encode_repeats(model: PieceModel, texts: pa.Array) -> pa.ListArray:
+    """The piece ids of all texts; equal neighbours, such as copies of a repeated document, are encoded once."""
+    new = np.ones(len(texts), dtype=bool)
+    if len(texts) > 1:
+        new[1:] = ~pc.equal(texts[1:], texts[:-1]).fill_null(False).to_numpy(zero_copy_only=False)
+    if new.all():
+        return encode_texts(model, texts)
+    return encode_texts(model, texts.filter(pa.array(new))).take(pa.array(np.cumsum(new) - 1))
+
+
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """Add the piece ids of every text, as the SentencePiece library encodes it; a null text has null ids, an empty one none."""
-    return _with_column(docs, model, text_col, ids_col, "array<int>", encode_texts, lambda b: text_slices(b, text_col))
+    return _with_column(docs, model, text_col, ids_col, "array<int>", _encode_repeats, lambda b: text_slices(b, text_col))
 
 
 def decode(docs: DataFrame, model: PieceModel, ids_col: str = "piece_ids", text_col: str = "decoded_text") -> DataFrame:
