@@ -23,6 +23,7 @@ FEATURES = 400
 FOLDS = 5
 TRAINING_ROWS = 20_000
 RIDGE = 1.0
+LEAST_ROWS = 2  # with a word; rarer ones tell nothing of other texts
 
 #: White space and all ASCII characters that are not letters.
 BETWEEN_LETTERS = SEPARATORS | (np.arange(256) < 128) & ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
@@ -69,7 +70,7 @@ def _telling_slots(rows: np.ndarray, slots: np.ndarray, labels: np.ndarray) -> n
     """The slots whose presence is most surprising, by chi-square, if it had nothing to do with the label."""
     seen, with_label = np.bincount(slots, minlength=SLOTS), np.bincount(slots, labels[rows], SLOTS)
     expected = seen * labels.mean()
-    surprise = np.where(seen >= 5, (with_label - expected)**2 / np.maximum(expected * (1 - labels.mean()), 1e-9), 0)
+    surprise = np.where(seen >= LEAST_ROWS, (with_label - expected)**2 / np.maximum(expected * (1 - labels.mean()), 1e-9), 0)
     return np.sort(np.argsort(-surprise, kind="stable")[:FEATURES])
 
 
@@ -90,9 +91,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], id_c
     seen with both outcomes is predicted by its overall share.
     """
     labels = labels.where(F.col(id_col).isNotNull()).select(id_col, *(F.col(c).cast("double").alias(f"label{i}") for i, c in enumerate(categories)))
-    share = training_rows / max(labels.count(), 1)
-    picked = labels.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000)).limit(training_rows)
     names = [f"label{i}" for i in range(len(categories))]
+    picked = labels.orderBy(F.xxhash64(id_col), id_col, *names).limit(training_rows)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,17 +119,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], id_c
             model.weights.append(np.append(np.zeros(1 + i), np.log((share + 1e-6) / (1 - share + 1e-6))))
             before = np.column_stack([before, np.full(n, share)])
             continue
-        used = known[rows]
-        index = np.cumsum(known) - 1
-        chosen = _telling_slots(index[rows[used]], slots[used], label[known])
-        inputs = np.column_stack([_design(rows, slots, chosen, n), before])
+
+        def fit(train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Words and weights from the given rows alone, and the probability of every row."""
+            own = train[rows]
+            chosen = _telling_slots((np.cumsum(train) - 1)[rows[own]], slots[own], label[train])
+            inputs = np.column_stack([_design(rows, slots, chosen, n), before])
+            weights = _fit_logistic(inputs[train], label[train])
+            return chosen, weights, _probability(inputs @ weights[:-1] + weights[-1])
+
+        chosen, weights, _ = fit(known)
         model.slots.append(chosen)
-        model.weights.append(_fit_logistic(inputs[known], label[known]))
-        unseen = np.zeros(n)
+        model.weights.append(weights)
+        unseen = np.full(n, share)
         for fold in range(FOLDS if i + 1 < len(categories) else 0):
             held = folds == fold
-            weights = _fit_logistic(inputs[known & ~held], label[known & ~held])
-            unseen[held] = _probability(inputs[held] @ weights[:-1] + weights[-1])
+            if (known & ~held).any():
+                unseen[held] = fit(known & ~held)[2][held]
         before = np.column_stack([before, unseen])
     return model
 
