@@ -18,8 +18,6 @@ from tripscope.session import work_dir
 
 LEAST_LANGUAGE_SCORE = 0.5
 TOKEN_SHARES = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
-#: Tokens after mixing for each one before. No document is dropped, so the shares of poor and toxic ones fall only as the others are repeated.
-GROWTH = 3.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,9 +41,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_to_target_shares(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents until good, poor and toxic ones have their shares of all tokens; none is dropped."""
+    """Repeat documents until good, poor and toxic ones have their shares of all tokens; none is dropped.
+
+    The shares of poor and toxic documents fall only as good ones are repeated, so how much is written depends on the shares there are.
+    """
     labels = label_domains(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    mixed = mix_domains(docs, labels, TOKEN_SHARES, least_rate=1.0, growth=GROWTH)
+    mixed = mix_domains(docs, labels, TOKEN_SHARES, least_rate=1.0, growth=None)
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).select(*docs.columns)
 
 
