@@ -19,8 +19,9 @@ def round_half_away(value: Column | str, places: int = 2) -> Column:
     """Round a double half away from zero to ``places`` decimals.
 
     The value is first fixed to nine decimals, so a double such as 1.005
-    rounds the way its decimal text reads (to 1.01) in any engine.  Values
-    beyond the decimal range give null rather than an error.
+    rounds the way its decimal text reads (to 1.01) in any engine.  NaN,
+    infinities and values from about 1e29, which have no such decimals, stay
+    as they are.
     """
     fixed = _col(value).try_cast("decimal(38,9)")
-    return F.round(fixed, places).cast("double")
+    return F.coalesce(F.round(fixed, places).cast("double"), _col(value).cast("double"))

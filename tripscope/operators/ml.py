@@ -14,7 +14,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,10 +76,17 @@ def fit_classifier(train: DataFrame, features: Sequence[str], label: str,
 
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``probability`` of the positive class and the
-    0/1 ``prediction`` at threshold 0.5."""
-    scored = model.transform(df)
-    return scored.select(*keep, vector_to_array("probability")[1].alias("probability"),
-                         F.col("prediction"))
+    0/1 ``prediction`` at threshold 0.5.
+
+    The score is a plain expression over the coefficients, so it runs inside
+    generated code and needs nothing of the fitted model on the executors.
+    """
+    terms = coefficients(model, model.stages[0].getInputCols())
+    odds = F.lit(terms.pop()[1])
+    for feature, weight in terms:
+        odds = odds + F.col(feature) * F.lit(weight)
+    scored = df.select(*keep, (1 / (1 + F.exp(-odds))).alias("probability"))
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 
 
 def coefficients(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:

@@ -8,7 +8,7 @@ place them under a fresh folder of the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,10 +235,8 @@ def write_partitioned_trips(spark: SparkSession, trips: DataFrame, path: str,
         bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in trips.columns]),
                         F.lit(int(files_per_month)))
         monthly = monthly.repartition("pickup_month", bucket)
-    written = Observation()
-    sink_parquet(monthly.observe(written, F.collect_set("pickup_month").alias("months")),
-                 path, ["pickup_month"], replace_partitions_only=True)
-    months = written.get["months"]  # noted while writing; at most twelve for each year of trips
+    months = [r[0] for r in monthly.select("pickup_month").distinct().collect()]  # at most twelve for each year of trips
+    sink_parquet(monthly, path, ["pickup_month"], replace_partitions_only=True)
     back = spark.read.schema(T.StructType(monthly.schema.fields)).parquet(path)
     return (back.where(F.col("pickup_month").isin(months)).groupBy("pickup_month")
             .agg(F.count(F.lit(1)).alias("rows")).orderBy("pickup_month"))
