@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.numeric import round_half_away
-
-# Accuracy of approximate quantiles: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+from tripscope.operators.quantiles import QUANTILE_ACCURACY, exact_quantiles
 
 
 def count_rows(df: DataFrame, where: Column | None = None) -> DataFrame:
@@ -48,11 +46,17 @@ def group_median(df: DataFrame, keys: Sequence[str], col: str, alias: str | None
     """Median of ``col`` per group, an observed value.
 
     Approximate by default (rank error 1/10,000 of the group size); exact
-    takes the lower middle value and needs the group's values in one task.
+    takes the lower middle value, as a double, and gathers no group in one task.
     """
-    agg = (F.percentile_approx(col, 0.5, QUANTILE_ACCURACY) if not exact
-           else F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)"))
-    return df.groupBy(*keys).agg(agg.alias(alias or f"median_{col}"))
+    alias = alias or f"median_{col}"
+    if not exact:
+        return df.groupBy(*keys).agg(F.percentile_approx(col, 0.5, QUANTILE_ACCURACY).alias(alias))
+    groups = df.select(*keys).distinct()
+    medians = exact_quantiles(df, col, [0.5], keys).select(*(F.col(k).alias(f"own_{k}") for k in keys), F.col("value").alias(alias))
+    same = F.lit(True)
+    for k in keys:
+        same = same & groups[k].eqNullSafe(medians[f"own_{k}"])
+    return groups.join(medians, same, "left").select(*keys, alias)
 
 
 def group_max_by(df: DataFrame, keys: Sequence[str], col: str, order: str,

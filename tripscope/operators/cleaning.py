@@ -22,6 +22,8 @@ MAX_TRIP_MINUTES = 180.0
 # A weather data line starts with an ISO minute time and a comma; metadata,
 # empty and header lines do not.
 WEATHER_DATA_LINE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2},"
+WEATHER_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+WEATHER_FIELDS = ("time", "temperature", "precipitation", "wind_speed")
 
 
 def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -75,25 +77,51 @@ def clean_weather(lines: DataFrame, keep_source: bool = False) -> DataFrame:
     ``keep_source`` the ``source_file`` and ``line_no`` of each line are kept
     too, for merging and auditing.
     """
+    return _typed_hours(lines.where(F.col("value").rlike(WEATHER_DATA_LINE)),
+                        dict(zip(WEATHER_FIELDS, map(F.lit, (1, 2, 3, 4)))),
+                        ["source_file", "line_no"] if keep_source else [])
+
+
+def _typed_hours(lines: DataFrame, positions: dict[str, Column], extra: Sequence[str]) -> DataFrame:
+    """Type the fields of weather lines, each taken from its 1-based position (null: the line has no such field)."""
     fields = F.split(F.col("value"), ",", -1)
-    time_text = F.try_element_at(fields, F.lit(1))
-    wind = F.try_element_at(fields, F.lit(4))
+    time, temperature, precipitation, wind = (F.try_element_at(fields, positions[name]) for name in WEATHER_FIELDS)
     date, hour = date_hour_slot("parsed_time")
-    extra = ["source_file", "line_no"] if keep_source else []
-    return (lines.where(F.col("value").rlike(WEATHER_DATA_LINE))
-            .select(
-                *extra,
-                time_text.alias("time"),
-                parse_double(F.try_element_at(fields, F.lit(2))).alias("temperature"),
-                parse_double(F.try_element_at(fields, F.lit(3))).alias("precipitation"),
-                F.when(wind != "", wind).alias("wind_speed"),
-                parse_timestamp_ntz(time_text).alias("parsed_time"))
+    return (lines.select(*extra, time.alias("time"), parse_double(temperature).alias("temperature"),
+                         parse_double(precipitation).alias("precipitation"),
+                         F.when(wind != "", wind).alias("wind_speed"), parse_timestamp_ntz(time).alias("parsed_time"))
             .withColumn("weather_severity", weather_severity("precipitation"))
             .withColumns({"date": date, "hour": hour})
             .select(*extra, "time", "temperature", "precipitation", "wind_speed",
                     "weather_severity", "parsed_time", "date", "hour"))
 
 
+def weather_by_header(lines: DataFrame) -> DataFrame:
+    """Parse weather downloads whose columns differ in order or name.
+
+    The first line of a file with a field named ``time`` is its header. It says where time, temperature,
+    precipitation and wind speed are, by the start of their names; a measure that it does not name is null. Where it
+    names no temperature, temperature and precipitation are fields 2 and 3. A file without a
+    header has the usual order. One row per line whose time field is a time.
+    """
+    names = F.transform(F.split("value", ",", -1), lambda name: F.lower(F.trim(name)))
+    header = (lines.select("source_file", "line_no", names.alias("names")).where(F.array_contains("names", "time"))
+              .groupBy("source_file").agg(F.min_by("names", "line_no").alias("names")))
+
+    def place(name: str) -> Column:
+        return F.nullif(F.array_position(F.transform("names", lambda n: n.startswith(name)), True).cast("int"), F.lit(0))
+
+    unnamed = F.col("temperature_at").isNull()
+    header = header.select("source_file", F.array_position("names", "time").cast("int").alias("time_at"),
+                           *(place(name).alias(f"{name}_at") for name in WEATHER_FIELDS[1:]))
+    header = header.withColumns({"precipitation_at": F.when(unnamed, 3).otherwise(F.col("precipitation_at")),
+                                 "temperature_at": F.coalesce("temperature_at", F.lit(2))})
+    placed = lines.join(header, "source_file", "left")
+    positions = {name: F.when(F.col("time_at").isNull(), usual).otherwise(F.col(f"{name}_at")) for usual, name in enumerate(WEATHER_FIELDS, 1)}
+    time = F.try_element_at(F.split("value", ",", -1), positions["time"])
+    return _typed_hours(placed.where(time.rlike(WEATHER_TIME)), positions, ["source_file"])
+
+
 def resolve_and_cast(df: DataFrame, spec: dict[str, tuple[str, int]],
                      to: str = "double") -> DataFrame:
     """Add typed columns found by header name, or by zero-based position

@@ -18,6 +18,7 @@ from tripscope.operators.features import (
     PAYMENT_FLAGS, QUARTILE_BIN_LABELS, approx_quantiles, fit_statistics, iqr_fences,
     impute_constant, null_counts, one_hot, outside_fences, quantile_bin, zscore,
 )
+from tripscope.operators.quantiles import column_quantiles
 from tripscope.schemas import RAW_TRIP_COLUMNS
 from tripscope.session import work_dir
 from tripscope.sources.sinks import sink_parquet
@@ -26,29 +27,29 @@ from tripscope.sources.tables import TAXI_TRIPS, read_table
 NULL_COUNT_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "RatecodeID"]
 
 
-def _trip_stats(raw: DataFrame) -> dict:
-    stats = fit_statistics(raw, {
-        "median_passengers": approx_quantiles("passenger_count", [0.5]),
-        "distance_q": approx_quantiles("trip_distance", [0.25, 0.5, 0.75]),
-        "fare_mean": F.avg("fare_amount"),
-        "fare_sd": F.stddev_samp("fare_amount"),
-    })
+def _trip_stats(raw: DataFrame, exact: bool = False) -> dict:
+    wanted = {"fare_mean": F.avg("fare_amount"), "fare_sd": F.stddev_samp("fare_amount")}
+    if not exact:
+        wanted |= {"median_passengers": approx_quantiles("passenger_count", [0.5]),
+                   "distance_q": approx_quantiles("trip_distance", [0.25, 0.5, 0.75])}
+    stats = fit_statistics(raw, wanted)
+    if exact:
+        stats |= {"median_passengers": column_quantiles(raw, "passenger_count", [0.5], exact),
+                  "distance_q": column_quantiles(raw, "trip_distance", [0.25, 0.5, 0.75], exact)}
     median = stats["median_passengers"][0] if stats["median_passengers"] else None
     q = stats["distance_q"] or [None, None, None]
     return {"median_passengers": median, "p25": q[0], "p50": q[1], "p75": q[2],
             "fare_mean": stats["fare_mean"], "fare_sd": stats["fare_sd"]}
 
 
-def impute_passengers(raw: DataFrame) -> DataFrame:
-    """Null passenger counts become the approximate median passenger count."""
-    q = fit_statistics(raw, {"m": approx_quantiles("passenger_count", [0.5])})["m"]
-    return impute_constant(raw, "passenger_count", q[0] if q else None)
+def impute_passengers(raw: DataFrame, exact: bool = False) -> DataFrame:
+    """Null passenger counts become the median passenger count, an approximate one unless ``exact``."""
+    return impute_constant(raw, "passenger_count", column_quantiles(raw, "passenger_count", [0.5], exact)[0])
 
 
-def distance_outliers(raw: DataFrame, k: float = 1.5) -> DataFrame:
+def distance_outliers(raw: DataFrame, k: float = 1.5, exact: bool = False) -> DataFrame:
     """IQR fences of trip distance, and the number and share of trips outside."""
-    q1, q3 = (fit_statistics(raw, {"q": approx_quantiles("trip_distance", [0.25, 0.75])})["q"]
-              or [None, None])
+    q1, q3 = column_quantiles(raw, "trip_distance", [0.25, 0.75], exact)
     low, high = iqr_fences(q1, q3, k)
     flagged = raw.select(outside_fences("trip_distance", low, high).alias("is_outlier"))
     return (flagged.agg(F.count_if("is_outlier").alias("n_outliers"),
@@ -66,10 +67,9 @@ def fare_zscores(raw: DataFrame) -> DataFrame:
     return raw.select("fare_amount", zscore("fare_amount", stats["mean"], stats["sd"]).alias("fare_z"))
 
 
-def distance_quartile_bins(raw: DataFrame) -> DataFrame:
+def distance_quartile_bins(raw: DataFrame, exact: bool = False) -> DataFrame:
     """Trips per equal-frequency distance bin, with each bin's bounds."""
-    cuts = (fit_statistics(raw, {"q": approx_quantiles("trip_distance", [0.25, 0.5, 0.75])})["q"]
-            or [None, None, None])
+    cuts = column_quantiles(raw, "trip_distance", [0.25, 0.5, 0.75], exact)
     bounds = [None, *cuts, None]
     labelled = raw.select(quantile_bin("trip_distance", cuts).alias("distance_bin"))
     counts = labelled.groupBy("distance_bin").agg(F.count(F.lit(1)).alias("count"))
@@ -105,10 +105,11 @@ class TripPrep:
                                  ("fare_stats", self.fare_stats), ("bin_counts", self.bin_counts))}
 
 
-def trip_data_prep(raw: DataFrame) -> TripPrep:
+def trip_data_prep(raw: DataFrame, exact: bool = False) -> TripPrep:
     """Impute passengers, flag distance outliers, standardise fares, bin
-    distances and one-hot payment codes, in that order; every row is kept."""
-    s = _trip_stats(raw)
+    distances and one-hot payment codes, in that order; every row is kept.
+    The median and the quartiles are approximate unless ``exact``."""
+    s = _trip_stats(raw, exact)
     low, high = iqr_fences(s["p25"], s["p75"])
     table = (impute_constant(raw, "passenger_count", s["median_passengers"])
              .withColumns({

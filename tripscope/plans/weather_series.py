@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.labels import weather_severity
 from tripscope.functions.timeslots import hour_start
-from tripscope.operators.cleaning import clean_weather
+from tripscope.operators.cleaning import clean_weather, weather_by_header
 from tripscope.operators.series import (
     forward_fill_bounded, hour_spine, latest_per_key, span_in_hours,
 )
@@ -22,6 +22,14 @@ HOUR_TABLE_COLUMNS = ["date", "hour", "time", "temperature", "precipitation", "w
                       "weather_severity", "parsed_time", "source_file"]
 
 
+def observed_hours(weather: DataFrame) -> DataFrame:
+    """One row per whole hour with an observation: the one from the later file, then the later line."""
+    hourly = weather.where(F.col("parsed_time").isNotNull()).select(
+        hour_start("parsed_time").alias("parsed_time"), "temperature", "precipitation",
+        *SOURCE_ORDER)
+    return latest_per_key(hourly, ["parsed_time"], SOURCE_ORDER)
+
+
 def weather_gap_fill(weather: DataFrame, max_gap: int = 2) -> DataFrame:
     """One row per whole hour from the first to the last observation.
 
@@ -32,10 +40,7 @@ def weather_gap_fill(weather: DataFrame, max_gap: int = 2) -> DataFrame:
     hour is Clear/Cloudy.
     """
     spark = weather.sparkSession
-    hourly = weather.where(F.col("parsed_time").isNotNull()).select(
-        hour_start("parsed_time").alias("parsed_time"), "temperature", "precipitation",
-        *SOURCE_ORDER)
-    observed = latest_per_key(hourly, ["parsed_time"], SOURCE_ORDER)
+    observed = observed_hours(weather)
     first, hours = span_in_hours(observed, "parsed_time")
     spine = hour_spine(spark, first, hours, "parsed_time")
     filled = forward_fill_bounded(observed, "parsed_time", "temperature", max_gap)
@@ -82,6 +87,10 @@ def run_weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
                                           keep_source=True))
 
 
+def run_weather_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_by_header(read_table(spark, data_dir, WEATHER_LINES))
+
+
 def run_upsert_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{work_dir(spark, 'weather-hours')}/weather_hours"
     return upsert_weather_hours(spark, read_table(spark, data_dir, WEATHER_LINES), table)
