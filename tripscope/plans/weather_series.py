@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.labels import weather_severity
 from tripscope.functions.timeslots import hour_start
-from tripscope.operators.cleaning import clean_weather, weather_by_header
+from tripscope.operators.cleaning import clean_trips, clean_weather, weather_by_header
+from tripscope.operators.as_of import latest_reading
 from tripscope.operators.series import (
     forward_fill_bounded, hour_spine, latest_per_key, span_in_hours,
 )
 from tripscope.session import work_dir
-from tripscope.sources.tables import WEATHER_LINES, read_table
+from tripscope.sources.tables import TAXI_TRIPS, WEATHER_LINES, read_table
 from tripscope.sources.versions import read_latest, write_next
 
 WEATHER_KEYS = ["date", "hour"]
@@ -87,6 +88,21 @@ def run_weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
                                           keep_source=True))
 
 
+def trips_with_latest_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every cleaned trip with the latest weather reading at or before its pick-up, however old, and the reading's age in minutes.
+
+    ``weather`` is cleaned weather with its source columns; of readings at one time the later file, then line, wins.
+    """
+    columns = {"parsed_time": "weather_time", "temperature": "temperature", "precipitation": "precipitation", "weather_severity": "weather_severity"}
+    found = latest_reading(trips, "tpep_pickup_datetime", weather, "parsed_time", SOURCE_ORDER, columns)
+    return found.withColumn("reading_age_min", F.timestamp_diff("MICROSECOND", F.col("weather_time"), F.col("tpep_pickup_datetime")) / 6e7)
+
+
+def run_trips_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips_with_latest_weather(clean_trips(read_table(spark, data_dir, TAXI_TRIPS)),
+                                     clean_weather(read_table(spark, data_dir, WEATHER_LINES), keep_source=True))
+
+
 def run_weather_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_by_header(read_table(spark, data_dir, WEATHER_LINES))
 
