@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 RAW_TABLES = ["taxi_trips", "taxi_zones", "weather_lines", "housing_listings",
-              "bike_rides", "corpus_lines"]
+              "bike_rides", "corpus_lines", "events"]
 
 
 def _data_root() -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.labels import weather_severity
 from tripscope.functions.timeslots import hour_start
+from tripscope.operators.changes import version_changes
 from tripscope.operators.cleaning import clean_trips, clean_weather, weather_by_header
 from tripscope.operators.as_of import latest_reading
 from tripscope.operators.series import (
@@ -103,6 +104,21 @@ def run_trips_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFra
                                      clean_weather(read_table(spark, data_dir, WEATHER_LINES), keep_source=True))
 
 
+def weather_version_changes(weather: DataFrame) -> DataFrame:
+    """What changes when a rolling weather table drops its first file and takes up its last one.
+
+    ``weather`` is cleaned weather with its source columns.
+    """
+    first, last = weather.agg(F.min("source_file"), F.max("source_file")).first()
+    columns = ["time", "temperature", "precipitation", "wind_speed"]
+    old, new = (weather.where(F.col("source_file") != F.lit(gone)).select(*columns) for gone in (last, first))
+    return version_changes(old, new, ["time"])
+
+
+def run_weather_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_version_changes(clean_weather(read_table(spark, data_dir, WEATHER_LINES), keep_source=True))
+
+
 def run_weather_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_by_header(read_table(spark, data_dir, WEATHER_LINES))
 

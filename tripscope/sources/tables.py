@@ -2,7 +2,7 @@
 
 A data folder holds one Parquet file or folder per table, named
 ``<table>.parquet``: taxi_trips, taxi_zones, weather_lines,
-housing_listings, bike_rides, corpus_lines and zone_shapes.  Reads are lazy, so later
+housing_listings, bike_rides, corpus_lines, zone_shapes and events.  Reads are lazy, so later
 projections and filters reach the Parquet scan.
 """
 
@@ -22,6 +22,7 @@ HOUSING_LISTINGS = "housing_listings"
 BIKE_RIDES = "bike_rides"
 CORPUS_LINES = "corpus_lines"
 ZONE_SHAPES = "zone_shapes"
+EVENTS = "events"
 
 # Declared schemas of the raw tables: reads skip schema discovery, and a
 # file whose types drifted fails loudly instead of changing the reports.
