@@ -12,7 +12,7 @@ from tripscope.operators.joins import ZONE_BROADCAST_ROWS, bounded_broadcast
 from tripscope.plans.demand_patterns import CALM
 from tripscope.plans.integrated import integrated_from_raw
 from tripscope.plans.listing_zones import listings_to_zones
-from tripscope.session import work_dir
+from tripscope.session import checkpoint_root, work_dir
 from tripscope.sources.sinks import sink_csv, sink_parquet
 from tripscope.sources.tables import HOUSING_LISTINGS, TAXI_TRIPS, WEATHER_LINES, ZONE_SHAPES, read_table
 
@@ -33,8 +33,11 @@ def neighbourhood_profile(placed: DataFrame) -> DataFrame:
                   F.mode("wealth_bracket", deterministic=True).alias("dominant_wealth"),
                   F.mode("TYPE", deterministic=True).alias("dominant_type"),
                   F.percentile_approx("PRICE", 0.5, QUANTILE_ACCURACY).alias("median_price"),
-                  F.avg(size).alias("avg_sqft")))
-    overall = placed.where(F.col("zone_id").isNotNull()).agg(F.avg(size)).first()[0]
+                  F.avg(size).alias("avg_sqft"), F.sum(size).alias("sqft"), F.count(size).alias("sized")))
+    checkpoint_root(placed.sparkSession)
+    zones = zones.checkpoint()  # a row for each zone; the listings are placed once for all that follows
+    overall = zones.agg(F.try_divide(F.sum("sqft"), F.sum("sized"))).first()[0]
+    zones = zones.drop("sqft", "sized")
     large = F.col("avg_sqft") > F.lit(overall).cast("double") + SIZE_MARGIN
     return zones.withColumn("size_class", F.when(large, "Large").when(F.col("avg_sqft").isNotNull(), "Small")).orderBy("zone_id")
 
