@@ -210,3 +210,20 @@ def test_batch_step_runs_where_the_package_is_not_installed(tmp_path):
                          capture_output=True, text=True, timeout=120)
     assert out.returncode == 0, out.stderr
     assert out.stdout.strip() == "{'ride_id': ['a', 'b'], 'v': [1, 2]}"
+
+
+def test_compaction_opens_only_newer_complete_batches(spark):
+    folder = work_dir(spark, "compaction-test")
+    batch = lambda zone: spark.createDataFrame([(zone, 1, 2.0)], "PULocationID long, trips long, fare_total double").select(
+        "PULocationID", F.lit("2031-01-01").cast("timestamp_ntz").alias("window_start"), "trips", "fare_total")
+    zones = lambda: sorted((r["PULocationID"], r["trips"]) for r in zone_demand.read_zone_hour_demand(spark, folder).collect())
+    assert zones() == []
+    for i in (0, 1):
+        batch(i).write.parquet(f"{folder}/batches/batch_id={i}")
+    zone_demand.compact_zone_hour_demand(spark, folder)
+    batch(7).write.mode("overwrite").parquet(f"{folder}/batches/batch_id=0")  # not opened again
+    batch(1).write.parquet(f"{folder}/batches/batch_id=2")
+    batch(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/batches/batch_id=3")  # not complete yet
+    assert zones() == [(0, 1), (1, 2)]
+    zone_demand.compact_zone_hour_demand(spark, folder)
+    assert zones() == [(0, 1), (1, 2)]

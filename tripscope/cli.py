@@ -93,10 +93,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "fare-by-payment":
         lake.fare_by_payment_job(spark, args.trips, args.out).show()
     elif args.job == "trip-prep":
-        prep = data_prep.trip_data_prep(read_table(spark, args.data, TAXI_TRIPS))
-        for name, rows in prep.reports().items():
-            print(name, rows)
-        data_prep.write_trip_data_prep(prep, args.out)
+        data_prep.write_trip_data_prep(data_prep.trip_data_prep(read_table(spark, args.data, TAXI_TRIPS)), args.out)
+        for name in data_prep.REPORTS:
+            print(name, [r.asDict() for r in spark.read.parquet(f"{args.out}/{name}").collect()])
     elif args.job == "weather-hours":
         lines = read_table(spark, args.data, WEATHER_LINES)
         print(weather_series.upsert_weather_hours(spark, lines, args.table).count(), "hours")

@@ -24,11 +24,13 @@ from tripscope.session import work_dir
 from tripscope.sources.sinks import sink_parquet
 from tripscope.sources.tables import TAXI_TRIPS, read_table
 
+REPORTS = ("null_counts", "fences", "fare_stats", "bin_counts")
 NULL_COUNT_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "RatecodeID"]
 
 
 def _trip_stats(raw: DataFrame, exact: bool = False) -> dict:
-    wanted = {"fare_mean": F.avg("fare_amount"), "fare_sd": F.stddev_samp("fare_amount")}
+    wanted = {"fare_mean": F.avg("fare_amount"), "fare_sd": F.stddev_samp("fare_amount"),
+              "nulls": F.array(*(F.count_if(F.col(c).isNull()) for c in NULL_COUNT_COLUMNS))}
     if not exact:
         wanted |= {"median_passengers": approx_quantiles("passenger_count", [0.5]),
                    "distance_q": approx_quantiles("trip_distance", [0.25, 0.5, 0.75])}
@@ -39,7 +41,7 @@ def _trip_stats(raw: DataFrame, exact: bool = False) -> dict:
     median = stats["median_passengers"][0] if stats["median_passengers"] else None
     q = stats["distance_q"] or [None, None, None]
     return {"median_passengers": median, "p25": q[0], "p50": q[1], "p75": q[2],
-            "fare_mean": stats["fare_mean"], "fare_sd": stats["fare_sd"]}
+            "fare_mean": stats["fare_mean"], "fare_sd": stats["fare_sd"], "nulls": stats["nulls"]}
 
 
 def impute_passengers(raw: DataFrame, exact: bool = False) -> DataFrame:
@@ -95,14 +97,13 @@ class TripPrep:
     fences: DataFrame
     fare_stats: DataFrame
     bin_counts: DataFrame
+    limits: tuple[float | None, float | None]
 
     def reports(self) -> dict[str, list[dict]]:
         """The four small reports as rows: null counts before imputation,
         outlier fences with the count and share outside, fare mean and
         deviation, and rows per distance bin."""
-        return {name: [r.asDict() for r in df.collect()]
-                for name, df in (("null_counts", self.null_counts), ("fences", self.fences),
-                                 ("fare_stats", self.fare_stats), ("bin_counts", self.bin_counts))}
+        return {name: [r.asDict() for r in getattr(self, name).collect()] for name in REPORTS}
 
 
 def trip_data_prep(raw: DataFrame, exact: bool = False) -> TripPrep:
@@ -120,15 +121,20 @@ def trip_data_prep(raw: DataFrame, exact: bool = False) -> TripPrep:
              .transform(lambda df: one_hot(df, "payment_type"))
              .select(*RAW_TRIP_COLUMNS, "is_distance_outlier", "fare_z", "distance_bin",
                      *PAYMENT_FLAGS.values()))
-    fences = (table.agg(F.count_if("is_distance_outlier").alias("n_outliers"),
-                        F.count(F.lit(1)).alias("n"))
-              .select(F.lit(low).cast("double").alias("low_fence"),
-                      F.lit(high).cast("double").alias("high_fence"), "n_outliers",
-                      F.try_divide(F.col("n_outliers") * 100.0, F.col("n")).alias("pct_outliers")))
-    fare_stats = table.sparkSession.createDataFrame(
-        [(s["fare_mean"], s["fare_sd"])], "mean double, sd double")
-    bins = table.groupBy("distance_bin").agg(F.count(F.lit(1)).alias("count")).orderBy("distance_bin")
-    return TripPrep(table, null_counts(raw, NULL_COUNT_COLUMNS), fences, fare_stats, bins)
+    spark = table.sparkSession
+    nulls = spark.createDataFrame([tuple(s["nulls"])], ", ".join(f"{c} bigint" for c in NULL_COUNT_COLUMNS))
+    fare_stats = spark.createDataFrame([(s["fare_mean"], s["fare_sd"])], "mean double, sd double")
+    return TripPrep(table, nulls, _outlier_share(table, low, high), fare_stats, _bin_counts(table), (low, high))
+
+
+def _outlier_share(table: DataFrame, low: float | None, high: float | None) -> DataFrame:
+    return (table.agg(F.count_if("is_distance_outlier").alias("n_outliers"), F.count(F.lit(1)).alias("n"))
+            .select(F.lit(low).cast("double").alias("low_fence"), F.lit(high).cast("double").alias("high_fence"), "n_outliers",
+                    F.try_divide(F.col("n_outliers") * 100.0, F.col("n")).alias("pct_outliers")))
+
+
+def _bin_counts(table: DataFrame) -> DataFrame:
+    return table.groupBy("distance_bin").agg(F.count(F.lit(1)).alias("count")).orderBy("distance_bin")
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +166,16 @@ def run_payment_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_trip_data_prep(prep: TripPrep, out_dir: str) -> DataFrame:
-    """Write the prepared trips to ``trips`` and each of the four reports to a table of its own beside it."""
-    for name, report in (("null_counts", prep.null_counts), ("fences", prep.fences),
-                         ("fare_stats", prep.fare_stats), ("bin_counts", prep.bin_counts)):
-        sink_parquet(report.coalesce(1), f"{out_dir}/{name}")
+    """Write the prepared trips to ``trips`` and each of the four reports to a table of its own beside it.
+
+    The reports read the written table, so the raw trips are read once for the statistics and once to prepare them.
+    """
     sink_parquet(prep.table, f"{out_dir}/trips")
-    return prep.table.sparkSession.read.parquet(f"{out_dir}/trips")
+    trips = prep.table.sparkSession.read.parquet(f"{out_dir}/trips")
+    reports = (prep.null_counts, _outlier_share(trips, *prep.limits), prep.fare_stats, _bin_counts(trips))
+    for name, report in zip(REPORTS, reports, strict=True):
+        sink_parquet(report.coalesce(1), f"{out_dir}/{name}")
+    return trips
 
 
 def run_trip_data_prep(spark: SparkSession, data_dir: str) -> DataFrame:

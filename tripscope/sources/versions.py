@@ -28,10 +28,11 @@ def latest_version(spark: SparkSession, path: str, name: str = "version") -> int
     found = []
     for entry in files.listStatus(folder):
         label, _, number = entry.getPath().getName().partition("=")
-        done = spark._jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS")
-        if label == name and number.isdigit() and files.exists(done):
-            found.append(int(number))
-    return max(found, default=None)
+        if label == name and number.isdigit():
+            found.append((int(number), entry.getPath()))
+    complete = (number for number, entry in sorted(found, key=lambda f: -f[0])
+                if files.exists(spark._jvm.org.apache.hadoop.fs.Path(entry, "_SUCCESS")))
+    return next(complete, None)
 
 
 def read_latest(spark: SparkSession, path: str, name: str = "version") -> DataFrame | None:

@@ -3,8 +3,8 @@
 Each micro-batch is counted on its own and written to its own folder, which a
 replay of the batch replaces, so every trip counts once however late it is
 and no state has to be held between batches. Readers add the batches up. A
-compaction sums all batches so far into one table, from which readers then
-start.
+compaction adds the batches since the last one to its sums, from which readers
+then start.
 """
 
 from __future__ import annotations
@@ -47,27 +47,34 @@ def start_zone_hour_demand(spark: SparkSession, source: str, table_dir: str,
     return writer.start()
 
 
-def read_zone_hour_demand(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current totals per (zone, hour): the latest compaction and the batches after it."""
+def _totals(spark: SparkSession, table_dir: str, last: int | None) -> DataFrame:
+    """Totals per (zone, hour) up to batch ``last``: the latest compaction and only the batches after it.
+
+    A batch starts when the one before it is complete, so all batches up to a complete one are.
+    """
     done = latest_version(spark, f"{table_dir}/compacted", "upto")
-    parts = spark.read.schema(PART_SCHEMA).parquet(f"{table_dir}/batches")
+    parts = spark.createDataFrame([], PART_SCHEMA)
+    if last is not None:
+        parts = spark.read.schema(PART_SCHEMA).parquet(f"{table_dir}/batches").where((F.col("batch_id") <= last) & (F.col("batch_id") > (-1 if done is None else done)))
+    parts = parts.drop("batch_id")
     if done is not None:
-        old = spark.read.parquet(f"{table_dir}/compacted/upto={done}")
-        parts = parts.where(F.col("batch_id") > done).drop("batch_id").unionByName(old)
+        parts = parts.unionByName(spark.read.parquet(f"{table_dir}/compacted/upto={done}"))
     return parts.groupBy(*KEYS).agg(F.sum("trips").alias("trips"), F.sum("fare_total").alias("fare_total"))
 
 
+def read_zone_hour_demand(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current totals per (zone, hour), without the batch that may just be being written."""
+    return _totals(spark, table_dir, latest_version(spark, f"{table_dir}/batches", "batch_id"))
+
+
 def compact_zone_hour_demand(spark: SparkSession, table_dir: str) -> None:
-    """Sum all complete batches into one table, so that readers need not open each of them.
+    """Add the batches since the last compaction to it, so that readers need not open each of them.
 
     Run it while the stream is stopped or not, but only one at a time. The batches stay where they are.
     """
     last = latest_version(spark, f"{table_dir}/batches", "batch_id")
-    if last is None or last == latest_version(spark, f"{table_dir}/compacted", "upto"):
-        return
-    parts = spark.read.schema(PART_SCHEMA).parquet(f"{table_dir}/batches").where(F.col("batch_id") <= last)
-    (parts.groupBy(*KEYS).agg(F.sum("trips").alias("trips"), F.sum("fare_total").alias("fare_total"))
-     .write.mode("overwrite").parquet(f"{table_dir}/compacted/upto={last}"))
+    if last is not None and last != latest_version(spark, f"{table_dir}/compacted", "upto"):
+        _totals(spark, table_dir, last).write.mode("overwrite").parquet(f"{table_dir}/compacted/upto={last}")
 
 
 def run_stream_zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
