@@ -167,3 +167,30 @@ def test_toxicity_chain_on_held_out_texts(spark):
     assert all(r["toxic_probability"] < 0.5 for r in toxicity.predict_toxicity(odd, model).collect())
     one_sided = toxicity.fit_toxicity(table, table.selectExpr("doc_id", "0 AS rude"), ["rude"])
     assert toxicity.predict_toxicity(odd, one_sided).first()["rude_probability"] < 0.01
+
+
+def _edited_copies(rng: random.Random, n: int) -> list[list[str]]:
+    """Made-up copies of one text that drift apart, so that some are like others but not like the first, and copies of that drift."""
+    text = [f"w{rng.randrange(5000)}" for _ in range(150)]
+    out = [text]
+    while len(out) < n:
+        edited = list(rng.choice(out[-4:] if len(out) % 3 else out[:1]))
+        for k in range(7 if len(out) % 9 == 0 else 1):  # a large edit starts a group of its own
+            edited[rng.randrange(150)] = f"x{len(out)}.{k}"
+        out.append(edited)
+    return out
+
+
+@pytest.mark.parametrize("level", [1, 13])
+def test_large_groups_lose_no_link_across_blocks(spark, monkeypatch, level):
+    monkeypatch.setattr(similar_texts, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(similar_texts, "COMMON_LEVEL", level)
+    rng = random.Random(level)
+    rows = [(i, " ".join(t)) for i, t in enumerate(_edited_copies(rng, 90) + _edited_copies(rng, 40))]
+    got = {r["id"]: r["component_id"] for r in similar_texts.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2, percent=92).collect()}
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in rows}
+    root = {i: i for i in sets}
+    for _ in range(20):
+        for i in sets:
+            root[i] = min(root[j] for j in sets if 100 * len(sets[i] & sets[j]) >= 92 * len(sets[i] | sets[j]))
+    assert got == root and len(set(root.values())) > 2

@@ -7,7 +7,9 @@ picks the length whose estimated cost is least, posting lists read plus
 candidates left to verify. Documents are then brought together under the smallest id that holds
 one of their shared prefix tokens, and compared there on their whole sets, in
 blocks of bounded size. A block reports a spanning forest of its links, never
-all pairs, so a group of thousands of near copies stays linear in its output.
+all pairs. Where many documents meet, every block also holds the first of them. Those that are
+linked to it in their own block are settled; only the others, and what the triangle inequality leaves as their
+partners, are compared across blocks. So thousands of near copies take linear work.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tripscope.llm.components import connected_components
 from tripscope.llm.frames import whole_groups
@@ -29,6 +31,11 @@ EXTENSIONS = tuple(sorted({int(1.5**i) for i in range(32)}))
 LEAST_EXTENSION = 1 / 24  # of the size of a set
 VERIFY_COST = 1 / 64  # of one shingle of a candidate, in postings read
 BLOCK_DOCUMENTS = 512
+COMMON_LEVEL = 13  # a shingle of a lower level has fewer than 2**13 holders
+
+
+NO_PLACE = -(1 << 63)
+COMPARED = ["a", "b", "place", "distance", "linked"]
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +84,7 @@ def shingle_levels(docs: DataFrame, shingle: int, slots: int = FREQUENCY_SLOTS)
 
 
 def _signatures(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Per document: size and digest of its set, its prefix tokens, and how many of them a partner must share."""
+    """Per document: size and digest of its set, its prefix tokens, how many a partner must share, and how many are rare; these come first."""
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, shingle))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +118,12 @@ def _signatures(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 inside = np.arange(len(hashes)) - np.repeat(firsts[:-1], n) < np.repeat(length, n)
                 prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
                                                   pa.array(hashes[inside].view(np.int64)))
+                rare = np.bincount(rank[inside & (rank % 256 < COMMON_LEVEL)] // 256, minlength=len(n)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array(n), pa.array(digest[0]), pa.array(digest[1]), pa.array(need), prefix],
-                    ["id", "n", "d1", "d2", "need", "prefix"])
+                    [part["id"], pa.array(n), pa.array(digest[0]), pa.array(digest[1]), pa.array(need), prefix, pa.array(rare)],
+                    ["id", "n", "d1", "d2", "need", "prefix", "rare"])
 
-    return docs.mapInArrow(sign, "id long, n long, d1 long, d2 long, need long, prefix array<long>")
+    return docs.mapInArrow(sign, "id long, n long, d1 long, d2 long, need long, prefix array<long>, rare int")
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
@@ -125,10 +133,16 @@ def _meetings(sets: DataFrame) -> DataFrame:
     document share at least ``need`` tokens with it; so it can stay away from
     the places that hold fewer than half of these, and so can its partners.
     """
-    tokens = sets.select("id", "need", F.explode("prefix").alias("token"))
-    shared = (tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min("id").alias("place"))
-              .where("holders > 1").drop("holders"))
-    places = (tokens.join(shared, "token").groupBy("id", "place")
+    def tokens(first: Column, n: Column) -> DataFrame:
+        return sets.select("id", "need", F.explode(F.slice("prefix", first, n)).alias("token"))
+
+    # The few holders of a rare token are brought together once; those of a common one are counted where they are first.
+    holders = Window.partitionBy("token")
+    rare = tokens(F.lit(1), F.col("rare")).select("id", "need", F.min("id").over(holders).alias("place"), F.count("*").over(holders).alias("holders"))
+    common = tokens(F.col("rare") + 1, F.size("prefix"))
+    counted = common.groupBy("token").agg(F.count("*").alias("holders"), F.min("id").alias("place"))
+    shared = rare.unionByName(common.join(counted.where("holders > 1"), "token").drop("token"))
+    places = (shared.where("holders > 1").groupBy("id", "place")
               .agg(F.count("*").alias("tokens"), F.first("need").alias("need")))
     own = Window.partitionBy("id")
     return (places.withColumn("all", F.sum("tokens").over(own))
@@ -136,9 +150,12 @@ def _meetings(sets: DataFrame) -> DataFrame:
             .where((F.col("all") >= F.col("need")) & (F.col("fewest") > F.floor((F.col("need") - 1) / 2))).select("place", "id"))
 
 
-def _forest(groups: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For every group of sets, links from each id to the first id of its component in the group."""
-    keys, ids = groups["block"].to_numpy(), groups["id"].to_numpy()
+def _forest(groups: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """For every group of sets, links (a, b) from each id to the first id of its component in the group.
+
+    In a group with a ``place``, every other id ``a`` is also reported with its distance from the smallest one, and whether it is linked to that.
+    """
+    keys, ids, places = (groups[c].to_numpy() for c in ("block", "id", "place"))
     lists = groups["shingles"].combine_chunks()
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.chunk(0)
@@ -172,7 +189,15 @@ def _forest(groups: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.nda
                 break
             label = nearer
         joined = label != np.arange(b - a)
-        yield ids[a:b][joined], ids[a:b][label[joined]]
+        links = int(joined.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][joined]), pa.array(ids[a:b][label[joined]]), pa.nulls(links, pa.int64()), pa.nulls(links, pa.float64()),
+                                          pa.nulls(links, pa.bool_())], COMPARED)
+        if places[a] != NO_PLACE:
+            first = ids[a:b].argmin()
+            distance = 1 - common[first] / np.maximum(n[first] + n - common[first], 1)
+            other = np.arange(b - a) != first
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][other]), pa.nulls(b - a - 1, pa.int64()), pa.array(places[a:b][other]), pa.array(distance[other]),
+                                              pa.array((label == label[first])[other])], COMPARED)
 
 
 def _links(docs: DataFrame, meetings: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -192,19 +217,30 @@ def _links(docs: DataFrame, meetings: DataFrame, shingle: int, percent: int) ->
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in whole_groups(batches, "block"):
-            for a, b in _forest(groups, percent):
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            yield from _forest(groups, percent)
+
+    def compared(placed: DataFrame) -> DataFrame:
+        """Whole sets compared within each block of ``placed`` (id, block, place)."""
+        sets = docs.join(placed.select("id").distinct(), "id", "left_semi").mapInArrow(sets_of, "id long, shingles array<long>")
+        return (placed.join(sets, "id").repartition("block").sortWithinPartitions("block")
+                .mapInArrow(compare, "a long, b long, place long, distance double, linked boolean").checkpoint())
+
+    def sized(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("place").agg(F.count("*").alias("count"), F.min("id").alias("first")).where("count > 1")
+        return rows.join(sizes, "place").withColumn("blocks", F.ceil(F.col("count") / BLOCK_DOCUMENTS)).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
 
-    sizes = meetings.groupBy("place").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / BLOCK_DOCUMENTS)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    placed = (meetings.join(sizes, "place")
-              .select("id", "place", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-              .select("id", F.xxhash64("place", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
-    wanted = placed.select("id").distinct()
-    sets = docs.join(wanted, "id", "left_semi").mapInArrow(sets_of, "id long, shingles array<long>")
-    return (placed.join(sets, "id").repartition("block").sortWithinPartitions("block")
-            .mapInArrow(compare, "a long, b long"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    met = sized(meetings).withColumn("part", F.explode(F.when(F.col("id") == F.col("first"), every).otherwise(F.array("own"))))
+    found = compared(met.select("id", F.xxhash64("place", "part").alias("block"), F.when(F.col("blocks") > 1, F.col("place")).otherwise(NO_PLACE).alias("place")))
+    # Of two similar sets, one is at most 1 - percent / 100 farther from a third than the other.
+    nearest = found.where("NOT linked").groupBy("place").agg(F.min("distance").alias("nearest"))
+    left = found.where("place IS NOT NULL").join(nearest, "place").where(F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9)
+    links = found.where("b IS NOT NULL").select("a", "b")
+    if left.isEmpty():
+        return links
+    pairs = sized(left.select("place", F.col("a").alias("id"))).withColumn("other", F.explode(every))
+    across = compared(pairs.select("id", F.xxhash64("place", F.least("own", "other"), F.greatest("own", "other")).alias("block"), F.lit(NO_PLACE).alias("place")))
+    return links.unionByName(across.select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -225,8 +261,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     _signatures(texts, shingle, percent).write.parquet(path)
     signed = spark.read.parquet(path)
     classes = signed.where("n > 0 AND id IS NOT NULL").groupBy("n", "d1", "d2").agg(
-        F.min("id").alias("first"), F.first("need").alias("need"), F.first("prefix").alias("prefix"))
-    sets = classes.select(F.col("first").alias("id"), "need", "prefix")
+        F.min("id").alias("first"), F.first("need").alias("need"), F.first("prefix").alias("prefix"), F.first("rare").alias("rare"))
+    sets = classes.select(F.col("first").alias("id"), "need", "prefix", "rare")
     meetings = _meetings(sets).checkpoint()
     found = connected_components(_links(texts, meetings, shingle, percent))
     classes = classes.select("n", "d1", "d2", "first").join(found, F.col("first") == F.col("id"), "left").select(
