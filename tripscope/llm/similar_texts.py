@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tripscope.llm.components import connected_components
 from tripscope.llm.frames import whole_groups
 from tripscope.llm.hashing import mix, sequence_hashes, text_slices, word_hashes
+from tripscope.operators.joins import bounded_broadcast
 from tripscope.session import work_dir
 
 FREQUENCY_SLOTS = 1 << 20
@@ -31,6 +32,7 @@ EXTENSIONS = tuple(sorted({int(1.5**i) for i in range(32)}))
 LEAST_EXTENSION = 1 / 24  # of the size of a set
 VERIFY_COST = 1 / 64  # of one shingle of a candidate, in postings read
 BLOCK_DOCUMENTS = 512
+BROADCAST_ROWS = 5_000_000
 COMMON_LEVEL = 13  # a shingle of a lower level has fewer than 2**13 holders
 
 
@@ -211,18 +213,17 @@ def _links(docs: DataFrame, meetings: DataFrame, shingle: int, percent: int) ->
                 new = np.ones(len(hashes), dtype=bool)
                 new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
                 offsets = np.searchsorted(owner[new], np.arange(part.num_rows + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[new].view(np.int64)))],
-                    ["id", "shingles"])
+                sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[new].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part["id"], part["block"], part["place"], sets], ["id", "block", "place", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in whole_groups(batches, "block"):
             yield from _forest(groups, percent)
 
     def compared(placed: DataFrame) -> DataFrame:
-        """Whole sets compared within each block of ``placed`` (id, block, place)."""
-        sets = docs.join(placed.select("id").distinct(), "id", "left_semi").mapInArrow(sets_of, "id long, shingles array<long>")
-        return (placed.join(sets, "id").repartition("block").sortWithinPartitions("block")
+        """Whole sets compared within each block of ``placed`` (id, block, place), which is broadcast while it is small, so that texts stay where they are."""
+        sets = docs.join(bounded_broadcast(placed, BROADCAST_ROWS), "id").mapInArrow(sets_of, "id long, block long, place long, shingles array<long>")
+        return (sets.repartition("block").sortWithinPartitions("block")
                 .mapInArrow(compare, "a long, b long, place long, distance double, linked boolean").checkpoint())
 
     def sized(rows: DataFrame) -> DataFrame:
