@@ -202,3 +202,18 @@ def test_empty_pages_and_labels(spark):
     docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"), ["toxic"])
     assert toxicity.predict_toxicity(docs, model).first()["toxic_probability"] < 0.01
+
+
+def test_buckets_are_copied_only_to_queries_that_reach_them(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BLOCK_ROWS", 50)
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in np.round(rng.normal(size=4) * 1.02**i, 3)]) for i in range(1000)]  # lengths differ widely
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    sizes, joined = [], top_products.bounded_broadcast
+    monkeypatch.setattr(top_products, "bounded_broadcast", lambda pairs, most: sizes.append(pairs.count()) or joined(pairs, most))
+    got = sorted(tuple(r)[:3] for r in top_products.top_products(df, df).collect())
+    points = np.array([v for _, v in rows])
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    assert got == sorted((q, k + 1, int(i)) for q in range(1000) for k, i in enumerate(np.argsort(-scores[q], kind="stable")[:5]))
+    assert sizes[0] < 20 * 19 / 3

@@ -6,7 +6,8 @@ later candidates have to reach. For every other bucket the floor, divided by
 the lengths of query and bucket, is a cosine that its members must reach. Buckets
 where that exceeds one are never visited. In the others, a high cosine selects
 candidates by the query's strongest coordinates, a low one by their length,
-and only what is left is multiplied out.
+and only what is left is multiplied out. Queries that reach equally far are searched together, so a
+bucket is copied only to the blocks of queries that can reach it.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tripscope.operators.joins import bounded_broadcast
 from tripscope.session import checkpoint_root
 
 BLOCK_ROWS = 2048
 MOST_BUCKETS = 1024
 STRONG_COORDINATES = 8
 COORDINATE_COSINE = 0.5
+MOST_PAIRS = 1_000_000  # of buckets and query blocks, to be broadcast
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -98,7 +101,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     reach = {r[0]: r[1] for r in placed.groupBy("bucket").agg(F.max("length")).collect()}  # a row for each bucket
     reach = F.array(*(F.struct(F.lit(b).alias("bucket"), F.lit(float(r)).alias("length")) for b, r in sorted(reach.items()))).cast(
         "array<struct<bucket:int,length:double>>")
-    candidates = placed.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    longest = placed.where("bucket = 0 AND part = 0").withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     asked = queries.withColumn("queries", F.pmod(share(3), F.lit(query_blocks)).cast("int"))
     keys = ["bucket", "part", "queries"]
 
@@ -106,15 +109,22 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
         return (rows.groupBy(*keys).cogroup(asking.groupBy(*keys))
                 .applyInArrow(_best_of_block(k), "query_id long, id long, score double"))
 
-    first = search(candidates.where("bucket = 0 AND part = 0"), asked.select(
+    first = search(longest, asked.select(
         "id", "vector", F.lit(float("-inf")).alias("floor"), F.lit(0).alias("bucket"), F.lit(0).cast("long").alias("part"), "queries")).checkpoint()
     floors = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
-    visits = (asked.join(floors, "id", "left").fillna(float("-inf"), ["floor"])
+    floored = queries.join(floors, "id", "left").fillna(float("-inf"), ["floor"]).withColumn(
+        "needed", F.when(F.col("length") > 0, F.col("floor") / F.col("length")).otherwise(float("-inf")))
+    order = F.col("needed") * (1 + share(3) * 1e-12) + share(3) * 1e-30  # tells equal ones apart, too
+    cuts = floored.agg(F.percentile_approx(order, [i / query_blocks for i in range(1, query_blocks)] or [0.5], 100 * query_blocks)).first()[0] or []
+    cuts = F.array(*(F.lit(float(c)) for c in cuts[:query_blocks - 1])).cast("array<double>")
+    visits = (floored.withColumn("queries", F.size(F.filter(cuts, lambda c: c < order)))
               .withColumn("reached", F.filter(reach, lambda r: r["length"] * F.col("length") * (1 + 1e-9) >= F.col("floor")))
               .withColumn("bucket", F.explode("reached.bucket"))
               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
               .where("bucket > 0 OR part > 0"))
-    found = first.union(search(candidates.where("bucket > 0 OR part > 0"), visits.select("id", "vector", "floor", *keys)))
+    wanted = bounded_broadcast(visits.select(F.col("bucket").alias("bucket"), F.col("queries").alias("queries")).distinct(), MOST_PAIRS)
+    candidates = placed.where("bucket > 0 OR part > 0").join(wanted, "bucket")
+    found = first.union(search(candidates, visits.select("id", "vector", "floor", *keys)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
