@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripscope.operators.joins import bounded_broadcast
-from tripscope.session import checkpoint_root
+from tripscope.session import checkpoint_root, work_dir
 
 BLOCK_ROWS = 2048
 MOST_BUCKETS = 1024
@@ -76,7 +76,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     smaller id, and a query with fewer than k candidates gets them all. Vectors or ids that are
     null, and vectors with null, NaN or infinite components, take no part. Of
     two vectors the shorter counts as filled up with zeros. Scores are exact
-    for integers whose products stay below 2**53.
+    for integers whose products stay below 2**53. Vectors are stored once with their
+    lengths in the session's shared folder, and every later step reads only them.
     """
     def usable(frame: DataFrame) -> DataFrame:
         rows = frame.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -87,8 +88,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     def share(salt: int):
         return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1 << 20))
 
-    checkpoint_root(vectors.sparkSession)
-    vectors, queries = usable(vectors), usable(queries)
+    spark = vectors.sparkSession
+    checkpoint_root(spark)
+    paths = [work_dir(spark, name) for name in ("searched-vectors", "asking-vectors")]
+    for frame, path in zip((vectors, queries), paths, strict=True):
+        usable(frame).write.parquet(path)
+    vectors, queries = map(spark.read.parquet, paths)
     n, n_queries = vectors.count(), queries.count()
     buckets = max(1, min(MOST_BUCKETS, -(-n // BLOCK_ROWS)))
     parts, query_blocks = max(1, -(-n // (BLOCK_ROWS * buckets))), max(1, -(-n_queries // BLOCK_ROWS))
