@@ -36,6 +36,20 @@ def test_exact_quantiles_equal_sorted_lists(spark):
     assert column_quantiles(df.where("k = 'd'"), "v", [0.5], exact=True) == [None]
 
 
+def test_measured_rows_are_not_brought_together_by_measure(spark):
+    trips = spark.range(100).select(*(F.col("id").cast("double").alias(m) for m in preparation.MEASURES["trips"]))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = preparation.measure_profile({("trips", "before"): trips, ("trips", "after"): trips})
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        # Only the counts and the quartiles, a row for each measure, are merged; all values meet their ranges by broadcast.
+        assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (2, 1)
+        assert {(r["q1"], r["median"], r["q3"]) for r in report.collect()} == {(24.0, 49.0, 74.0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_exact_preparation_uses_exact_quartiles(spark, sf_dir):
     raw = spark.read.parquet(f"{sf_dir}/taxi_trips.parquet")
     distances = sorted(r[0] for r in raw.select("trip_distance").collect())

@@ -20,10 +20,11 @@ QUANTILE_ACCURACY = 10_000
 MARGIN = 2 / QUANTILE_ACCURACY
 
 
-def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float], keys: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
     """(keys, probability, value): of the n non-null values of a group in ascending order, the one at p * n, rounded up.
 
     Values are doubles. Null keys form a group of their own; a group without values has no row.
+    With ``few_groups`` the ranges are broadcast, so rows stay where they are and no task sorts a large group.
     """
     names = [f"key{i}" for i in range(len(keys))]
     value = F.col(value) if isinstance(value, str) else value
@@ -38,7 +39,7 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
         same = same & F.col(n).eqNullSafe(F.col(f"own_{n}"))
     wanted = [*names, "probability", "rank"]
     inside = F.when(F.col("value") >= F.col("low"), F.col("value"))
-    counts = (rows.join(ranges if names else F.broadcast(ranges), same).select(*names, "value", F.inline("ranges"))
+    counts = (rows.join(F.broadcast(ranges) if few_groups or not names else ranges, same).select(*names, "value", F.inline("ranges"))
               .where("value <= high").groupBy(*wanted, inside.alias("value")).agg(F.count(F.lit(1)).alias("rows")))
     upto = F.sum("rows").over(Window.partitionBy(*wanted).orderBy(F.asc_nulls_first("value")))
     found = counts.withColumn("upto", upto).where("upto >= rank").groupBy(*wanted).agg(F.min_by(F.struct("value"), "upto").alias("found"))

@@ -32,7 +32,7 @@ def measure_profile(stages: dict[tuple[str, str], DataFrame]) -> DataFrame:
     expected = spark.createDataFrame([(d, m, s) for d, s in stages for m in MEASURES[d]], "dataset string, measure string, stage string")
     counts = cells.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").isNull()).alias("gone"),
                                       F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-    quartiles = exact_quantiles(cells, "value", list(QUARTILES.values()), KEYS).groupBy(*KEYS).agg(
+    quartiles = exact_quantiles(cells, "value", list(QUARTILES.values()), KEYS, few_groups=True).groupBy(*KEYS).agg(
         *(F.max(F.when(F.col("probability") == p, F.col("value"))).alias(name) for name, p in QUARTILES.items()))
     rows, missing = (F.coalesce(c, F.lit(0).cast("long")) for c in ("n", "gone"))
     return (expected.join(counts, KEYS, "left").join(quartiles, KEYS, "left")
