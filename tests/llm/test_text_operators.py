@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small tables with nulls, empty and long texts, ties and repeated rows."""
 
 import hashlib
+import pickle
 import random
 import re
 from collections import defaultdict
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tripscope.llm import components, hashing, language_id, licences, repeats, similar_texts, toxicity
+from tripscope.llm import components, hashing, language_id, licences, pieces, repeats, similar_texts, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -194,3 +195,12 @@ def test_large_groups_lose_no_link_across_blocks(spark, monkeypatch, level):
         for i in sets:
             root[i] = min(root[j] for j in sets if 100 * len(sets[i] & sets[j]) >= 92 * len(sets[i] | sets[j]))
     assert got == root and len(set(root.values())) > 2
+
+
+def test_a_sent_piece_model_leaves_its_kept_pairs_behind():
+    model = pieces.load_piece_model()
+    texts = pa.array(["The weather was made up for this test.", None, "", "Été à Köln"])
+    before = pieces.encode_texts(model, texts)
+    sent = pickle.dumps(model)
+    assert len(sent) < 10_000_000
+    assert pieces.encode_texts(pickle.loads(sent), texts).equals(before)

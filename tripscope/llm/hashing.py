@@ -45,12 +45,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about SLICE_BYTES of text; no text is cut."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``size`` bytes of text; no text is cut."""
     sizes = np.asarray(pc.binary_length(batch[column]).fill_null(0), dtype=np.int64)
     start = 0
     if len(sizes):
-        for cut in np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1:
+        for cut in np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1:
             yield batch.slice(start, cut - start)
             start = int(cut)
         yield batch.slice(start)

@@ -31,7 +31,8 @@ from tripscope.llm.hashing import mix, span_hashes, text_slices
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.inf
-PAIR_SLOTS = 1 << 22
+PAIR_SLOTS = 1 << 20
+ENCODED_BYTES = 1 << 20  # of text at a time; each takes about a hundred more while it is encoded
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -89,9 +90,20 @@ class PieceModel:
         inside = {ord(c) for s in symbols if len(s) > 1 for c in s}
         self.alone = np.ones(0x110000, dtype=bool)
         self.alone[list(inside)] = False
+        self._forget_pairs()
+
+    def _forget_pairs(self) -> None:
         self.pair_keys = np.full(PAIR_SLOTS, -1, dtype=np.int64)
         self.pair_fits = np.zeros(PAIR_SLOTS, dtype=bool)
 
+    def __getstate__(self) -> dict:
+        """Without the kept pairs, which every process finds for itself."""
+        return {k: v for k, v in self.__dict__.items() if k not in ("pair_keys", "pair_fits")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._forget_pairs()
+
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a text by rank; of a whole piece, the two parts that the last merge joins."""
         parts = list(text)
@@ -296,7 +308,7 @@ def _encode_repeats(model: PieceModel, texts: pa.Array) -> pa.ListArray:
 
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """Add the piece ids of every text, as the SentencePiece library encodes it; a null text has null ids, an empty one none."""
-    return _with_column(docs, model, text_col, ids_col, "array<int>", _encode_repeats, lambda b: text_slices(b, text_col))
+    return _with_column(docs, model, text_col, ids_col, "array<int>", _encode_repeats, lambda b: text_slices(b, text_col, ENCODED_BYTES))
 
 
 def decode(docs: DataFrame, model: PieceModel, ids_col: str = "piece_ids", text_col: str = "decoded_text") -> DataFrame:
