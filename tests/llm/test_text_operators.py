@@ -197,6 +197,13 @@ def test_large_groups_lose_no_link_across_blocks(spark, monkeypatch, level):
     assert got == root and len(set(root.values())) > 2
 
 
+def test_documents_of_other_sizes_do_not_meet(spark):
+    """Sets that share enough tokens, but could not be similar whatever else they hold, are never compared."""
+    sizes = {1: 100, 2: 90, 3: 50, 4: 200, 5: 179}
+    sets = spark.createDataFrame([(i, n, 1, [7, 8], 2) for i, n in sizes.items()], "id long, n long, need long, prefix array<long>, rare int")
+    assert {r["id"] for r in similar_texts._meetings(sets, 90).collect()} == {1, 2}
+
+
 def test_a_sent_piece_model_leaves_its_kept_pairs_behind():
     model = pieces.load_piece_model()
     texts = pa.array(["The weather was made up for this test.", None, "", "Été à Köln"])

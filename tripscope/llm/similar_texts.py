@@ -14,6 +14,7 @@ partners, are compared across blocks. So thousands of near copies take linear wo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -128,12 +129,26 @@ def _signatures(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n long, d1 long, d2 long, need long, prefix array<long>, rare int")
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
+def _with_company(places: DataFrame, percent: int) -> DataFrame:
+    """The rows (place, n, ...) whose place also holds another set of nearly their size n; the sizes of similar sets differ by ``percent`` at most.
+
+    Sizes are compared through bands, of which a place has few, so no place is gathered in one task.
+    """
+    rows = places.withColumn("band", F.floor(F.log("n") / (math.log(100 / percent) + 1e-9)))
+    by_size = Window.partitionBy("place").orderBy("band")
+    bands = (rows.groupBy("place", "band").agg(F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
+             .select("place", "band", "members", F.lead("least").over(by_size).alias("larger"), F.lag("most").over(by_size).alias("smaller")))
+    near = (F.col("members") > 1) | (100 * F.col("n") >= percent * F.col("larger")) | (100 * F.col("smaller") >= percent * F.col("n"))
+    return rows.join(bands, ["place", "band"]).where(near).select(*places.columns)
+
+
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     """Where documents meet: (place, id) such that any two similar ones have a place in common.
 
     A place is the smallest id under a shared prefix token. Partners of a
     document share at least ``need`` tokens with it; so it can stay away from
     the places that hold fewer than half of these, and so can its partners.
+    Places without another set of nearly its size do not count.
     """
     def tokens(first: Column, n: Column) -> DataFrame:
         return sets.select("id", "need", F.explode(F.slice("prefix", first, n)).alias("token"))
@@ -146,6 +161,9 @@ def _meetings(sets: DataFrame) -> DataFrame:
     shared = rare.unionByName(common.join(counted.where("holders > 1"), "token").drop("token"))
     places = (shared.where("holders > 1").groupBy("id", "place")
               .agg(F.count("*").alias("tokens"), F.first("need").alias("need")))
+    path = work_dir(sets.sparkSession, "shingle-places")  # read twice; without it all tokens would be shuffled twice
+    places.join(sets.select("id", "n"), "id").write.parquet(path)
+    places = _with_company(sets.sparkSession.read.parquet(path), percent)
     own = Window.partitionBy("id")
     return (places.withColumn("all", F.sum("tokens").over(own))
             .withColumn("fewest", F.sum("tokens").over(own.orderBy("tokens", "place")))
@@ -263,8 +281,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     signed = spark.read.parquet(path)
     classes = signed.where("n > 0 AND id IS NOT NULL").groupBy("n", "d1", "d2").agg(
         F.min("id").alias("first"), F.first("need").alias("need"), F.first("prefix").alias("prefix"), F.first("rare").alias("rare"))
-    sets = classes.select(F.col("first").alias("id"), "need", "prefix", "rare")
-    meetings = _meetings(sets).checkpoint()
+    sets = classes.select(F.col("first").alias("id"), "n", "need", "prefix", "rare")
+    meetings = _meetings(sets, percent).checkpoint()
     found = connected_components(_links(texts, meetings, shingle, percent))
     classes = classes.select("n", "d1", "d2", "first").join(found, F.col("first") == F.col("id"), "left").select(
         "n", "d1", "d2", F.coalesce("component", "first").alias("component_id"))
