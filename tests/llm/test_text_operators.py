@@ -204,6 +204,19 @@ def test_documents_of_other_sizes_do_not_meet(spark):
     assert {r["id"] for r in similar_texts._meetings(sets, 90).collect()} == {1, 2}
 
 
+def test_whole_sets_are_compared_only_where_outlines_are_alike(spark):
+    """Documents that meet by a chance passage part again; near copies stay together, also where their outlines differ in length."""
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(30)]
+    texts = {i: passage + [f"w{rng.randrange(5000)}" for _ in range(470 + 3 * i)] for i in range(12)}
+    texts[12] = texts[0] + [f"x{i}" for i in range(20)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "id long, text string")
+    signed = similar_texts._signatures(docs, 3, 90)
+    assert signed.select("outline").rdd.map(lambda r: len(r[0])).distinct().count() == 2
+    meetings = signed.selectExpr("0L AS place", "id", "n").localCheckpoint()
+    assert {tuple(r) for r in similar_texts._likely_groups(signed, meetings, 90).collect()} == {(0, 0), (0, 12)}
+
+
 def test_a_sent_piece_model_leaves_its_kept_pairs_behind():
     model = pieces.load_piece_model()
     texts = pa.array(["The weather was made up for this test.", None, "", "Été à Köln"])

@@ -5,8 +5,12 @@ both are sorted alike, rare shingles first. A longer prefix must share more:
 with m tokens added to the shortest prefix, m more have to match. Each document
 picks the length whose estimated cost is least, posting lists read plus
 candidates left to verify. Documents are then brought together under the smallest id that holds
-one of their shared prefix tokens, and compared there on their whole sets, in
-blocks of bounded size. A block reports a spanning forest of its links, never
+one of their shared prefix tokens. The larger the corpus, the more of them meet there by chance.
+So they are first compared on outlines: how many shingles fall into each of a few hash
+slots, which never makes two sets less similar than they are. Only what outlines
+leave together is compared on whole sets, and each set is sent there once.
+
+Both comparisons run in blocks of bounded size. A block reports a spanning forest of its links, never
 all pairs. Where many documents meet, every block also holds the first of them. Those that are
 linked to it in their own block are settled; only the others, and what the triangle inequality leaves as their
 partners, are compared across blocks. So thousands of near copies take linear work.
@@ -15,14 +19,14 @@ partners, are compared across blocks. So thousands of near copies take linear wo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tripscope.llm.components import connected_components
-from tripscope.llm.frames import whole_groups
+from tripscope.llm.frames import list_parts, whole_groups
 from tripscope.llm.hashing import mix, sequence_hashes, text_slices, word_hashes
 from tripscope.operators.joins import bounded_broadcast
 from tripscope.session import work_dir
@@ -35,7 +39,8 @@ VERIFY_COST = 1 / 64  # of one shingle of a candidate, in postings read
 BLOCK_DOCUMENTS = 512
 BROADCAST_ROWS = 5_000_000
 COMMON_LEVEL = 13  # a shingle of a lower level has fewer than 2**13 holders
-
+OUTLINE_BITS = 6  # an outline has 2**6 slots at least,
+SLOT_BITS = 2  # and one for 2**2 to 2**3 shingles of a larger set
 
 NO_PLACE = -(1 << 63)
 COMPARED = ["a", "b", "place", "distance", "linked"]
@@ -55,6 +60,15 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([owner[:len(hashes)][whole], short]))
 
 
+def _outlines(hashes: np.ndarray, owner: np.ndarray, n: np.ndarray) -> pa.Array:
+    """How many of the distinct hashes of each set fall into each slot, a byte for each; the number of slots is a power of two that follows the size n."""
+    slots = 1 << np.maximum(np.log2(np.maximum(n, 1)).astype(np.int64) - SLOT_BITS, OUTLINE_BITS)
+    firsts = np.concatenate([[0], np.cumsum(slots)])
+    at = firsts[owner] + (hashes & (slots[owner] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(at, minlength=firsts[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(firsts.astype(np.int32)), pa.py_buffer(counts)])
+
+
 def shingle_levels(docs: DataFrame, shingle: int, slots: int = FREQUENCY_SLOTS) -> np.ndarray:
     """How common shingles are: the base-2 logarithm of the count in each of ``slots`` hash slots.
 
@@ -87,7 +101,7 @@ def shingle_levels(docs: DataFrame, shingle: int, slots: int = FREQUENCY_SLOTS)
 
 
 def _signatures(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Per document: size and digest of its set, its prefix tokens, how many a partner must share, and how many are rare; these come first."""
+    """Per document: size, digest and outline of its set, its prefix tokens, how many a partner must share, and how many are rare; these come first."""
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, shingle))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,10 +137,11 @@ def _signatures(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                                                   pa.array(hashes[inside].view(np.int64)))
                 rare = np.bincount(rank[inside & (rank % 256 < COMMON_LEVEL)] // 256, minlength=len(n)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array(n), pa.array(digest[0]), pa.array(digest[1]), pa.array(need), prefix, pa.array(rare)],
-                    ["id", "n", "d1", "d2", "need", "prefix", "rare"])
+                    [part["id"], pa.array(n), pa.array(digest[0]), pa.array(digest[1]), pa.array(need), prefix, pa.array(rare),
+                     _outlines(hashes, rank // 256, n)],
+                    ["id", "n", "d1", "d2", "need", "prefix", "rare", "outline"])
 
-    return docs.mapInArrow(sign, "id long, n long, d1 long, d2 long, need long, prefix array<long>, rare int")
+    return docs.mapInArrow(sign, "id long, n long, d1 long, d2 long, need long, prefix array<long>, rare int, outline binary")
 
 
 def _with_company(places: DataFrame, percent: int) -> DataFrame:
@@ -143,7 +158,7 @@ def _with_company(places: DataFrame, percent: int) -> DataFrame:
 
 
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
-    """Where documents meet: (place, id) such that any two similar ones have a place in common.
+    """Where documents meet: (place, id, n) such that any two similar ones have a place in common.
 
     A place is the smallest id under a shared prefix token. Partners of a
     document share at least ``need`` tokens with it; so it can stay away from
@@ -167,39 +182,52 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     own = Window.partitionBy("id")
     return (places.withColumn("all", F.sum("tokens").over(own))
             .withColumn("fewest", F.sum("tokens").over(own.orderBy("tokens", "place")))
-            .where((F.col("all") >= F.col("need")) & (F.col("fewest") > F.floor((F.col("need") - 1) / 2))).select("place", "id"))
-
-
-def _forest(groups: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+            .where((F.col("all") >= F.col("need")) & (F.col("fewest") > F.floor((F.col("need") - 1) / 2))).select("place", "id", "n"))
+
+
+def _common_shingles(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each set of shingles, and of what each two have in common."""
+    tokens, offsets = list_parts(lists)
+    n = np.diff(offsets)
+    _, columns, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    kept = counts[columns] > 1
+    columns = (np.cumsum(counts > 1) - 1)[columns[kept]]
+    rows = np.repeat(np.arange(len(n)), n)[kept]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    common = np.zeros((len(n), len(n)), dtype=np.float32)
+    width = 8192
+    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
+        at = slice(*np.searchsorted(columns, (start, start + width)))
+        held = np.zeros((len(n), width), dtype=np.float32)
+        held[rows[at], columns[at] - start] = 1
+        common += held @ held.T
+    return n, common.astype(np.int64)
+
+
+def _common_outlines(outlines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each set, and the most that each two can have in common by their outlines; longer outlines are folded to the shortest."""
+    rows = [np.frombuffer(o, dtype=np.uint8) for o in outlines.to_pylist()]
+    slots = min(map(len, rows))
+    counts = np.array([r.reshape(-1, slots).sum(axis=0, dtype=np.int32) for r in rows])
+    return counts.sum(axis=1, dtype=np.int64), np.array([np.minimum(counts, row).sum(axis=1, dtype=np.int64) for row in counts])
+
+
+def _forest(groups: pa.Table, percent: int, common_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """For every group of sets, links (a, b) from each id to the first id of its component in the group.
 
     In a group with a ``place``, every other id ``a`` is also reported with its distance from the smallest one, and whether it is linked to that.
     """
     keys, ids, places = (groups[c].to_numpy() for c in ("block", "id", "place"))
-    lists = groups["shingles"].combine_chunks()
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.chunk(0)
-    tokens, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    sets = groups["set"].combine_chunks()
+    if isinstance(sets, pa.ChunkedArray):
+        sets = sets.chunk(0)
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
     for a, b in zip(edges[:-1], edges[1:], strict=True):
-        n = np.diff(offsets[a:b + 1])
         if b - a < 2:
             continue
-        values, columns, counts = np.unique(tokens[offsets[a]:offsets[b]], return_inverse=True, return_counts=True)
-        kept = counts[columns] > 1
-        columns = (np.cumsum(counts > 1) - 1)[columns[kept]]
-        rows = np.repeat(np.arange(b - a), n)[kept]
-        order = np.argsort(columns, kind="stable")
-        rows, columns = rows[order], columns[order]
-        common = np.zeros((b - a, b - a), dtype=np.float32)
-        width = 8192
-        for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
-            at = slice(*np.searchsorted(columns, (start, start + width)))
-            held = np.zeros((b - a, width), dtype=np.float32)
-            held[rows[at], columns[at] - start] = 1
-            common += held @ held.T
-        common = common.astype(np.int64)
-        linked = 100 * common >= percent * (n[:, None] + n[None, :] - common)
+        n, common = common_of(sets.slice(a, b - a))
+        linked = (common > 0) & (100 * common >= percent * (n[:, None] + n[None, :] - common))
         linked |= np.eye(b - a, dtype=bool)
         label = np.arange(b - a)
         while True:
@@ -220,8 +248,8 @@ def _forest(groups: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
                                               pa.array((label == label[first])[other])], COMPARED)
 
 
-def _links(docs: DataFrame, meetings: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar documents, found by comparing whole sets block by block."""
+def _whole_sets(docs: DataFrame, shingle: int) -> DataFrame:
+    """The rows of ``docs`` (id, block, place, text) with the set of shingles in place of the text."""
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -232,16 +260,24 @@ def _links(docs: DataFrame, meetings: DataFrame, shingle: int, percent: int) ->
                 new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
                 offsets = np.searchsorted(owner[new], np.arange(part.num_rows + 1))
                 sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[new].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part["id"], part["block"], part["place"], sets], ["id", "block", "place", "shingles"])
+                yield pa.RecordBatch.from_arrays([part["id"], part["block"], part["place"], sets], ["id", "block", "place", "set"])
+
+    return docs.mapInArrow(sets_of, "id long, block long, place long, set array<long>")
+
 
+def _links(meetings: DataFrame, percent: int, sets_of: Callable[[DataFrame], DataFrame],
+           common_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Links (a, b) that connect all similar documents that meet, found by comparing sets block by block.
+
+    ``sets_of`` adds the column ``set`` to rows (id, block, place), and ``common_of`` compares the sets of a block.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in whole_groups(batches, "block"):
-            yield from _forest(groups, percent)
+            yield from _forest(groups, percent, common_of)
 
     def compared(placed: DataFrame) -> DataFrame:
-        """Whole sets compared within each block of ``placed`` (id, block, place), which is broadcast while it is small, so that texts stay where they are."""
-        sets = docs.join(bounded_broadcast(placed, BROADCAST_ROWS), "id").mapInArrow(sets_of, "id long, block long, place long, shingles array<long>")
-        return (sets.repartition("block").sortWithinPartitions("block")
+        """Sets compared within each block of ``placed`` (id, block, place), which is broadcast while it is small, so that texts stay where they are."""
+        return (sets_of(bounded_broadcast(placed, BROADCAST_ROWS)).repartition("block").sortWithinPartitions("block")
                 .mapInArrow(compare, "a long, b long, place long, distance double, linked boolean").checkpoint())
 
     def sized(rows: DataFrame) -> DataFrame:
@@ -262,6 +298,21 @@ def _links(docs: DataFrame, meetings: DataFrame, shingle: int, percent: int) ->
     return links.unionByName(across.select("a", "b"))
 
 
+def _likely_groups(signed: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+    """Groups (place, id) of documents with similar outlines: similar documents are in one group, and each document is in one at most.
+
+    Only outlines of nearly the same length are compared, so that those of long texts need not be folded to a few slots.
+    """
+    def level(n: Column) -> Column:
+        return F.greatest(F.length(F.bin(n)), F.lit(OUTLINE_BITS + SLOT_BITS + 1))
+
+    smallest = F.ceil(F.col("n") * percent / 100)  # that a similar set can be
+    by_length = meetings.withColumn("level", F.explode(F.sequence(level(smallest), level(F.col("n"))))).select(F.xxhash64("place", "level").alias("place"), "id")
+    outlines = signed.select("id", F.col("outline").alias("set"))
+    groups = connected_components(_links(by_length, percent, lambda placed: outlines.join(placed, "id").select("id", "block", "place", "set"), _common_outlines))
+    return groups.select(F.col("component").alias("place"), "id").unionByName(groups.select(F.col("component").alias("place"), F.col("component").alias("id")).distinct())
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` / 100 or more.
@@ -283,7 +334,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.min("id").alias("first"), F.first("need").alias("need"), F.first("prefix").alias("prefix"), F.first("rare").alias("rare"))
     sets = classes.select(F.col("first").alias("id"), "n", "need", "prefix", "rare")
     meetings = _meetings(sets, percent).checkpoint()
-    found = connected_components(_links(texts, meetings, shingle, percent))
+    groups = _likely_groups(signed, meetings, percent)
+    found = connected_components(_links(groups, percent, lambda placed: _whole_sets(texts.join(placed, "id"), shingle), _common_shingles))
     classes = classes.select("n", "d1", "d2", "first").join(found, F.col("first") == F.col("id"), "left").select(
         "n", "d1", "d2", F.coalesce("component", "first").alias("component_id"))
     return signed.select("id", "n", "d1", "d2").join(classes, ["n", "d1", "d2"], "left").select(
