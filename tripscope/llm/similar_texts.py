@@ -31,6 +31,7 @@ from tripscope.llm.hashing import mix, sequence_hashes, text_slices, word_hashes
 from tripscope.operators.joins import bounded_broadcast
 from tripscope.session import work_dir
 
+HASHED_BYTES = 1 << 19  # of text at a time; their hashes take many times as much memory
 FREQUENCY_SLOTS = 1 << 20
 SLOTS_PER_ROW = 1 << 12
 EXTENSIONS = tuple(sorted({int(1.5**i) for i in range(32)}))
@@ -76,12 +77,12 @@ def shingle_levels(docs: DataFrame, shingle: int, slots: int = FREQUENCY_SLOTS)
     only sets the order of tokens; a shared slot costs time, never a match.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, dtype=np.int64)
+        counts = np.zeros(slots, dtype=np.int32)
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                counts += np.bincount(_shingles(part["text"], shingle)[0] % np.uint64(slots), minlength=slots)
+            for part in text_slices(batch, "text", HASHED_BYTES):
+                np.add.at(counts, (_shingles(part["text"], shingle)[0] % np.uint64(slots)).astype(np.int64), 1)
         if counts.any():
-            rows = counts.astype(np.int32).reshape(-1, SLOTS_PER_ROW)
+            rows = counts.reshape(-1, SLOTS_PER_ROW)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), pa.array([r.tobytes() for r in rows])], ["row", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +108,7 @@ def _signatures(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = levels.value
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", HASHED_BYTES):
                 hashes, owner = _shingles(part["text"], shingle)
                 rank = owner * 256 + common[hashes % np.uint64(len(common))]
                 order = np.lexsort((hashes, rank))
@@ -252,7 +253,7 @@ def _whole_sets(docs: DataFrame, shingle: int) -> DataFrame:
     """The rows of ``docs`` (id, block, place, text) with the set of shingles in place of the text."""
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", HASHED_BYTES):
                 hashes, owner = _shingles(part["text"], shingle)
                 order = np.lexsort((hashes, owner))
                 hashes, owner = hashes[order], owner[order]
