@@ -4,6 +4,7 @@ import hashlib
 import pickle
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -72,6 +73,21 @@ def test_repeats_match_brute_force(spark, docs):
         assert got[i]["kept_text"] == (kept if any(gone) else rows[i])
 
 
+def test_windows_take_little_memory_at_a_time(monkeypatch):
+    monkeypatch.setattr(hashing, "_powers", {})
+    rng = random.Random(1)
+    text = " ".join(str(rng.randrange(10**5)) for _ in range(700))
+    batch = pa.RecordBatch.from_arrays([pa.array([text] * 1500)], ["text"])  # 6 MB
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part, *_ in repeats._hashed_slices([batch], "text", repeats.WINDOW_WORDS))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1500
+    assert peak < 40e6
+
+
 def test_rows_without_an_id_lose_nothing(spark):
     text = " ".join(f"w{i}" for i in range(20))
     df = spark.createDataFrame([(None, text), (1, text), (2, text), (2, text)], "doc_id long, text string")

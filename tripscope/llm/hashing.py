@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
+HASHED_BYTES = 1 << 19  # of text at a time; their hashes take many times as much memory
+POWERS_STEP = 1 << 17
 SEPARATORS = np.zeros(256, dtype=bool)
 SEPARATORS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -30,7 +32,7 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64; kept, and grown when needed."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        known = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        known = np.full((n // POWERS_STEP + 1) * POWERS_STEP, base, dtype=np.uint64)
         known[0] = 1
         known = np.cumprod(known, dtype=np.uint64)
         if n <= 2 * SLICE_BYTES:  # one huge text must not pin its table in memory

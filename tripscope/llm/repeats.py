@@ -12,7 +12,7 @@ the square of how often a passage occurs; runs of matching windows make up the m
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tripscope.llm.frames import unused_name, without
-from tripscope.llm.hashing import sequence_hashes, sliding_minimum, text_slices, word_hashes
+from tripscope.llm.hashing import HASHED_BYTES, sequence_hashes, sliding_minimum, text_slices, word_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
@@ -38,6 +38,13 @@ def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[whole].view(np.int64), anchors[whole].view(np.int64), owner[whole], firsts
 
 
+def _hashed_slices(batches: Iterable[pa.RecordBatch], text_col: str, window: int) -> Iterator[tuple]:
+    """All rows, a few at a time, each time with what :func:`_windows` finds in their texts."""
+    for batch in batches:
+        for part in text_slices(batch, text_col, HASHED_BYTES):
+            yield part, *_windows(part[text_col], window)
+
+
 def _distinct_in_text(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((values, owner))
     values, owner = values[order], owner[order]
@@ -107,49 +114,43 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.RecordBatch.from_arrays([pa.array(values), part[id_col].cast(pa.int64()).take(pa.array(owner))], [name, "id"])
 
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, text_col):
-                _, anchors, owner, _ = _windows(part[text_col], window)
-                yield distinct(part, anchors, owner, "anchor")
+        for part, _, anchors, owner, _ in _hashed_slices(batches, text_col, window):
+            yield distinct(part, anchors, owner, "anchor")
 
     def windows_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, text_col):
-                hashes, anchors, owner, _ = _windows(part[text_col], window)
-                near = _listed(part[listed], anchors, owner)
-                yield distinct(part, hashes[near], owner[near], "window")
+        for part, hashes, anchors, owner, _ in _hashed_slices(batches, text_col, window):
+            near = _listed(part[listed], anchors, owner)
+            yield distinct(part, hashes[near], owner[near], "window")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        for batch in batches:
-            for part in text_slices(batch, text_col):
-                hashes, _, owner, firsts = _windows(part[text_col], window)
-                gone = _listed(part[listed], hashes, owner) | _copied(part, text_col, copies)[owner]
-                inner = np.arange(len(hashes)) - np.searchsorted(owner, owner)
-                at = (firsts[owner] + inner)[gone]
-                edge = np.zeros(firsts[-1] + 1, dtype=np.int64)
-                np.add.at(edge, at, 1)
-                np.add.at(edge, at + window, -1)
-                covered = np.cumsum(edge)[:-1] > 0
-                n_removed, spans, kept, digests = [], [], [], []
-                for i, text in enumerate(part[text_col].to_pylist()):
-                    words = (text or "").encode().split()
-                    here = covered[firsts[i]:firsts[i + 1]]
-                    cut_words = int(here.sum())
-                    if cut_words:
-                        words = list(compress(words, ~here))
-                        turns = np.flatnonzero(np.diff(here, prepend=False, append=False))
-                        spans.append([{"start": int(a), "end": int(b)} for a, b in zip(turns[::2], turns[1::2], strict=True)])
-                    else:
-                        spans.append([])
-                    joined = b" ".join(words)
-                    kept.append(joined.decode() if cut_words else text)
-                    n_removed.append(cut_words)
-                    digests.append(hashlib.sha256(joined).hexdigest())
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[n] for n in names), pa.array(np.diff(firsts), pa.int64()), pa.array(n_removed, pa.int64()),
-                     pa.array(spans, pa.list_(span)), pa.array(kept, pa.string()), pa.array(digests, pa.string())],
-                    [f.name for f in schema])
+        for part, hashes, _, owner, firsts in _hashed_slices(batches, text_col, window):
+            gone = _listed(part[listed], hashes, owner) | _copied(part, text_col, copies)[owner]
+            inner = np.arange(len(hashes)) - np.searchsorted(owner, owner)
+            at = (firsts[owner] + inner)[gone]
+            edge = np.zeros(firsts[-1] + 1, dtype=np.int64)
+            np.add.at(edge, at, 1)
+            np.add.at(edge, at + window, -1)
+            covered = np.cumsum(edge)[:-1] > 0
+            n_removed, spans, kept, digests = [], [], [], []
+            for i, text in enumerate(part[text_col].to_pylist()):
+                words = (text or "").encode().split()
+                here = covered[firsts[i]:firsts[i + 1]]
+                cut_words = int(here.sum())
+                if cut_words:
+                    words = list(compress(words, ~here))
+                    turns = np.flatnonzero(np.diff(here, prepend=False, append=False))
+                    spans.append([{"start": int(a), "end": int(b)} for a, b in zip(turns[::2], turns[1::2], strict=True)])
+                else:
+                    spans.append([])
+                joined = b" ".join(words)
+                kept.append(joined.decode() if cut_words else text)
+                n_removed.append(cut_words)
+                digests.append(hashlib.sha256(joined).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [*(part[n] for n in names), pa.array(np.diff(firsts), pa.int64()), pa.array(n_removed, pa.int64()),
+                 pa.array(spans, pa.list_(span)), pa.array(kept, pa.string()), pa.array(digests, pa.string())],
+                [f.name for f in schema])
 
     marked = with_lists(docs, _exact_copies(docs, id_col, text_col), copies)
     anchors = marked.mapInArrow(anchors_of, "anchor long, id long")

@@ -27,11 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tripscope.llm.components import connected_components
 from tripscope.llm.frames import list_parts, whole_groups
-from tripscope.llm.hashing import mix, sequence_hashes, text_slices, word_hashes
+from tripscope.llm.hashing import HASHED_BYTES, mix, sequence_hashes, text_slices, word_hashes
 from tripscope.operators.joins import bounded_broadcast
 from tripscope.session import work_dir
 
-HASHED_BYTES = 1 << 19  # of text at a time; their hashes take many times as much memory
 FREQUENCY_SLOTS = 1 << 20
 SLOTS_PER_ROW = 1 << 12
 EXTENSIONS = tuple(sorted({int(1.5**i) for i in range(32)}))
