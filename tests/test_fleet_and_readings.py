@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import check_against_sql
 from tests.conftest import duck_for
 from tripscope.operators import as_of
+from tripscope.operators.running import daily_peak
 from tripscope.plans import fleet, weather_series
 from tripscope.plans.sql import query_sql
 
@@ -56,3 +57,26 @@ def test_bikes_needed(spark):
     df = _times(spark, [(i, "S", s, "x", t, e) for i, s, t, e in rides], "ride_id string, start_station_name string, s string, x string, end_station_name string, e string")
     got = fleet.station_rebalancing(df.withColumnsRenamed({"s": "started_at", "e": "ended_at"})).orderBy("date").collect()
     assert [tuple(r)[2:] for r in got] == [(3, 1, 2), (0, 1, 0)]
+
+
+def test_odd_rides(spark):
+    rides = [("a", None, "2031-01-01 08:00:00", None, "2031-01-01 08:10:00"), ("b", "S", None, "T", None), ("c", "", "2031-01-01 09:00:00", " ", "2031-01-01 08:59:59"),
+             (None, "S", "2031-01-01 23:59:59", "S", "2031-01-01 23:59:59"), (None, "S", "2031-01-01 23:59:59", "S", "2031-01-01 23:59:59"),
+             ("d", "S", "2031-01-01 23:59:59", "T", "2031-01-02 00:00:00"), ("e", "T", "2031-01-02 00:00:00", "S", "2031-01-01 10:00:00"), ("f", "T", "2031-01-02 05:00:00", None, None)]
+    df = _times(spark, rides, "ride_id string, start_station_name string, s string, end_station_name string, e string").withColumnsRenamed({"s": "started_at", "e": "ended_at"})
+    got = sorted((r[0], r[1].day, *r[2:]) for r in fleet.station_rebalancing(df).collect())
+    assert got == [("", 1, 1, 0, 1), (" ", 1, 0, 1, 0), ("S", 1, 2, 2, 0), ("T", 2, 2, 1, 1)]
+    assert fleet.station_rebalancing(df.limit(0)).count() == 0
+
+
+def test_daily_peak_of_null_keys_and_equal_heights(spark):
+    rows = [(None, "2031-01-01 05:10:00", 2), (None, "2031-01-01 05:20:00", -2), (None, "2031-01-01 07:00:00", 1), (None, "2031-01-01 07:00:00", 1), (None, "2031-01-01 07:00:01", -3),
+            (1, "2031-01-01 05:10:00", -4), (1, "2031-01-01 06:10:00", 1)]
+    got = {r[0]: tuple(r)[2:] for r in daily_peak(_times(spark, rows, "k int, at string, n int"), ["k"], "at", "n").collect()}
+    assert got == {None: (2, dt.datetime(2031, 1, 1, 5, 10), 4, 5), 1: (-3, dt.datetime(2031, 1, 1, 6, 10), 1, 4)}
+
+
+def test_rides_are_shuffled_three_times(spark, sf_dir):
+    """By ride to drop copies, by station and hour, and as sums of hours by station and date; no join puts counts and peaks together."""
+    plan = fleet.run_station_rebalancing(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan

station_rebalancing: shuffle each departure and arrival once

Symptom: station_rebalancing wrote 88 MB and read 115 MB of shuffle over 0.02 GB of rides.
Evidence: After copies of rides were dropped, departures and arrivals were shuffled three times: by station and instant, then by station and hour, and again to count them by day for a join with the peaks.
Fix: daily_peak sends every change straight to its station and hour, where a range frame adds up equal instants, and also returns the day's sums of positive and negative changes, so the separate count and the join are gone. Changes of one instant are now added up after this shuffle, not before it.
Effect: at 1 GB of input CPU 356 -> 290 s, shuffle 0.75 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 176 -> 84 MB; at 6 GB of input CPU 862 -> 728 s, shuffle 4.20 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 310 -> 287 s, shuffle 0.75 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 176 -> 84 MB.

@@ -2,7 +2,7 @@
 
 A day of changes is cut into hours. Each hour is summed on its own and remembers its total and its highest point;
 24 such rows then give the highest point of the day. So the work of a very busy place is
-spread over many tasks, and changes at the same instant are added up before anything is sorted.
+spread over many tasks, and every change is shuffled once, to the task of its hour.
 """
 
 from __future__ import annotations
@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 
 
 def daily_peak(changes: DataFrame, keys: Sequence[str], time: str, change: str) -> DataFrame:
-    """(keys, date, peak, peak_start): the largest value that the sum of ``change`` since midnight reaches, and when first.
+    """(keys, date, peak, peak_start, added, removed): the largest value that the sum of ``change`` since midnight reaches, and when first.
 
+    ``added`` and ``removed`` are the sums of the day's positive and of its negative changes, both without sign.
     All changes of one instant take effect together. Null keys form a group of their own; rows need a time.
     """
-    at = changes.groupBy(*keys, F.col(time).alias("at")).agg(F.sum(change).alias("change")).withColumn("hour", F.date_trunc("HOUR", "at").cast("timestamp_ntz"))
-    so_far = F.sum("change").over(Window.partitionBy(*keys, "hour").orderBy("at"))
+    hour = F.date_trunc("HOUR", "at").cast("timestamp_ntz")
+    # Dealt out by the expression, so that the hour itself need not be shuffled.
+    moved = changes.select(*keys, F.col(time).alias("at"), F.col(change).alias("change")).repartition(*keys, hour).withColumn("hour", hour)
+    # A range frame takes in all rows of the same instant.
+    so_far = F.sum("change").over(Window.partitionBy(*keys, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
     highest = F.max(F.struct(F.col("sum").alias("sum"), F.timestamp_diff("MICROSECOND", F.col("at"), F.col("hour")).alias("early"), "at"))
-    hours = at.withColumn("sum", so_far).groupBy(*keys, "hour").agg(F.sum("change").alias("total"), highest.alias("top"))
-    day = Window.partitionBy(*keys, "date").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("total").over(day), F.lit(0))
-    days = hours.withColumn("date", F.to_date("hour")).withColumn("peak", before + F.col("top.sum"))
-    best = F.max_by(F.struct("peak", "top.at"), F.struct(F.col("peak"), F.timestamp_diff("HOUR", F.col("hour"), F.col("date").cast("timestamp_ntz"))))
-    return days.groupBy(*keys, "date").agg(best.alias("best")).select(*keys, "date", F.col("best.peak").alias("peak"), F.col("best.at").alias("peak_start"))
+    added = F.sum(F.greatest("change", F.lit(0))).alias("added")
+    hours = moved.withColumn("sum", so_far).groupBy(*keys, "hour").agg(F.sum("change").alias("total"), added, highest.alias("top"))
+    days = hours.select(*keys, F.to_date("hour").alias("date"), "total", "added", "top.sum", "top.at")
+    earlier_hours = Window.partitionBy(*keys, "date").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.coalesce(F.sum("total").over(earlier_hours), F.lit(0)) + F.col("sum")
+    best = F.max(F.struct("peak", F.timestamp_diff("MICROSECOND", F.col("at"), F.col("date").cast("timestamp_ntz")).alias("early"), "at"))
+    sums = [F.sum("added").alias("added"), F.sum(F.col("added") - F.col("total")).alias("removed")]
+    return days.withColumn("peak", peak).groupBy(*keys, "date").agg(best.alias("best"), *sums).select(
+        *keys, "date", "best.peak", F.col("best.at").alias("peak_start"), "added", "removed")

@@ -22,7 +22,7 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
     ends = F.when(F.col("end") < next_midnight, F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
     begins = F.struct(F.greatest("start", midnight).alias("at"), F.lit(1).alias("change"))
     changes = days.select("PULocationID", F.explode(F.array(begins, ends)).alias("c")).where("c IS NOT NULL").select("PULocationID", "c.*")
-    return daily_peak(changes, ["PULocationID"], "at", "change").withColumnRenamed("peak", "peak_trips")
+    return daily_peak(changes, ["PULocationID"], "at", "change").select("PULocationID", "date", F.col("peak").alias("peak_trips"), "peak_start")
 
 
 def station_rebalancing(rides: DataFrame) -> DataFrame:
@@ -34,9 +34,8 @@ def station_rebalancing(rides: DataFrame) -> DataFrame:
                      F.struct(F.col("end_station_name").alias("station"), F.col("ended_at").alias("at"), F.lit(-1).alias("change")))
     columns = ["ride_id", "start_station_name", "started_at", "end_station_name", "ended_at"]
     moves = rides.select(*columns).dropDuplicates(["ride_id"]).select(F.inline(halves)).where("station IS NOT NULL AND at IS NOT NULL")
-    counts = moves.groupBy("station", F.to_date("at").alias("date")).agg(F.count_if(F.col("change") > 0).alias("departures"), F.count_if(F.col("change") < 0).alias("arrivals"))
-    needed = daily_peak(moves, ["station"], "at", "change").select("station", "date", F.greatest("peak", F.lit(0)).alias("bikes_needed"))
-    return counts.join(needed, ["station", "date"])
+    return daily_peak(moves, ["station"], "at", "change").select(
+        "station", "date", F.col("added").alias("departures"), F.col("removed").alias("arrivals"), F.greatest("peak", F.lit(0)).alias("bikes_needed"))
 
 
 def run_peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
