@@ -85,6 +85,22 @@ def test_top_products_beyond_a_row_repeated_over_several_buckets(spark, monkeypa
     assert got == [(k + 1, 1059 - k, 20 * (5 + (59 - k) / 64)) for k in range(5)]
 
 
+@pytest.mark.parametrize("width", [3, 40])
+def test_best_of_a_block_for_any_floor(monkeypatch, width):
+    monkeypatch.setattr(top_products, "QUERIES_AT_ONCE", 7)  # several batches from a small table
+    rng = np.random.default_rng(8)
+    rows, asked = np.floor(rng.normal(size=(200, width)) * 9), np.floor(rng.normal(size=(60, width)) * 9)
+    rows[::5], rows[150:170], asked[7] = asked[:40] + (rng.random((40, width)) < 0.1), rows[3], 0  # near matches, ties and a query of zeros
+    ids, own = rng.integers(0, 150, 200), np.arange(60) * 2  # some ids come twice, some belong to queries
+    scores = asked @ rows.T
+    floors = np.where(rng.random(60) < 0.3, -np.inf, np.sort(scores, axis=1)[np.arange(60), rng.integers(150, 200, 60)])
+    table = lambda vectors, **columns: pa.table({**columns, "vector": pa.array(vectors.tolist())})
+    got = top_products._best_of_block(4)(table(rows, id=ids), table(asked, id=own, floor=floors))
+    want = [(q, i, -s) for q, floor, row in zip(own, floors, scores) for s, i in sorted((-s, i) for s, i in zip(row, ids) if i != q and s >= floor)[:4]]
+    assert sorted(zip(*(got[c].to_pylist() for c in ("query_id", "id", "score")))) == sorted(want)
+    assert top_products._best_of_block(4)(table(rows[:2], id=ids[:2]), table(asked[:1], id=ids[:1], floor=np.array([-np.inf]))).num_rows == (ids[0] != ids[1])
+
+
 def test_fingerprints(spark):
     rng = random.Random(4)
     text = [f"word{rng.randrange(999)}" for _ in range(200)]

op3_exact_top_k: multiply a block of vectors with many queries at once

Symptom: Searching 0.02 GB of vectors took 201 CPU seconds a GB in Python, and its search stage was the slowest of the query.
Evidence: For every query and bucket the search copied all candidates of about the right length and multiplied them with that one query. Selecting by strong coordinates cost as much even where it could exclude nothing.
Fix: Queries that select by length are multiplied 64 at a time, so candidates are copied once for all of them. Coordinates select only where the query's other coordinates cannot reach the floor alone. Where no floor is known yet, the k-th best score serves as one before anything is sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 247 -> 202 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1399 -> 746 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.66 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 348 -> 348 MB; with hot keys, at 0.6 GB of input CPU 206 -> 235 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,8 +6,8 @@ later candidates have to reach. For every other bucket the floor, divided by
 the lengths of query and bucket, is a cosine that its members must reach. Buckets
 where that exceeds one are never visited. In the others, a high cosine selects
 candidates by the query's strongest coordinates, a low one by their length,
-and only what is left is multiplied out. Queries that reach equally far are searched together, so a
-bucket is copied only to the blocks of queries that can reach it.
+and only what is left is multiplied out, many queries at a time. Queries that reach equally far
+are searched together, so a bucket is copied only to the blocks of queries that can reach it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ BLOCK_ROWS = 2048
 MOST_BUCKETS = 1024
 STRONG_COORDINATES = 8
 COORDINATE_COSINE = 0.5
+QUERIES_AT_ONCE = 64
 MOST_PAIRS = 1_000_000  # of buckets and query blocks, to be broadcast
 
 
@@ -43,28 +44,38 @@ def _best_of_block(k: int):
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if candidates.num_rows and queries.num_rows:
             width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (candidates, queries))
-            rows, asked = _matrix(candidates["vector"], width), _matrix(queries["vector"], width)
-            ids, squares = candidates["id"].to_numpy(), rows**2
-            lengths2 = squares.sum(axis=1)
-            longest, lengths = np.sqrt(lengths2.max()), np.sqrt(lengths2)
-            for own, query, floor in zip(queries["id"].to_numpy(), asked, queries["floor"].to_numpy(), strict=True):
-                size = np.sqrt(query @ query)
-                floor -= 1e-9 * (1 + abs(floor)) if np.isfinite(floor) else 0  # bounds are rounded, products compared exactly below
-                if size * longest < floor:
-                    continue
-                if floor > COORDINATE_COSINE * size * longest:
-                    strong = np.argsort(-np.abs(query))[:STRONG_COORDINATES]
-                    rest = np.sqrt(np.maximum(lengths2 - squares[:, strong].sum(axis=1), 0) * max(size**2 - query[strong] @ query[strong], 0))
-                    near = np.flatnonzero(rows[:, strong] @ query[strong] + rest >= floor)
-                else:
-                    near = np.flatnonzero(lengths * size >= floor)
-                near = near[ids[near] != own]
-                scores = rows[near] @ query
-                good = np.flatnonzero(scores >= floor)
-                best = good[np.lexsort((ids[near[good]], -scores[good]))[:k]]
-                out.append((np.full(len(best), own), ids[near[best]], scores[best]))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "id", "score"), columns, strict=True)))
+            columns = np.ascontiguousarray(_matrix(candidates["vector"], width).T)  # a coordinate of all candidates lies together
+            asked, ids, own = _matrix(queries["vector"], width), candidates["id"].to_numpy(), queries["id"].to_numpy()
+            lengths2, sizes2 = (columns**2).sum(axis=0), (asked**2).sum(axis=1)
+            lengths, sizes, floors = np.sqrt(lengths2), np.sqrt(sizes2), queries["floor"].to_numpy()
+            floors = np.where(np.isfinite(floors), floors - 1e-9 * (1 + np.abs(floors)), floors)  # bounds are rounded, products compared exactly below
+
+            def multiply(asking: np.ndarray, near: np.ndarray) -> None:
+                scores = asked[asking] @ columns[:, near]
+                good = (scores >= floors[asking, None]) & (ids[near] != own[asking, None])
+                if len(near) > k and np.isneginf(floors[asking]).any():  # without a floor, the k-th best score is one
+                    good &= scores >= np.partition(np.where(good, scores, -np.inf), -k, axis=1)[:, -k, None]
+                query, row = np.nonzero(good)
+                score, found = scores[query, row], ids[near[row]]
+                order = np.lexsort((found, -score, query))
+                best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+                out.append((own[asking[query[best]]], found[best], score[best]))
+
+            strong = np.argsort(-np.abs(asked), axis=1)[:, :STRONG_COORDINATES]
+            rest2 = np.maximum(sizes2 - (np.take_along_axis(asked, strong, axis=1)**2).sum(axis=1), 0)
+            reaching = ~(sizes * lengths.max() < floors)
+            # Strong coordinates tell candidates apart only if the others cannot reach the floor without them.
+            by_coordinates = reaching & (floors > np.maximum(COORDINATE_COSINE * sizes, np.sqrt(rest2)) * lengths.max())
+            for i in np.flatnonzero(by_coordinates):
+                some, query = columns[strong[i]], asked[i, strong[i]]
+                rest = np.sqrt(np.maximum(lengths2 - (some**2).sum(axis=0), 0) * rest2[i])
+                multiply(np.array([i]), np.flatnonzero(query @ some + rest >= floors[i]))
+            by_length = np.flatnonzero(reaching & ~by_coordinates)
+            for i in range(0, len(by_length), QUERIES_AT_ONCE):
+                asking = by_length[i:i + QUERIES_AT_ONCE]
+                multiply(asking, np.flatnonzero((np.outer(sizes[asking], lengths) >= floors[asking, None]).any(axis=0)))
+        fields = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
+        return pa.table(dict(zip(("query_id", "id", "score"), fields, strict=True)))
     return search
 
 
