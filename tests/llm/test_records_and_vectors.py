@@ -101,6 +101,21 @@ def test_best_of_a_block_for_any_floor(monkeypatch, width):
     assert top_products._best_of_block(4)(table(rows[:2], id=ids[:2]), table(asked[:1], id=ids[:1], floor=np.array([-np.inf]))).num_rows == (ids[0] != ids[1])
 
 
+def test_vectors_are_worked_out_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def counted(vector):
+        calls.add(1)
+        return vector
+
+    rows = [(i, [float(i), 1.0]) for i in range(1, 20)] + [(20, None), (21, [float("nan")]), (22, [None]), (23, [float("-inf")]), (24, []), (25, [1e200, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_products.top_products(df.select("vec_id", counted("embedding").alias("embedding")), df.where("vec_id IN (1, 21, 24)"), k=3)
+    got = sorted((r["query_id"], r["rank"], r["id"]) for r in found.collect())
+    assert got == [(1, 1, 25), (1, 2, 19), (1, 3, 18), (24, 1, 1), (24, 2, 2), (24, 3, 3)] and calls.value == len(rows)
+
+
 def test_fingerprints(spark):
     rng = random.Random(4)
     text = [f"word{rng.randrange(999)}" for _ in range(200)]

op3_exact_top_k: work out each vector and its place among the lengths once

Symptom: The JVM took 259 and 302 CPU seconds a GB in two runs over 0.02 GB of vectors, mostly to prepare vectors and find their buckets.
Evidence: The filter for usable vectors was pushed below the projection, so the plan computed every vector three times before it was stored. Each later step hashed the id again for every bucket edge it compared.
Fix: Vectors that take no part are stored with a null length and left out on reading, so nothing is computed twice. The value that is compared with the edges is stored beside the length.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 247 -> 202 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1399 -> 746 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.66 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 348 -> 348 MB; with hot keys, at 0.6 GB of input CPU 206 -> 235 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -90,11 +90,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     for integers whose products stay below 2**53. Vectors are stored once with their
     lengths in the session's shared folder, and every later step reads only them.
     """
-    def usable(frame: DataFrame) -> DataFrame:
+    def measured(frame: DataFrame) -> DataFrame:
+        """Ids, vectors and their lengths, which are null for those that take no part. A filter here would work out each vector again."""
         rows = frame.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-        finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-        return rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite).withColumn("length", length)
+        finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+        usable = (F.col("length") < float("inf")) | finite  # the squares of finite numbers can add up to infinity
+        return rows.where("id IS NOT NULL").withColumn("length", length).withColumn("length", F.when(usable, F.col("length")))
 
     def share(salt: int):
         return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1 << 20))
@@ -102,17 +104,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     spark = vectors.sparkSession
     checkpoint_root(spark)
     paths = [work_dir(spark, name) for name in ("searched-vectors", "asking-vectors")]
-    for frame, path in zip((vectors, queries), paths, strict=True):
-        usable(frame).write.parquet(path)
-    vectors, queries = map(spark.read.parquet, paths)
+    # Equal lengths are told apart by a minute share of a hash, so that no bucket outgrows the others.
+    measured(vectors).withColumn("place", -F.col("length") * (1 + share(1) * 1e-12)).write.parquet(paths[0])
+    measured(queries).write.parquet(paths[1])
+    vectors, queries = (spark.read.parquet(path).where("length IS NOT NULL") for path in paths)
     n, n_queries = vectors.count(), queries.count()
     buckets = max(1, min(MOST_BUCKETS, -(-n // BLOCK_ROWS)))
     parts, query_blocks = max(1, -(-n // (BLOCK_ROWS * buckets))), max(1, -(-n_queries // BLOCK_ROWS))
-    # Equal lengths are told apart by a minute share of a hash, so that no bucket outgrows the others.
-    spread = -F.col("length") * (1 + share(1) * 1e-12)
-    edges = vectors.agg(F.percentile_approx(spread, [i / buckets for i in range(1, buckets)] or [0.5], 100 * buckets)).first()[0] or []
+    edges = vectors.agg(F.percentile_approx("place", [i / buckets for i in range(1, buckets)] or [0.5], 100 * buckets)).first()[0] or []
     edges = F.array(*(F.lit(float(e)) for e in edges[:buckets - 1])).cast("array<double>")
-    placed = vectors.select("id", "vector", "length", F.size(F.filter(edges, lambda e: e < spread)).alias("bucket"),
+    placed = vectors.select("id", "vector", "length", F.size(F.filter(edges, lambda e: e < F.col("place"))).alias("bucket"),
                             F.pmod(share(2), F.lit(parts)).alias("part"))
     reach = {r[0]: r[1] for r in placed.groupBy("bucket").agg(F.max("length")).collect()}  # a row for each bucket
     reach = F.array(*(F.struct(F.lit(b).alias("bucket"), F.lit(float(r)).alias("length")) for b, r in sorted(reach.items()))).cast(
